@@ -267,3 +267,47 @@ def unicode_names(spark, d):
 
 def stem_families(spark, d):
     return profile.stem_families(table(spark, d, "domains"))
+
+
+# ------------------------------------------------------- sources and sinks
+
+def import_files(spark, d):
+    from lapse.sources.dumps import import_files as imp
+
+    accepted, _ = imp(table(spark, d, "dump_files"))
+    return accepted.drop("written_at", "present")
+
+
+def merge_dumps(spark, d):
+    return ingest.merge_dumps(table(spark, d, "dump_files"), table(spark, d, "domains")).result
+
+
+def import_reconcile(spark, d):
+    return ingest.import_reconcile(table(spark, d, "dump_files"), table(spark, d, "domains"))
+
+
+def _export(spark, d, fmt):
+    from lapse.sources import database
+
+    target = store.new_path(spark, "exports", fmt)
+    database.export_database({"domains": table(spark, d, "domains")}, target, fmt)
+    return target
+
+
+def export_parquet(spark, d):
+    from lapse.sources import database
+
+    return database.import_database(spark, _export(spark, d, "parquet"), register=False)["domains"]
+
+
+def export_csv(spark, d):
+    from lapse.sources import database
+
+    return database.import_database(spark, _export(spark, d, "csv"), register=False)["domains"]
+
+
+def import_database(spark, d):
+    """Export domains as CSV (the lossier format) and restore it through the manifest."""
+    from lapse.sources import database
+
+    return database.import_database(spark, _export(spark, d, "csv"))["domains"]

@@ -98,3 +98,48 @@ def name_rejects(parsed: DataFrame, rows: DataFrame, edits: DataFrame) -> DataFr
     )
     allr = pages.unionByName(lr).unionByName(ed)
     return allr.select("source", "ref", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def merge_dumps(files: DataFrame, domains: DataFrame, write: bool = True) -> Outcome:
+    """Merge accepted records of foreign export files; the newest file wins per name.
+
+    Ties go to the greatest path, then the greatest line. The winner, with its
+    own id, replaces the whole row of that name or is added.
+    """
+    from lapse.sources.dumps import import_files
+
+    accepted, quarantine = import_files(files)
+    cols = ["id", "available", "valid", "page_rank", "censored"]
+    best = latest_per_key(accepted, "name", ["written_at", "path", "line"], cols)
+    nxt = upsert_domains(snapshot(domains), best.select("name", *cols))
+    out = Outcome(nxt, {"quarantine": quarantine})
+    if write:
+        out.result = store.write_snapshot(nxt, "snapshots", "merge_dumps")
+    return out
+
+
+def import_reconcile(files: DataFrame, domains: DataFrame) -> DataFrame:
+    """Per file: accepted and refused records, and how accepted ones compare with the snapshot."""
+    from lapse.sources.dumps import file_records, conform_records
+
+    recs = file_records(files).cache()
+    accepted = conform_records(recs)
+    snap = snapshot(domains)
+    s = snap.select("name", *[F.col(c).alias(f"_s_{c}") for c in ["available", "valid", "page_rank", "censored"]], F.lit(True).alias("_in"))
+    j = accepted.join(s, "name", "left")
+    differs = F.lit(False)
+    for c in ["available", "valid", "page_rank", "censored"]:
+        differs = differs | (F.array_contains("present", c) & ~F.col(c).eqNullSafe(F.col(f"_s_{c}")))
+    per_acc = j.groupBy("path").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_in"), 1)).alias("matched"),
+        F.count(F.when(F.col("_in") & differs, 1)).alias("differing"),
+        F.count(F.when(F.col("_in").isNull(), 1)).alias("missing"),
+    )
+    rejected = recs.where(F.col("reason").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("rejected"))
+    paths = files.select("path").distinct()
+    out = paths.join(per_acc, "path", "left").join(rejected, "path", "left")
+    return out.select(
+        "path",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["records", "rejected", "matched", "differing", "missing"]],
+    )
