@@ -311,3 +311,43 @@ def import_database(spark, d):
     from lapse.sources import database
 
     return database.import_database(spark, _export(spark, d, "csv"))["domains"]
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_root(spark, name):
+    return store.new_path(spark, "streams", name)
+
+
+def checks_hourly_stream(spark, d):
+    from lapse.streaming import jobs as sj
+
+    checks = table(spark, d, "checks")
+    return sj.checks_hourly(spark, f"{d}/checks.parquet", checks.schema, _stream_root(spark, "checks_hourly"))
+
+
+def domain_pulse_stream(spark, d):
+    from lapse.streaming import jobs as sj
+
+    checks = table(spark, d, "checks")
+    return sj.domain_pulse(
+        spark, f"{d}/checks.parquet", checks.schema, table(spark, d, "domains"), _stream_root(spark, "domain_pulse")
+    )
+
+
+def ingest_scans_stream(spark, d):
+    from lapse.streaming import jobs as sj
+
+    rows = table(spark, d, "listing_rows")
+    return sj.ingest_scans(
+        spark, f"{d}/listing_rows.parquet", rows.schema, table(spark, d, "domains"), _stream_root(spark, "ingest_scans")
+    )
+
+
+def ingest_listing_stream(spark, d):
+    from lapse.streaming import jobs as sj
+
+    pages = table(spark, d, "listing_pages")
+    return sj.ingest_listing(
+        spark, f"{d}/listing_pages.parquet", pages.schema, table(spark, d, "domains"), _stream_root(spark, "ingest_listing")
+    )
