@@ -351,3 +351,29 @@ def ingest_listing_stream(spark, d):
     return sj.ingest_listing(
         spark, f"{d}/listing_pages.parquet", pages.schema, table(spark, d, "domains"), _stream_root(spark, "ingest_listing")
     )
+
+
+# ------------------------------------------------------- clusters, model
+
+def typo_clusters(spark, d):
+    from lapse.operators.typos import typo_clusters as tc
+
+    return tc(table(spark, d, "domains"))
+
+
+def availability_model(spark, d):
+    from lapse.operators.model import availability_model as am
+
+    return am(table(spark, d, "checks"), table(spark, d, "domains"))
+
+
+def ingest_resume(spark, d):
+    """Apply half the crawls, stop, then resume from the commit log to the end."""
+    from lapse.plans.resume import ingest_resume as run
+
+    pages = table(spark, d, "listing_pages")
+    domains = table(spark, d, "domains")
+    root = store.new_path(spark, "resume")
+    total = pages.select("crawl_id").distinct().count()
+    run(spark, pages, domains, root, stop_after=total // 2)
+    return run(spark, pages, domains, root)
