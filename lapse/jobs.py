@@ -106,7 +106,7 @@ def approx_rank_quantiles(spark, d):
 # ------------------------------------------------------------------ pages
 
 def _parsed(spark, d):
-    return lst.parsed_pages(table(spark, d, "listing_pages"))
+    return lst.parsed_pages_written(table(spark, d, "listing_pages"))
 
 
 def crawl_names(spark, d):
@@ -123,17 +123,17 @@ def page_errors(spark, d):
 
 def crawl_audit(spark, d):
     pages = table(spark, d, "listing_pages")
-    return lst.crawl_audit(pages, lst.parsed_pages(pages))
+    return lst.crawl_audit(pages, lst.parsed_pages_written(pages))
 
 
 def new_names(spark, d):
     pages = table(spark, d, "listing_pages")
-    return lst.new_names(pages, lst.parsed_pages(pages), table(spark, d, "domains"))
+    return lst.new_names(pages, lst.parsed_pages_written(pages), table(spark, d, "domains"))
 
 
 def crawl_overlap(spark, d):
     pages = table(spark, d, "listing_pages")
-    return lst.crawl_overlap(pages, lst.parsed_pages(pages))
+    return lst.crawl_overlap(pages, lst.parsed_pages_written(pages))
 
 
 def name_rejects(spark, d):

@@ -14,11 +14,22 @@ from lapse.functions.names import has_space
 from lapse.functions.pages import EXPECTED_TITLE, parse_page
 
 
-def latest_captures(pages: DataFrame) -> DataFrame:
+def parse_partitions(spark) -> int:
+    """Partitions for parsing: the larger of the cluster's cores and the shuffle setting."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+def latest_captures(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (crawl_id, page_no): the latest capture, then the smallest html.
 
     Groups hold a page and its retries, so the window never sees a large group.
+    With ``partitions`` the pages are hash-partitioned into exactly that many
+    parts first; the window then needs no further shuffle, and the parse that
+    follows runs in that many tasks (an explicit count is never coalesced).
     """
+    if partitions:
+        pages = pages.repartition(partitions, "crawl_id", "page_no")
     w = Window.partitionBy("crawl_id", "page_no").orderBy(
         F.col("captured_at").desc(), F.col("html").asc_nulls_first()
     )
@@ -28,7 +39,19 @@ def latest_captures(pages: DataFrame) -> DataFrame:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """De-duplicated pages with the parse result in column ``p`` (html dropped)."""
     cols = [c for c in ["crawl_id", "page_no", "captured_at"] if c in pages.columns]
-    return latest_captures(pages).select(*cols, parse_page("html").alias("p"))
+    parts = parse_partitions(pages.sparkSession)
+    return latest_captures(pages, parts).select(*cols, parse_page("html").alias("p"))
+
+
+def parsed_pages_written(pages: DataFrame) -> DataFrame:
+    """:func:`parsed_pages`, written once to the work folder and read back.
+
+    Jobs with several consumers of the parse (titles, names, pager) read this
+    small table instead of parsing every page again for each.
+    """
+    from lapse import store
+
+    return store.write_version(parsed_pages(pages), store.new_path(pages.sparkSession, "parsed_pages"))
 
 
 def crawl_titles(parsed: DataFrame, expected: str = EXPECTED_TITLE) -> DataFrame:

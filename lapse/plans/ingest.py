@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapse import store
 from lapse.functions.names import has_space, round_rank
 from lapse.operators.checks import dedup_seq
-from lapse.operators.listing import crawl_titles, page_names, parsed_pages
+from lapse.operators.listing import crawl_titles, page_names, parsed_pages_written
 from lapse.operators.merge import latest_per_key, upsert_domains
 from lapse.operators.records import check_names, make_domains, snapshot
 from lapse.plans.outcome import Outcome
@@ -56,7 +56,7 @@ def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, wr
     Strict (the default) loads a crawl all or nothing; lenient quarantines the
     names with a space and loads the rest. The previous snapshot is only read.
     """
-    parsed = parsed_pages(pages)
+    parsed = parsed_pages_written(pages)
     load, quarantine, failed = split_crawls(parsed, strict=strict)
     nxt = upsert_domains(snapshot(domains), crawl_records(load))
     out = Outcome(nxt, {"quarantine": quarantine, "failed_crawls": failed})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse import store
-from lapse.operators.listing import crawl_order, parsed_pages
+from lapse.operators.listing import crawl_order, parsed_pages_written
 from lapse.operators.merge import upsert_domains
 from lapse.operators.records import snapshot
 from lapse.plans.ingest import crawl_records, split_crawls
@@ -53,7 +53,7 @@ def ingest_resume(
             break
         n += 1
         crawl_pages = pages.where(F.col("crawl_id") == F.lit(crawl_id))
-        load, quarantine, _ = split_crawls(parsed_pages(crawl_pages), strict=False)
+        load, quarantine, _ = split_crawls(parsed_pages_written(crawl_pages), strict=False)
         nxt = upsert_domains(current, crawl_records(load))
         snap_path = f"{root}/snapshots/{n:06d}"
         q_path = f"{root}/quarantine/{n:06d}"
