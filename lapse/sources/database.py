@@ -21,7 +21,8 @@ ROW_GROUP_ROWS = 100_000
 
 # CSV settings that keep values whole: NULL is written as an unquoted empty
 # field and the empty string as "", quotes are doubled, white space is kept
-# and quoted newlines are read back.
+# and quoted newlines are read back. Reading passes no null marker at all, so
+# the parser itself tells an unquoted empty field (NULL) from "" (empty).
 CSV_WRITE = {
     "sep": "|",
     "header": "true",
@@ -29,7 +30,6 @@ CSV_WRITE = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "quoteAll": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -44,6 +44,7 @@ CSV_READ = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
+    "nullValue": None,
 }
 
 

@@ -54,7 +54,7 @@ def split_csv(body: str) -> list[dict]:
     def feed():
         for no, text in numbered:
             pending.append(no)
-            yield text
+            yield text + "\n"
 
     reader = csv.reader(feed(), delimiter="|", quotechar='"', doublequote=True,
                         quoting=csv.QUOTE_NOTNULL, strict=True)

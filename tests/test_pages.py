@@ -82,3 +82,25 @@ def test_crawl_names_order_and_title(spark):
     )
     got = [(r.crawl_id, r.ord, r.page_no, r.name) for r in lst.crawl_names(lst.parsed_pages(pages)).orderBy("ord").collect()]
     assert got == [("c1", 1, 1, "b.com"), ("c1", 2, 2, "c.com"), ("c1", 3, 2, "a.com")]
+
+
+def test_strict_ingest_voids_crawl_with_space_and_keeps_previous(spark, scratch):
+    from lapse.plans.ingest import ingest_listing
+    from lapse.schema import conform_domains
+
+    link = '<tr><td><a class="exp-domain-link">{}</a></td></tr>'
+    page = '<span id="exp-title-text-TILE_NS11">Dropped Domains (PageRank &gt; 0)</span><div id="tileTableTILE_NS11_wrapper"><table>{}</table></div>'
+    rows = [("good", 1, page.format(link.format("g.com")), "2026-01-01 00:00:00"),
+            ("bad", 1, page.format(link.format("ok.com") + link.format("b c.com")), "2026-01-02 00:00:00")]
+    pages = spark.createDataFrame(rows, "crawl_id string, page_no int, html string, captured_at string").withColumn(
+        "captured_at", F.col("captured_at").cast("timestamp_ntz"))
+    prev_path = f"{scratch}/prev"
+    conform_domains(spark.createDataFrame([(1, "old.com")], "id long, name string")).write.parquet(prev_path)
+    prev = spark.read.parquet(prev_path)
+    strict = ingest_listing(pages, prev, strict=True)
+    assert sorted(r.name for r in strict.result.collect()) == ["g.com", "old.com"]
+    assert {(r.crawl_id, r.reason) for r in strict.sides["failed_crawls"].collect()} == {("bad", "space")}
+    lenient = ingest_listing(pages, prev, strict=False)
+    assert sorted(r.name for r in lenient.result.collect()) == ["g.com", "ok.com", "old.com"]
+    assert [(r.crawl_id, r.page_no, r.pos, r.name) for r in lenient.sides["quarantine"].collect()] == [("bad", 1, 2, "b c.com")]
+    assert [r.name for r in spark.read.parquet(prev_path).collect()] == ["old.com"]
