@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.operators.merge import latest_per_key
 from lapse.operators.ordered import (
     running_count,
     running_max_before,
@@ -26,16 +25,21 @@ def dedup_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
 
 
 def latest_checks(checks: DataFrame) -> DataFrame:
-    """Per name: its last successful check, with counts of all and failed checks."""
+    """Per name: its last successful check, with counts of all and failed checks.
+
+    One aggregate per name: the greatest (checked_at, seq) struct among
+    successful checks, and the two counts, all partially aggregated map-side.
+    """
     c = dedup_seq(checks)
-    ok = c.where(F.col("available").isNotNull())
-    last = latest_per_key(ok, "name", ["checked_at", "seq"], ["available", "checker"])
-    counts = c.groupBy("name").agg(
+    ok = F.col("available").isNotNull()
+    last = F.max(F.when(ok, F.struct("checked_at", "seq", "available", "checker")))
+    agg = c.groupBy("name").agg(
+        last.alias("_l"),
         F.count(F.lit(1)).alias("checks"),
-        F.count(F.when(F.col("available").isNull(), 1)).alias("failed"),
+        F.count(F.when(~ok, 1)).alias("failed"),
     )
-    return last.join(counts, "name").select(
-        "name", "seq", "available", "checked_at", "checker", "checks", "failed"
+    return agg.where(F.col("_l").isNotNull()).select(
+        "name", "_l.seq", "_l.available", "_l.checked_at", "_l.checker", "checks", "failed"
     )
 
 
@@ -47,7 +51,7 @@ def _successful(checks: DataFrame) -> DataFrame:
 
 def availability_flips(checks: DataFrame) -> DataFrame:
     """Per name: successful checks, changes of result between consecutive ones, last change."""
-    ok = _successful(checks).cache()
+    ok = _successful(checks)
     width = time_bucket_width(ok, "name", "checked_at")
     prev = with_previous(ok, "name", ["checked_at", "seq"], "available", width)
     flip = F.col("prev").isNotNull() & (F.col("prev") != F.col("available"))
@@ -61,7 +65,7 @@ def availability_flips(checks: DataFrame) -> DataFrame:
 
 def availability_spans(checks: DataFrame) -> DataFrame:
     """Per name, the maximal runs of consecutive successful checks with one result."""
-    ok = _successful(checks).cache()
+    ok = _successful(checks)
     width = time_bucket_width(ok, "name", "checked_at")
     order = ["checked_at", "seq"]
     prev = with_previous(ok, "name", order, "available", width)
