@@ -10,6 +10,7 @@ written back with the HTML5 fragment serialization rules.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -144,10 +145,35 @@ class _Builder(HTMLParser):
         self._append(Node("comment", text="[" + data))
 
 
+_TAG_START = re.compile(r"</?[A-Za-z]")
+
+
+def _complete_tail(html: str) -> str:
+    """Settle what a truncated document leaves open at its end, as HTML5 does.
+
+    A tag cut off before its '>' is dropped, and a comment cut off before
+    its '-->' still counts as a comment running to the end of input.
+    """
+    last_close = html.rfind("-->")
+    start = html.find("<!--", last_close + 3 if last_close >= 0 else 0)
+    if start >= 0:
+        data = html[start + 4:]
+        data = data[:-2] if data.endswith("--") else data[:-1] if data.endswith("-") else data
+        return html[:start] + "<!--" + data + "-->"
+    i = html.rfind("<")
+    if i >= 0 and ">" not in html[i:] and _TAG_START.match(html, i):
+        return html[:i]
+    return html
+
+
 def parse(html: str) -> Node:
-    """Build the document tree; what is open at the end of input is closed."""
+    """Build the document tree; what is open at the end of input is closed.
+
+    As in HTML5 input preprocessing, CR LF and lone CR become LF first.
+    """
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
     b = _Builder()
-    b.feed(html)
+    b.feed(_complete_tail(html))
     b.close()
     return b.doc
 

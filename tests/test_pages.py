@@ -104,3 +104,17 @@ def test_strict_ingest_voids_crawl_with_space_and_keeps_previous(spark, scratch)
     assert sorted(r.name for r in lenient.result.collect()) == ["g.com", "ok.com", "old.com"]
     assert [(r.crawl_id, r.page_no, r.pos, r.name) for r in lenient.sides["quarantine"].collect()] == [("bad", 1, 2, "b c.com")]
     assert [r.name for r in spark.read.parquet(prev_path).collect()] == ["old.com"]
+
+
+def test_truncation_follows_html5():
+    pre = '<div id="tileTableTILE_NS11_wrapper"><table><tr><td><a class="exp-domain-link">one.com</a></td></tr><tr><td>'
+    cases = {
+        '<a class="exp-domain-link">x.com</a': ["one.com", "x.com"],
+        '<a class="exp-domain-link" hr': ["one.com"],
+        '<a class="exp-domain-link">x.com<': ["one.com", "x.com&lt;"],
+        '<a class="exp-domain-link">x<!-- c': ["one.com", "x<!-- c-->"],
+        '<!-- <a class="exp-domain-link">y.com</a> -': ["one.com"],
+        '<a class="exp-domain-link">\r\n y.com\r</a>': ["one.com", "\n y.com\n"],
+    }
+    for tail, want in cases.items():
+        assert read_page(pre + tail)["names"] == want, tail
