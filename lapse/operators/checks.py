@@ -52,7 +52,7 @@ def _successful(checks: DataFrame) -> DataFrame:
 def availability_flips(checks: DataFrame) -> DataFrame:
     """Per name: successful checks, changes of result between consecutive ones, last change."""
     ok = _successful(checks)
-    width = time_bucket_width(ok, "name", "checked_at")
+    width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
     prev = with_previous(ok, "name", ["checked_at", "seq"], "available", width)
     flip = F.col("prev").isNotNull() & (F.col("prev") != F.col("available"))
     out = prev.groupBy("name").agg(
@@ -66,7 +66,7 @@ def availability_flips(checks: DataFrame) -> DataFrame:
 def availability_spans(checks: DataFrame) -> DataFrame:
     """Per name, the maximal runs of consecutive successful checks with one result."""
     ok = _successful(checks)
-    width = time_bucket_width(ok, "name", "checked_at")
+    width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
     order = ["checked_at", "seq"]
     prev = with_previous(ok, "name", order, "available", width)
     starts = prev.withColumn(
