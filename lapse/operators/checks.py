@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.operators.ordered import (
-    running_count,
+    run_numbers,
     running_max_before,
     time_bucket_width,
     with_previous,
@@ -68,11 +68,7 @@ def availability_spans(checks: DataFrame) -> DataFrame:
     ok = _successful(checks)
     width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
     order = ["checked_at", "seq"]
-    prev = with_previous(ok, "name", order, "available", width)
-    starts = prev.withColumn(
-        "_start", F.col("prev").isNull() | (F.col("prev") != F.col("available"))
-    )
-    numbered = running_count(starts, "name", order, "_start", width, "span_no")
+    numbered = run_numbers(ok, "name", order, "available", width, "span_no")
     return numbered.groupBy("name", "span_no").agg(
         F.first("available").alias("available"),
         F.min("checked_at").alias("first_at"),

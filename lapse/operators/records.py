@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.names import domain_id, has_space, name_suffix
-from lapse.schema import DOMAIN_COLUMNS, DOMAINS, TLDS, conform_domains
+from lapse.schema import DOMAIN_COLUMNS, DOMAINS, LANGUAGES, TLDS, conform_domains
 
 
 def snapshot(domains: DataFrame) -> DataFrame:
@@ -74,6 +74,11 @@ def check_enums(domains: DataFrame, allowed: list[str] = TLDS) -> DataFrame:
     ).where(~F.coalesce(F.col("suffix").isin(*allowed), F.lit(False)))
 
 
+def check_languages(df: DataFrame, col: str, allowed: list[str] = LANGUAGES) -> DataFrame:
+    """Rows whose ``col`` is set but outside the allowed language codes."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
+
+
 def check_unique(domains: DataFrame) -> DataFrame:
     """Key audit: names and ids held by several rows, and rows without a name.
 

@@ -61,8 +61,19 @@ def lookup_domains(domains: DataFrame, probes: DataFrame, probe_col: str = "name
     return domains.join(p, "name", "left_semi").select(*domains.columns)
 
 
+def lookup_name(domains: DataFrame, name: str) -> DataFrame:
+    """Rows whose name equals ``name`` exactly (a pushed-down equality filter)."""
+    return domains.where(F.col("name") == F.lit(name))
+
+
 # ---------------------------------------------------------------- blocklist
 
+def load_blocklist(spark: SparkSession, path: str) -> DataFrame:
+    """Read a word list from text files, one word per line, as column ``word``."""
+    return spark.read.text(path).withColumnRenamed("value", "word")
+
+
+
 def clean_blocklist(words: DataFrame, col: str = "word") -> DataFrame:
     """Trim spaces, tabs, CR and LF, lower-case, drop blanks and repeats."""
     w = F.lower(F.regexp_replace(F.col(col), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))

@@ -218,4 +218,22 @@ def import_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantine
 
 
+def import_parquet(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Domain records from Parquet files: conformed, and names checked.
+
+    Columns the files lack take their defaults; rows with a NULL id, a NULL
+    name or a name with a space go to the quarantine with a reason.
+    """
+    from lapse.schema import conform_domains
+
+    raw = spark.read.parquet(path)
+    reason = (
+        F.when(F.col("id").isNull(), "null_id")
+        .when(F.col("name").isNull(), "null_name")
+        .when(has_space("name"), "space")
+    )
+    tagged = conform_domains(raw).withColumn("reason", reason)
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

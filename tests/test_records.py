@@ -114,3 +114,21 @@ def test_shortlist_edges(spark):
     d = domains_rows(spark, rows)
     assert sorted(r.name for r in list_valid_domains(d).collect()) == sorted(n for n, *_, keep in SHORTLIST_CASES if keep)
     assert list_valid_domains(d, literal=True).count() == 0
+
+
+def test_language_audit_and_single_lookup(spark, scratch):
+    from lapse.operators.records import check_languages
+    from lapse.operators.screen import load_blocklist, lookup_name
+    from lapse.sources.dumps import import_parquet
+
+    langs = spark.createDataFrame([("en",), ("se",), ("sv",), (None,)], "lang string")
+    assert [r.lang for r in check_languages(langs, "lang").collect()] == ["sv"]
+    d = domains_rows(spark, [(1, "a.com", True, None, 1.0, None), (2, "A.com", True, None, 1.0, None)])
+    assert [r.id for r in lookup_name(d, "a.com").collect()] == [1]
+    with open(f"{scratch}/words.txt", "w") as f:
+        f.write(" Rod\nold\n\n")
+    assert [r.word for r in load_blocklist(spark, f"{scratch}/words.txt").collect()] == [" Rod", "old", ""]
+    spark.createDataFrame([(1, "x.com"), (2, "y z.com"), (None, "n.com")], "id long, name string").write.parquet(f"{scratch}/p")
+    ok, bad = import_parquet(spark, f"{scratch}/p")
+    assert [(r.name, float(r.page_rank)) for r in ok.collect()] == [("x.com", 0.0)]
+    assert sorted(r.reason for r in bad.collect()) == ["null_id", "space"]
