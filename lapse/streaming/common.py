@@ -1,8 +1,9 @@
 """Shared pieces of the streaming jobs: sources, batch outputs and their replay safety.
 
-Every micro-batch writes its output under a path named by its batch id, in
+Every micro-batch folds its changes into a compacted state table and writes
+it, and the snapshot it implies, under paths named by its batch id, in
 overwrite mode. After a failure Spark replays the uncommitted batch with the
-same id and the same rows, which rewrites the same path: a restart neither
+same id and the same rows, which rewrites the same paths: a restart neither
 loses nor doubles a batch. Progress and operator state live in the query's
 checkpoint folder.
 """
@@ -35,19 +36,29 @@ def batch_path(root: str, part: str, batch_id: int) -> str:
     return f"{root}/{part}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, part, batch_id))
+def previous_state(spark: SparkSession, root: str, part: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    """The compacted state written by the latest batch before ``batch_id``, if any."""
+    names = [n for n in store.list_dir(spark, f"{root}/{part}") if n.startswith("batch=")]
+    earlier = [n for n in names if int(n.split("=")[1]) < batch_id]
+    if not earlier:
+        return None
+    return spark.read.schema(schema).parquet(f"{root}/{part}/{earlier[-1]}")
 
 
-def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Every batch output written so far under ``part`` (with its ``batch`` number)."""
-    base = f"{root}/{part}"
-    if not store.list_dir(spark, base):
-        return spark.createDataFrame([], schema.add("batch", T.LongType()))
-    df = spark.read.schema(schema).option("basePath", base).parquet(base)
-    if upto is not None:
-        df = df.where(df.batch <= upto)
-    return df
+def compact(
+    spark: SparkSession, root: str, part: str, batch_id: int, changes: DataFrame, reduce
+) -> DataFrame:
+    """Fold this batch's ``changes`` into the previous state and write state ``batch_id``.
+
+    ``reduce`` turns the union of old state and changes into the new state
+    (one row per key). Each batch costs the size of the state, not of the
+    whole history, and a replayed batch rewrites the same state path.
+    """
+    prev = previous_state(spark, root, part, batch_id, changes.schema)
+    merged = changes if prev is None else prev.unionByName(changes)
+    path = batch_path(root, part, batch_id)
+    reduce(merged).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run(query_writer, checkpoint: str):

@@ -15,7 +15,7 @@ from lapse.operators.listing import crawl_titles, latest_captures, page_names
 from lapse.operators.merge import latest_per_key, trim_domains, update_domains, upsert_domains
 from lapse.operators.records import make_domains, snapshot
 from lapse.functions.pages import parse_page
-from lapse.streaming.common import batch_path, dropped_by_watermark, read_batches, read_stream, run, write_batch
+from lapse.streaming.common import batch_path, compact, dropped_by_watermark, previous_state, read_stream, run
 
 
 def checks_hourly(
@@ -42,8 +42,14 @@ def checks_hourly(
         )
     )
 
+    def newest(df: DataFrame) -> DataFrame:
+        # Update mode re-emits a group's whole count; the newest emission holds.
+        return df.groupBy("window_start", "checker").agg(
+            F.max(F.struct("_batch", "checks", "failed", "available_true")).alias("_l")
+        ).select("window_start", "checker", "_l.*")
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, "updates", batch_id)
+        compact(spark, root, "state", batch_id, df.withColumn("_batch", F.lit(batch_id).cast("long")), newest)
 
     q = run(counted.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     if dropped_by_watermark(q):
@@ -57,12 +63,15 @@ def checks_hourly(
             T.StructField("available_true", T.LongType()),
         ]
     )
-    ups = read_batches(spark, root, "updates", out_schema)
-    # Update mode re-emits a group's whole count; the latest emission is final.
-    latest = ups.groupBy("window_start", "checker").agg(
-        F.max(F.struct("batch", "checks", "failed", "available_true")).alias("_l")
-    )
-    return latest.select("window_start", "checker", "_l.checks", "_l.failed", "_l.available_true")
+    state_schema = T.StructType(out_schema.fields + [T.StructField("_batch", T.LongType())])
+    state = previous_state(spark, root, "state", 1 << 62, state_schema)
+    if state is None:
+        return spark.createDataFrame([], out_schema)
+    return state.select(*out_schema.names)
+
+
+def _latest_by_name(df: DataFrame) -> DataFrame:
+    return df.groupBy("name").agg(F.max("_l").alias("_l"))
 
 
 def last_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
@@ -88,23 +97,10 @@ def domain_pulse(
     base = snapshot(domains)
     s = read_stream(spark, checks_path, schema, files_per_batch).where(F.col("available").isNotNull())
     latest = s.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
-    lat_schema = T.StructType(
-        [
-            T.StructField("name", T.StringType()),
-            T.StructField("_l", T.StructType([
-                T.StructField("checked_at", T.TimestampNTZType()),
-                T.StructField("seq", T.LongType()),
-                T.StructField("available", T.BooleanType()),
-            ])),
-        ]
-    )
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, "latest", batch_id)
-        seen = read_batches(spark, root, "latest", lat_schema, upto=batch_id)
-        cur = seen.groupBy("name").agg(F.max("_l").alias("_l")).select(
-            "name", F.col("_l.available").alias("valid")
-        )
+        state = compact(spark, root, "state", batch_id, df, _latest_by_name)
+        cur = state.select("name", F.col("_l.available").alias("valid"))
         snap = trim_domains(update_domains(base, cur, ["valid"]))
         snap.write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
 
@@ -124,24 +120,13 @@ def ingest_scans(
     base = snapshot(domains)
     s = read_stream(spark, rows_path, schema, files_per_batch).where(F.col("name").isNotNull())
     latest = s.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
-    lat_schema = T.StructType(
-        [
-            T.StructField("name", T.StringType()),
-            T.StructField("_l", T.StructType([
-                T.StructField("seq", T.LongType()),
-                T.StructField("available", T.BooleanType()),
-                T.StructField("page_rank", T.DoubleType()),
-            ])),
-        ]
-    )
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, "latest", batch_id)
-        df.where(has_space("name")).select(
+        state = compact(spark, root, "state", batch_id, df, _latest_by_name)
+        state.where(has_space("name")).select(
             F.col("_l.seq").alias("seq"), "name", F.lit("space").alias("reason")
         ).write.mode("overwrite").parquet(batch_path(root, "quarantine", batch_id))
-        seen = read_batches(spark, root, "latest", lat_schema, upto=batch_id)
-        cur = seen.where(~has_space("name")).groupBy("name").agg(F.max("_l").alias("_l"))
+        cur = state.where(~has_space("name"))
         recs = make_domains(
             cur.select("name", F.col("_l.available").alias("available"), round_rank("_l.page_rank").alias("page_rank")),
             "available", "page_rank",
@@ -152,16 +137,6 @@ def ingest_scans(
     return last_snapshot(spark, root, base.schema) or base
 
 
-PARSED = T.StructType(
-    [
-        T.StructField("crawl_id", T.StringType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("captured_at", T.TimestampNTZType()),
-        T.StructField("html", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("names", T.ArrayType(T.StringType())),
-    ]
-)
 
 
 def ingest_listing(
@@ -182,9 +157,8 @@ def ingest_listing(
         parsed = df.select(
             "crawl_id", "page_no", "captured_at", "html", parse_page("html").alias("p")
         ).select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
-        write_batch(parsed, root, "pages", batch_id)
-        seen = read_batches(spark, root, "pages", PARSED, upto=batch_id).drop("batch")
-        cur = latest_captures(seen).select(
+        state = compact(spark, root, "state", batch_id, parsed, latest_captures)
+        cur = state.select(
             "crawl_id", "page_no", "captured_at", F.struct("title", "names").alias("p")
         )
         titles = crawl_titles(cur).where("title_ok")
