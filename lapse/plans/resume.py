@@ -1,6 +1,7 @@
 """Crawl-by-crawl ingest with a commit log, resumable after a stop.
 
 Crawls are applied in order of their earliest capture (ties by crawl_id).
+Pages are parsed once, up front, into the job's folder.
 Applying crawl n writes snapshot n and the names it set aside, then a commit
 record naming both, by an atomic rename: a crawl is committed exactly when
 its record exists. A restart reads the log, starts from the last committed
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse import store
-from lapse.operators.listing import crawl_order, parsed_pages_written
+from lapse.operators.listing import crawl_order, parsed_pages
 from lapse.operators.merge import upsert_domains
 from lapse.operators.records import snapshot
 from lapse.plans.ingest import crawl_records, split_crawls
@@ -44,6 +45,11 @@ def ingest_resume(
         current = spark.read.parquet(log[-1]["snapshot"])
     else:
         current = snapshot(domains)
+    # All pages are parsed once, in parallel, and kept with the log; a restart reuses them.
+    parsed_path = f"{root}/parsed"
+    if not store.fs_exists(spark, f"{parsed_path}/_SUCCESS"):
+        parsed_pages(pages).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
     applied = 0
     n = len(log)
     for crawl_id in order:
@@ -52,8 +58,8 @@ def ingest_resume(
         if stop_after is not None and applied >= stop_after:
             break
         n += 1
-        crawl_pages = pages.where(F.col("crawl_id") == F.lit(crawl_id))
-        load, quarantine, _ = split_crawls(parsed_pages_written(crawl_pages), strict=False)
+        crawl_pages = parsed.where(F.col("crawl_id") == F.lit(crawl_id))
+        load, quarantine, _ = split_crawls(crawl_pages, strict=False)
         nxt = upsert_domains(current, crawl_records(load))
         snap_path = f"{root}/snapshots/{n:06d}"
         q_path = f"{root}/quarantine/{n:06d}"
