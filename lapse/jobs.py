@@ -209,16 +209,16 @@ def publish_prod(spark, d):
 # --------------------------------------------------------------- screening
 
 def shortlist(spark, d):
-    return screen.list_valid_domains(_snap(spark, d))
+    return screen.list_valid_domains(table(spark, d, "domains"))
 
 
 def shortlist_literal(spark, d):
-    return screen.list_valid_domains(_snap(spark, d), literal=True)
+    return screen.list_valid_domains(table(spark, d, "domains"), literal=True)
 
 
 def valid_domains_view(spark, d):
     """Register the snapshot as ``domains_current`` and the shortlist view over it."""
-    _snap(spark, d).createOrReplaceTempView("domains_current")
+    table(spark, d, "domains").createOrReplaceTempView("domains_current")
     screen.valid_domains_view(spark, "domains_current")
     return spark.table("valid_domains")
 
@@ -377,3 +377,7 @@ def ingest_resume(spark, d):
     total = pages.select("crawl_id").distinct().count()
     run(spark, pages, domains, root, stop_after=total // 2)
     return run(spark, pages, domains, root)
+
+
+def checker_agreement(spark, d):
+    return chk.checker_agreement(table(spark, d, "checks"))

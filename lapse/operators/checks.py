@@ -44,9 +44,10 @@ def latest_checks(checks: DataFrame) -> DataFrame:
 
 
 def _successful(checks: DataFrame) -> DataFrame:
-    return dedup_seq(checks).where(F.col("available").isNotNull()).select(
-        "name", "checked_at", "seq", "available"
-    )
+    # Copies of a seq are identical, so filtering before de-duplicating is the
+    # same and lets the test reach the scan.
+    ok = checks.where(F.col("available").isNotNull()).select("name", "checked_at", "seq", "available")
+    return dedup_seq(ok)
 
 
 def availability_flips(checks: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def late_checks(checks: DataFrame) -> DataFrame:
 
 def check_failures(checks: DataFrame) -> DataFrame:
     """Failed checks grouped by checker and error text (NULL text is a group)."""
-    c = dedup_seq(checks).where(F.col("available").isNull())
+    c = dedup_seq(checks.where(F.col("available").isNull()))
     return c.groupBy("checker", "detail").agg(
         F.count(F.lit(1)).alias("failures"),
         F.countDistinct("name").alias("names"),
@@ -192,3 +193,47 @@ def duplicate_rows(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def checker_agreement(checks: DataFrame) -> DataFrame:
+    """How often two checkers disagree about one name within one clock hour.
+
+    Each checker's verdict for a (name, hour) is its latest successful check
+    in that hour. Verdicts of one (name, hour) are paired inside that group,
+    which holds at most one verdict per checker, so the pairing never grows
+    past the number of checker pairs and needs no self-join.
+    """
+    ok = _successful_with_checker(checks).withColumn("hour", F.date_trunc("hour", "checked_at"))
+    # One shuffle on (name, hour) serves both aggregates below.
+    ok = ok.repartition("name", "hour")
+    verdict = ok.groupBy("name", "hour", "checker").agg(
+        F.max(F.struct("checked_at", "seq", "available")).getField("available").alias("v")
+    )
+    per_hour = verdict.groupBy("name", "hour").agg(
+        F.sort_array(F.collect_list(F.struct("checker", "v"))).alias("vs")
+    )
+    pairs = per_hour.select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "vs",
+                    lambda x, i: F.transform(
+                        F.filter("vs", lambda y, j: j > i),
+                        lambda y: F.struct(
+                            x["checker"].alias("checker_a"), y["checker"].alias("checker_b"),
+                            (x["v"] != y["v"]).alias("differ"),
+                        ),
+                    ),
+                )
+            )
+        ).alias("p")
+    ).select("p.*")
+    return pairs.groupBy("checker_a", "checker_b").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(F.col("differ"), 1)).alias("disagreements"),
+    ).withColumn("disagreement_rate", F.col("disagreements") / F.col("pairs"))
+
+
+def _successful_with_checker(checks: DataFrame) -> DataFrame:
+    ok = checks.where(F.col("available").isNotNull()).select("seq", "name", "checked_at", "checker", "available")
+    return dedup_seq(ok)

@@ -23,8 +23,8 @@ def availability_model(
     checks: DataFrame, domains: DataFrame, cutoff: dt.datetime = CUTOFF, strength: float = 2.0
 ) -> DataFrame:
     """Per snapshot row with a name: ``p_available`` in [0, 1] from checks before ``cutoff``."""
-    train = dedup_seq(checks).where(
-        F.col("available").isNotNull() & (F.col("checked_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    train = dedup_seq(
+        checks.where(F.col("available").isNotNull() & (F.col("checked_at") < F.lit(cutoff).cast("timestamp_ntz")))
     )
     per_name = train.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("available").cast("long")).alias("a")

@@ -23,18 +23,18 @@ def shortlist_condition(literal: bool = False, suffixes: list[str] = TLDS) -> Co
     suffix_ok = tests[0]
     for t in tests[1:]:
         suffix_ok = (suffix_ok & t) if literal else (suffix_ok | t)
-    cond = (
-        F.col("valid").eqNullSafe(F.lit(True))
-        & (F.col("page_rank") > 0)
-        & F.col("censored").eqNullSafe(F.lit(False))
-        & suffix_ok
-    )
-    return F.coalesce(cond, F.lit(False))
+    cond = (F.col("valid") == F.lit(True)) & (F.col("page_rank") > 0) & (F.col("censored") == F.lit(False)) & suffix_ok
+    # As a filter a NULL test already drops the row; kept plain so it reaches the scan.
+    return cond
 
 
 def list_valid_domains(domains: DataFrame, literal: bool = False) -> DataFrame:
-    """Names worth registering, one row each (``domains`` keyed by name)."""
-    return domains.where(shortlist_condition(literal)).select("name")
+    """Names of qualifying rows, each once.
+
+    The row tests run first, so they reach the Parquet scan as pushed filters,
+    and only qualifying names are shuffled for the de-duplication.
+    """
+    return domains.where(shortlist_condition(literal)).select("name").distinct()
 
 
 def valid_domains_view(spark: SparkSession, snapshot_view: str, view: str = "valid_domains") -> None:
@@ -45,7 +45,7 @@ def valid_domains_view(spark: SparkSession, snapshot_view: str, view: str = "val
     """
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW {view} AS
-        SELECT name FROM {snapshot_view}
+        SELECT DISTINCT name FROM {snapshot_view}
         WHERE valid = true AND page_rank > 0 AND censored = false
           AND (endswith(name, '.com') OR endswith(name, '.net') OR endswith(name, '.org'))"""
     )

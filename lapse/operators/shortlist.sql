@@ -1,6 +1,4 @@
--- Names with valid, a positive rank, not censored and a .com, .net or .org suffix.
-WITH s AS (SELECT * FROM domains WHERE name IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY name ORDER BY id DESC) = 1)
-SELECT name FROM s
-WHERE valid AND page_rank > 0 AND censored = false
+-- Names of rows with valid, a positive rank, not censored and a .com, .net or .org suffix.
+SELECT DISTINCT name FROM domains
+WHERE name IS NOT NULL AND valid AND page_rank > 0 AND censored = false
   AND (suffix(name, '.com') OR suffix(name, '.net') OR suffix(name, '.org'))

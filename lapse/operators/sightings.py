@@ -17,9 +17,9 @@ def filter_listing(rows: DataFrame, as_of: dt.date | None = None, days: int = 31
     ``as_of`` defaults to the date of the latest ``seen_at``; it is a parameter,
     never the wall clock.
     """
-    r = dedup_seq(rows)
+    r = rows
     if as_of is None:
-        day = r.agg(F.to_date(F.max("seen_at")).alias("d"))
+        day = rows.agg(F.to_date(F.max("seen_at")).alias("d"))
         r = r.crossJoin(F.broadcast(day))
         as_of_col = F.col("d")
     else:
@@ -35,14 +35,14 @@ def filter_listing(rows: DataFrame, as_of: dt.date | None = None, days: int = 31
         & suffix
         & age.between(0, days - 1)
     )
-    return r.where(F.coalesce(keep, F.lit(False))).select(
-        "seq", "crawl_id", "name", "available", "page_rank", "dropped_at", "seen_at"
-    )
+    # Copies of a seq are identical: filter first, then keep one copy.
+    kept = r.where(keep).select("seq", "crawl_id", "name", "available", "page_rank", "dropped_at", "seen_at")
+    return dedup_seq(kept)
 
 
 def name_sightings(rows: DataFrame) -> DataFrame:
     """Per name: sightings, crawls, first and last seen, latest rank, ever unavailable."""
-    r = dedup_seq(rows).where(F.col("name").isNotNull())
+    r = dedup_seq(rows.where(F.col("name").isNotNull()))
     return r.groupBy("name").agg(
         F.count(F.lit(1)).alias("sightings"),
         F.countDistinct("crawl_id").alias("crawls"),
@@ -98,7 +98,7 @@ def approx_distinct_names(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_rank_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of page rank per crawl."""
-    r = dedup_seq(rows).where(F.col("page_rank").isNotNull() & ~F.isnan("page_rank"))
+    r = dedup_seq(rows.where(F.col("page_rank").isNotNull() & ~F.isnan("page_rank")))
     q = F.percentile_approx("page_rank", [0.5, 0.9, 0.99], accuracy)
     return r.groupBy("crawl_id").agg(q.alias("q")).select(
         "crawl_id",

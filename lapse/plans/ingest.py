@@ -67,7 +67,7 @@ def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, wr
 
 def ingest_scans(rows: DataFrame, domains: DataFrame, write: bool = True) -> Outcome:
     """Load facet rows as records with their availability and rank; latest seq wins."""
-    r = dedup_seq(rows).where(F.col("name").isNotNull())
+    r = dedup_seq(rows.where(F.col("name").isNotNull()))
     ok, bad = check_names(r)
     latest = latest_per_key(ok, "name", ["seq"], ["available", "page_rank"])
     recs = make_domains(latest.withColumn("page_rank", round_rank("page_rank")), "available", "page_rank")

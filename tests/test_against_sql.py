@@ -45,6 +45,7 @@ SQL_BACKED = {
     "domain_filter": "domain_filter",
     "censor_matches": "censor_matches",
     "blocklist_hits": "blocklist_hits",
+    "checker_agreement": "checker_agreement",
 }
 
 
