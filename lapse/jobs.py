@@ -381,3 +381,7 @@ def ingest_resume(spark, d):
 
 def checker_agreement(spark, d):
     return chk.checker_agreement(table(spark, d, "checks"))
+
+
+def rank_trend(spark, d):
+    return sightings.rank_trend(table(spark, d, "listing_rows"))

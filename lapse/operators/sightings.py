@@ -106,3 +106,29 @@ def approx_rank_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].alias("q90"),
         F.col("q")[2].alias("q99"),
     )
+
+
+def rank_trend(rows: DataFrame) -> DataFrame:
+    """How each name's reported rank moves across the crawls that rank it.
+
+    A name's rank in a crawl is that of its row with the greatest seq there
+    (NULL and NaN ranks ignored). Crawls are ordered by their earliest
+    sighting, then crawl_id. Per name: crawls ranking it, first and last rank,
+    the change between them, and how often the rank fell from one crawl to
+    the next. Windows run per name over at most one row per crawl.
+    """
+    r = dedup_seq(rows.where(F.col("name").isNotNull() & F.col("page_rank").isNotNull() & ~F.isnan("page_rank")))
+    order = rows.groupBy("crawl_id").agg(F.min("seen_at").alias("crawl_start"))
+    per_crawl = r.groupBy("name", "crawl_id").agg(F.max(F.struct("seq", "page_rank")).getField("page_rank").alias("rank"))
+    ranked = per_crawl.join(order, "crawl_id")
+    w = Window.partitionBy("name").orderBy("crawl_start", "crawl_id")
+    prev = F.lag("rank").over(w)
+    steps = ranked.withColumn("fell", (prev.isNotNull() & (F.col("rank") < prev)).cast("long"))
+    return steps.groupBy("name").agg(
+        F.count(F.lit(1)).alias("crawls"),
+        F.min_by("rank", F.struct("crawl_start", "crawl_id")).alias("first_rank"),
+        F.max_by("rank", F.struct("crawl_start", "crawl_id")).alias("last_rank"),
+        F.sum("fell").alias("decreases"),
+    ).withColumn("rank_change", F.col("last_rank") - F.col("first_rank")).select(
+        "name", "crawls", "first_rank", "last_rank", "rank_change", "decreases"
+    )

@@ -46,6 +46,7 @@ SQL_BACKED = {
     "censor_matches": "censor_matches",
     "blocklist_hits": "blocklist_hits",
     "checker_agreement": "checker_agreement",
+    "rank_trend": "rank_trend",
 }
 
 
