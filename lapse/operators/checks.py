@@ -156,15 +156,14 @@ def check_failures(checks: DataFrame) -> DataFrame:
 def heavy_names(checks: DataFrame, share: float = 0.01) -> DataFrame:
     """Names holding at least ``share`` of all checks, with their check counts.
 
-    Counts come from a partially aggregated group-by, so they are exact; only
-    the names passing the threshold leave the aggregation.
+    Counts come from a partially aggregated group-by, so they are exact; the
+    total is one number brought to the driver, and only the names passing the
+    threshold leave the aggregation.
     """
     counts = check_counts(checks)
-    total = counts.agg(F.sum("checks").alias("t"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("checks") >= F.col("t") * F.lit(share))
-        .select("name", F.col("checks").cast("double").alias("approx_checks"))
+    total = counts.agg(F.sum("checks").alias("t")).first().t or 0
+    return counts.where(F.col("checks") >= F.lit(total) * F.lit(share)).select(
+        "name", F.col("checks").cast("double").alias("approx_checks")
     )
 
 

@@ -54,9 +54,10 @@ def _build(words: list[str]):
     return a
 
 
-def _matcher(words: list[str]):
+def _matcher(shared):
     @pandas_udf(MATCH_TYPE)
     def match(stems: pd.Series) -> pd.DataFrame:
+        words = shared.value
         auto = _build(words) if words else None
         out = []
         for s in stems:
@@ -72,11 +73,11 @@ def _matcher(words: list[str]):
 def blocklist_matches(domains: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per row with a name: id, name and the cleaned words in its stem (all and as tokens).
 
-    The word list is bounded (see :func:`collect_words`) and travels to the
-    executors inside the UDF; each executor builds the automaton once per batch.
+    The word list is bounded (see :func:`collect_words`) and reaches the
+    executors as a broadcast variable; each batch builds the automaton once.
     """
     words = collect_words(clean_blocklist(blocklist))
-    m = _matcher(words)
+    m = _matcher(domains.sparkSession.sparkContext.broadcast(words))
     d = domains.where(F.col("name").isNotNull())
     return d.select("id", "name", m(stem_of("name")).alias("m")).select(
         "id", "name", F.col("m.words").alias("words"), F.col("m.token_words").alias("token_words")

@@ -29,11 +29,12 @@ def availability_model(
     per_name = train.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("available").cast("long")).alias("a")
     )
-    prior = per_name.agg((F.sum("a") / F.sum("n")).alias("m"))
+    m = per_name.agg((F.sum("a") / F.sum("n")).alias("m")).first().m
+    prior = F.lit(0.5 if m is None else float(m))
     d = domains.where(F.col("name").isNotNull()).select("id", "name")
-    j = d.join(per_name, "name", "left").crossJoin(F.broadcast(prior))
+    j = d.join(per_name, "name", "left")
     k = F.lit(strength)
-    p = (F.coalesce("a", F.lit(0)) + k * F.coalesce("m", F.lit(0.5))) / (F.coalesce("n", F.lit(0)) + k)
+    p = (F.coalesce("a", F.lit(0)) + k * prior) / (F.coalesce("n", F.lit(0)) + k)
     return j.select("id", "name", p.cast("double").alias("p_available"))
 
 

@@ -19,11 +19,8 @@ def filter_listing(rows: DataFrame, as_of: dt.date | None = None, days: int = 31
     """
     r = rows
     if as_of is None:
-        day = rows.agg(F.to_date(F.max("seen_at")).alias("d"))
-        r = r.crossJoin(F.broadcast(day))
-        as_of_col = F.col("d")
-    else:
-        as_of_col = F.lit(as_of)
+        as_of = rows.agg(F.to_date(F.max("seen_at")).alias("d")).first().d
+    as_of_col = F.lit(as_of).cast("date")
     age = F.datediff(as_of_col, F.to_date("dropped_at"))
     suffix = F.col("name").endswith(TLDS[0])
     for s in TLDS[1:]:
