@@ -118,3 +118,28 @@ def test_truncation_follows_html5():
     }
     for tail, want in cases.items():
         assert read_page(pre + tail)["names"] == want, tail
+
+
+def test_rendered_table_names_come_back(spark, sf01):
+    """Spark renders listing pages from the snapshot's names; extraction gives them back in order."""
+    from pyspark.sql import Window
+
+    d = jobs.table(spark, sf01, "domains").where(F.col("name").isNotNull())
+    k = F.row_number().over(Window.orderBy("id"))
+    names = d.select("name", k.alias("k"))
+    esc = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace("name", "&", "&amp;"), "<", "&lt;"), ">", "&gt;"), "\u00a0", "&nbsp;")
+    cell = F.concat(F.lit('<tr><td><a class="exp-domain-link" href="/d/x">'), esc, F.lit("</a></td><td>1</td></tr>"))
+    rows = names.select(
+        ((F.col("k") - 1) / 100).cast("int").alias("p"), (F.col("k") - 1).alias("pos"), cell.alias("cell"), esc.alias("want")
+    )
+    head = '<html><body><span id="exp-title-text-TILE_NS11">Dropped Domains (PageRank &gt; 0)</span><div id="tileTableTILE_NS11_wrapper"><table><tbody>'
+    tail = '</tbody></table><div id="tileTableTILE_NS11_paginate"><ul><li><a>1</a></li><li><a>Next</a></li></ul></div></div></body></html>'
+    pages = rows.groupBy("p").agg(F.sort_array(F.collect_list(F.struct("pos", "cell"))).alias("cells")).select(
+        F.lit("render").alias("crawl_id"),
+        (F.col("p") + 1).alias("page_no"),
+        F.concat(F.lit(head), F.array_join(F.col("cells.cell"), ""), F.lit(tail)).alias("html"),
+        F.lit("2026-01-01 00:00:00").cast("timestamp_ntz").alias("captured_at"),
+    )
+    got = [r.name for r in lst.crawl_names(lst.parsed_pages(pages)).orderBy("ord").collect()]
+    want = [r.want for r in rows.orderBy("pos").collect()]
+    assert got == want
