@@ -61,6 +61,35 @@ def compact(
     return spark.read.parquet(path)
 
 
+def last_state(spark: SparkSession, root: str, part: str = "state") -> tuple[int, DataFrame] | None:
+    """The newest compacted state and its batch id, if any batch has run."""
+    names = [n for n in store.list_dir(spark, f"{root}/{part}") if n.startswith("batch=")]
+    if not names:
+        return None
+    return int(names[-1].split("=")[1]), spark.read.parquet(f"{root}/{part}/{names[-1]}")
+
+
+def run_publishing(spark: SparkSession, stream_writer_for, root: str, publish, snapshot_every: int):
+    """Run a stateful stream whose sink compacts state; publish a version every ``snapshot_every`` batches.
+
+    ``stream_writer_for(on_state)`` returns the stream writer whose sink calls
+    ``on_state(state, batch_id)`` after compaction. After the run the newest
+    state is published too, so the final version always reflects all input.
+    """
+
+    def on_state(state: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % snapshot_every == 0:
+            publish(state, batch_id)
+
+    q = run(stream_writer_for(on_state), f"{root}/checkpoint")
+    newest = last_state(spark, root)
+    if newest is not None:
+        batch_id, state = newest
+        if not store.fs_exists(spark, batch_path(root, "snapshots", batch_id) + "/_SUCCESS"):
+            publish(state, batch_id)
+    return q
+
+
 def run(query_writer, checkpoint: str):
     """Start ``query_writer`` with its checkpoint, run what is available, return the query."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -15,7 +15,7 @@ from lapse.operators.listing import crawl_titles, latest_captures, page_names
 from lapse.operators.merge import latest_per_key, trim_domains, update_domains, upsert_domains
 from lapse.operators.records import make_domains, snapshot
 from lapse.functions.pages import parse_page
-from lapse.streaming.common import batch_path, compact, dropped_by_watermark, previous_state, read_stream, run
+from lapse.streaming.common import batch_path, compact, dropped_by_watermark, previous_state, read_stream, run, run_publishing
 
 
 def checks_hourly(
@@ -85,44 +85,50 @@ def last_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def domain_pulse(
     spark: SparkSession, checks_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = 1,
 ) -> DataFrame:
     """Keep valid current from streamed checks and trimmed of taken names.
 
     The per-name state is the latest successful check by (checked_at, seq): a
     late check wins only if it is later by that order, and copies change
-    nothing, so no row is ever dropped for lateness. Each batch records the
-    names it changed and writes a snapshot version.
+    nothing, so no row is ever dropped for lateness. Every ``snapshot_every``
+    batches, and after the last one, a snapshot version is written.
     """
     base = snapshot(domains)
     s = read_stream(spark, checks_path, schema, files_per_batch).where(F.col("available").isNotNull())
     latest = s.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        state = compact(spark, root, "state", batch_id, df, _latest_by_name)
+    def publish(state: DataFrame, batch_id: int) -> None:
         cur = state.select("name", F.col("_l.available").alias("valid"))
         snap = trim_domains(update_domains(base, cur, ["valid"]))
         snap.write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
 
-    run(latest.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+    def writer(on_state):
+        def sink(df: DataFrame, batch_id: int) -> None:
+            on_state(compact(spark, root, "state", batch_id, df, _latest_by_name), batch_id)
+
+        return latest.writeStream.outputMode("update").foreachBatch(sink)
+
+    run_publishing(spark, writer, root, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or trim_domains(base)
 
 
 def ingest_scans(
     spark: SparkSession, rows_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = 1,
 ) -> DataFrame:
     """Load streamed facet rows into the snapshot; per name the greatest seq wins.
 
     The per-name state keeps the row with the greatest seq, whatever its
-    arrival; names with a space go to a quarantine with their seq.
+    arrival; names with a space go to a quarantine with their seq. Every
+    ``snapshot_every`` batches, and after the last one, a snapshot version and
+    the quarantine are written.
     """
     base = snapshot(domains)
     s = read_stream(spark, rows_path, schema, files_per_batch).where(F.col("name").isNotNull())
     latest = s.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        state = compact(spark, root, "state", batch_id, df, _latest_by_name)
+    def publish(state: DataFrame, batch_id: int) -> None:
         state.where(has_space("name")).select(
             F.col("_l.seq").alias("seq"), "name", F.lit("space").alias("reason")
         ).write.mode("overwrite").parquet(batch_path(root, "quarantine", batch_id))
@@ -133,34 +139,33 @@ def ingest_scans(
         )
         upsert_domains(base, recs).write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
 
-    run(latest.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return last_snapshot(spark, root, base.schema) or base
+    def writer(on_state):
+        def sink(df: DataFrame, batch_id: int) -> None:
+            on_state(compact(spark, root, "state", batch_id, df, _latest_by_name), batch_id)
 
+        return latest.writeStream.outputMode("update").foreachBatch(sink)
 
+    run_publishing(spark, writer, root, publish, snapshot_every)
+    return last_snapshot(spark, root, base.schema) or base
 
 
 def ingest_listing(
     spark: SparkSession, pages_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = 1,
 ) -> DataFrame:
     """Keep the snapshot current from streamed page captures (lenient load).
 
-    Each batch parses only its own pages and files them. The snapshot version
-    is then derived from all captures so far: the latest capture per page, the
-    title on each crawl's lowest page, and the names of passing crawls, so a
-    page arriving late or twice changes nothing it should not.
+    Each batch parses only its own pages and folds them into the state, the
+    latest capture per page. A snapshot version is derived from that state
+    every ``snapshot_every`` batches and after the last one: the title on each
+    crawl's lowest page and the names of passing crawls, so a page arriving
+    late or twice changes nothing it should not.
     """
     base = snapshot(domains)
     s = read_stream(spark, pages_path, schema, files_per_batch)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        parsed = df.select(
-            "crawl_id", "page_no", "captured_at", "html", parse_page("html").alias("p")
-        ).select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
-        state = compact(spark, root, "state", batch_id, parsed, latest_captures)
-        cur = state.select(
-            "crawl_id", "page_no", "captured_at", F.struct("title", "names").alias("p")
-        )
+    def publish(state: DataFrame, batch_id: int) -> None:
+        cur = state.select("crawl_id", "page_no", "captured_at", F.struct("title", "names").alias("p"))
         titles = crawl_titles(cur).where("title_ok")
         occ = page_names(cur).join(titles.select("crawl_id"), "crawl_id", "left_semi")
         occ.where(has_space("name")).select(
@@ -170,5 +175,14 @@ def ingest_listing(
         recs = make_domains(load, available=True, page_rank=None)
         upsert_domains(base, recs).write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
 
-    run(s.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    def writer(on_state):
+        def sink(df: DataFrame, batch_id: int) -> None:
+            parsed = df.select(
+                "crawl_id", "page_no", "captured_at", "html", parse_page("html").alias("p")
+            ).select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
+            on_state(compact(spark, root, "state", batch_id, parsed, latest_captures), batch_id)
+
+        return s.writeStream.foreachBatch(sink)
+
+    run_publishing(spark, writer, root, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or base

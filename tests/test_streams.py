@@ -61,12 +61,12 @@ def test_scans_and_pages_streams(spark, sf01, scratch):
     pfiles = split_into_files(pages, "captured_at", psrc, 3)
     feed(rfiles, rsrc, 1)
     feed(pfiles, psrc, 1)
-    sj.ingest_scans(spark, rsrc, rows.schema, domains, f"{scratch}/rs")
-    sj.ingest_listing(spark, psrc, pages.schema, domains, f"{scratch}/ps")
+    sj.ingest_scans(spark, rsrc, rows.schema, domains, f"{scratch}/rs", snapshot_every=2)
+    sj.ingest_listing(spark, psrc, pages.schema, domains, f"{scratch}/ps", snapshot_every=2)
     feed(rfiles, rsrc, 3)
     feed(pfiles, psrc, 3)
-    scans = sj.ingest_scans(spark, rsrc, rows.schema, domains, f"{scratch}/rs")
-    listed = sj.ingest_listing(spark, psrc, pages.schema, domains, f"{scratch}/ps")
+    scans = sj.ingest_scans(spark, rsrc, rows.schema, domains, f"{scratch}/rs", snapshot_every=2)
+    listed = sj.ingest_listing(spark, psrc, pages.schema, domains, f"{scratch}/ps", snapshot_every=2)
     assert compare.rows_of(scans)[1] == compare.rows_of(ingest.ingest_scans(rows, domains, write=False).result)[1]
     lenient = ingest.ingest_listing(pages, domains, strict=False, write=False).result
     assert compare.rows_of(listed)[1] == compare.rows_of(lenient)[1]
