@@ -61,7 +61,7 @@ def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, wr
     nxt = upsert_domains(snapshot(domains), crawl_records(load))
     out = Outcome(nxt, {"quarantine": quarantine, "failed_crawls": failed})
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", "ingest_listing")
+        store.write_outcome(out, "snapshots", "ingest_listing")
     return out
 
 
@@ -74,7 +74,7 @@ def ingest_scans(rows: DataFrame, domains: DataFrame, write: bool = True) -> Out
     nxt = upsert_domains(snapshot(domains), recs)
     out = Outcome(nxt, {"quarantine": bad.select("seq", "name", "reason")})
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", "ingest_scans")
+        store.write_outcome(out, "snapshots", "ingest_scans")
     return out
 
 
@@ -114,7 +114,7 @@ def merge_dumps(files: DataFrame, domains: DataFrame, write: bool = True) -> Out
     nxt = upsert_domains(snapshot(domains), best.select("name", *cols))
     out = Outcome(nxt, {"quarantine": quarantine})
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", "merge_dumps")
+        store.write_outcome(out, "snapshots", "merge_dumps")
     return out
 
 

@@ -38,7 +38,7 @@ def apply_edits(edits: DataFrame, domains: DataFrame, as_of=None, write: bool =
     nxt = update_domains(snap, latest, ["valid", "page_rank"])
     out = Outcome(nxt, {"unmatched_edits": unmatched_changes(snap, latest)})
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", "apply_edits")
+        store.write_outcome(out, "snapshots", "apply_edits")
     return out
 
 
@@ -94,7 +94,7 @@ def domain_filter(domains: DataFrame, blocklist: DataFrame) -> Outcome:
 
 def daily_cycle(pages, domains, blocklist, checks) -> Outcome:
     """Ingest crawls (lenient), screen, refresh and trim, then shortlist; each stage written."""
-    ingested = ingest_listing(pages, domains, strict=False)
+    ingested = ingest_listing(pages, domains, strict=False)  # writes its quarantine beside the snapshot
     screened = censor(ingested.result, blocklist)
     pulsed = domain_pulse(screened.result, checks)
     short = store.write_snapshot(list_valid_domains(pulsed.result), "shortlists", "daily_cycle")

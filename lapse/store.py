@@ -99,3 +99,21 @@ def write_version(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
 def write_snapshot(df: DataFrame, *parts: str) -> DataFrame:
     """Write a new snapshot version and return the written table."""
     return write_version(df, new_path(df.sparkSession, *parts))
+
+
+def write_outcome(outcome, *parts: str):
+    """Write a job's snapshot and its side tables (quarantine, reports) as one version.
+
+    The snapshot goes to ``<version>/snapshot`` and each side table to
+    ``<version>/<name>``; the returned outcome holds the written tables and
+    their paths.
+    """
+    spark = outcome.result.sparkSession
+    version = new_path(spark, *parts)
+    for name, df in outcome.sides.items():
+        path = f"{version}/{name}"
+        outcome.sides[name] = write_version(df, path)
+        outcome.paths[name] = path
+    outcome.result = write_version(outcome.result, f"{version}/snapshot")
+    outcome.paths["snapshot"] = f"{version}/snapshot"
+    return outcome
