@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.names import domain_id, has_space, name_suffix
-from lapse.schema import DOMAIN_COLUMNS, DOMAINS, LANGUAGES, TLDS, conform_domains
+from lapse.schema import DOMAIN_COLUMNS, LANGUAGES, TLDS, conform_domains
 
 
 def snapshot(domains: DataFrame) -> DataFrame:
@@ -105,7 +105,3 @@ def check_unique(domains: DataFrame) -> DataFrame:
         .select(F.lit("name_null").alias("kind"), F.lit(None).cast("string").alias("value"), "rows")
     )
     return by_name.unionByName(by_id).unionByName(nulls)
-
-
-def empty_like_domains(spark):
-    return spark.createDataFrame([], DOMAINS)

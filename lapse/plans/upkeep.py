@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse import store
-from lapse.operators.checks import dedup_seq
 from lapse.operators.merge import (
     latest_per_key,
     refresh_availability,

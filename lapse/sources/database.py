@@ -176,7 +176,4 @@ def read_external_domains(spark: SparkSession, source: str, fmt: str = "parquet"
     Object stores are plain paths (``s3a://``, ``abfss://``, an R2 endpoint
     through ``s3a``); the connector jars and credentials come from the cluster.
     """
-    r = spark.read.options(**(options or {}))
-    if fmt in ("iceberg", "delta"):
-        return r.format(fmt).load(source)
-    return r.format(fmt).load(source)
+    return spark.read.options(**(options or {})).format(fmt).load(source)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from lapse.functions.names import has_space, round_rank
 from lapse.operators.listing import crawl_titles, latest_captures, page_names
-from lapse.operators.merge import latest_per_key, trim_domains, update_domains, upsert_domains
+from lapse.operators.merge import trim_domains, update_domains, upsert_domains
 from lapse.operators.records import make_domains, snapshot
 from lapse.functions.pages import parse_page
 from lapse.streaming.common import batch_path, compact, dropped_by_watermark, previous_state, read_stream, run, run_publishing

@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
-from lapse import jobs
 from lapse.plans.ingest import merge_dumps
 from lapse.sources.dumps import import_files, split_csv, split_json
 

@@ -1,6 +1,5 @@
 """Export and import round trips, and refusals of incomplete exports."""
 
-import datetime as dt
 from decimal import Decimal
 from pathlib import Path
 
@@ -68,3 +67,12 @@ def test_import_refuses_missing_manifest_and_changed_files(spark, scratch):
     extra.write_bytes(b"not parquet")
     with pytest.raises(ValueError):
         database.import_database(spark, target)
+
+
+def test_external_reader_conforms(spark, scratch):
+    from lapse.sources.database import read_external_domains
+
+    src = tricky(spark)
+    src.write.json(f"{scratch}/lake")
+    back = conform_domains(read_external_domains(spark, f"{scratch}/lake", "json", {"primitivesAsString": "false"}))
+    assert sorted(r.name for r in back.collect() if r.name is not None) == sorted(r[1] for r in TRICKY if r[1] is not None)
