@@ -11,12 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.operators.ordered import (
-    run_numbers,
-    running_max_before,
-    time_bucket_width,
-    with_previous,
-)
+from lapse.operators.ordered import run_numbers, running_max_before, time_bucket_width
 
 
 def dedup_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
@@ -51,17 +46,36 @@ def _successful(checks: DataFrame) -> DataFrame:
 
 
 def availability_flips(checks: DataFrame) -> DataFrame:
-    """Per name: successful checks, changes of result between consecutive ones, last change."""
+    """Per name: successful checks, changes of result between consecutive ones, last change.
+
+    Changes inside each (name, time bucket) come from one window; whether a
+    bucket's first check changes the result is decided on the small table of
+    buckets (its first check against the previous bucket's last), so the
+    rows are never joined back.
+    """
     ok = _successful(checks)
     width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
-    prev = with_previous(ok, "name", ["checked_at", "seq"], "available", width)
-    flip = F.col("prev").isNotNull() & (F.col("prev") != F.col("available"))
-    out = prev.groupBy("name").agg(
-        F.count(F.lit(1)).alias("checks"),
-        F.count(F.when(flip, 1)).alias("flips"),
-        F.max(F.when(flip, F.col("checked_at"))).alias("last_flip_at"),
+    order = ["checked_at", "seq"]
+    w_in = Window.partitionBy("name", "_b").orderBy(*order)
+    lag = F.lag("available").over(w_in)
+    rows = ok.withColumn("_b", F.floor(F.unix_micros(F.col("checked_at").cast("timestamp")) / F.lit(width))).withColumn(
+        "_flip", lag.isNotNull() & (lag != F.col("available"))
     )
-    return out
+    per_b = rows.groupBy("name", "_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("_flip"), 1)).alias("inner"),
+        F.max(F.when(F.col("_flip"), F.col("checked_at"))).alias("inner_last"),
+        F.min(F.struct(*order, "available")).alias("_f"),
+        F.max(F.struct(*order, "available")).alias("_l"),
+    )
+    carry = F.lag("_l.available").over(Window.partitionBy("name").orderBy("_b"))
+    edge = carry.isNotNull() & (carry != F.col("_f.available"))
+    per_b = per_b.withColumn("edge", edge)
+    return per_b.groupBy("name").agg(
+        F.sum("n").alias("checks"),
+        (F.sum("inner") + F.count(F.when(F.col("edge"), 1))).alias("flips"),
+        F.max(F.greatest("inner_last", F.when(F.col("edge"), F.col("_f.checked_at")))).alias("last_flip_at"),
+    ).select("name", F.col("checks").cast("long"), F.col("flips").cast("long"), "last_flip_at")
 
 
 def availability_spans(checks: DataFrame) -> DataFrame:
