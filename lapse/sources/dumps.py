@@ -218,6 +218,22 @@ def import_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantine
 
 
+def load_dump_files(spark, path: str, fmt: str) -> DataFrame:
+    """Export files in storage as rows (path, format, body, written_at) for :func:`import_files`.
+
+    Each file is read whole into one row (``wholetext``), so files are spread
+    over tasks; ``written_at`` is the file's modification time.
+    """
+    if fmt not in ("csv", "json"):
+        raise ValueError(f"unknown dump format {fmt!r}")
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(fmt).alias("format"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+    )
+
+
 def import_parquet(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Domain records from Parquet files: conformed, and names checked.
 

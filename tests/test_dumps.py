@@ -82,3 +82,15 @@ def test_newest_file_wins_in_merge(spark):
 
     out = merge_dumps(clash, empty_domains(spark), write=False).result.collect()
     assert [(r.id, r.name, r.valid, str(r.page_rank)) for r in out] == [(2, "a.com", True, "2.000")]
+
+
+def test_dump_files_from_storage(spark, scratch):
+    from pathlib import Path
+
+    from lapse.sources.dumps import load_dump_files
+
+    Path(scratch, "a.csv").write_text(PROD_CSV)
+    Path(scratch, "b.csv").write_text("id|name|valid|page_rank\n12|r.com|true|1\n")
+    ok, bad = import_files(load_dump_files(spark, f"{scratch}/*.csv", "csv"))
+    assert sorted(r.name for r in ok.collect()) == ["p.com", "q.com", "r.com"]
+    assert bad.count() == 0
