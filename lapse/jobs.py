@@ -384,3 +384,12 @@ def checker_agreement(spark, d):
 
 def rank_trend(spark, d):
     return sightings.rank_trend(table(spark, d, "listing_rows"))
+
+
+def shortlist_changes(spark, d):
+    """Names entering and leaving the shortlist over one daily cycle."""
+    out = upkeep.daily_cycle(
+        table(spark, d, "listing_pages"), table(spark, d, "domains"),
+        table(spark, d, "blocklist"), table(spark, d, "checks"),
+    )
+    return upkeep.shortlist_changes(table(spark, d, "domains"), out.sides["pulsed"])

@@ -139,3 +139,12 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("b.id").alias("before_id"),
         F.col("a.id").alias("after_id"),
     ).where(F.col("change").isNotNull())
+
+
+def shortlist_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Names that entered or left the shortlist between two snapshots: ``name, change``."""
+    b = list_valid_domains(before).withColumn("_b", F.lit(True))
+    a = list_valid_domains(after).withColumn("_a", F.lit(True))
+    j = b.join(a, "name", "full_outer")
+    change = F.when(F.col("_a") & F.col("_b").isNull(), "entered").when(F.col("_b") & F.col("_a").isNull(), "left")
+    return j.select("name", change.alias("change")).where(F.col("change").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapse.functions.names import has_space, round_rank
-from lapse.operators.listing import crawl_titles, latest_captures, page_names
+from lapse.operators.listing import crawl_titles, latest_captures, page_names, parse_partitions
 from lapse.operators.merge import trim_domains, update_domains, upsert_domains
 from lapse.operators.records import make_domains, snapshot
 from lapse.functions.pages import parse_page
@@ -177,7 +177,9 @@ def ingest_listing(
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
-            parsed = df.select(
+            # Spread the batch's pages over the cluster before the Python parse.
+            spread = df.repartition(parse_partitions(spark), "crawl_id", "page_no")
+            parsed = spread.select(
                 "crawl_id", "page_no", "captured_at", "html", parse_page("html").alias("p")
             ).select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
             on_state(compact(spark, root, "state", batch_id, parsed, latest_captures), batch_id)

@@ -54,3 +54,12 @@ def test_upsert_does_not_depend_on_partitioning(spark, sf001):
     base = ingest.ingest_scans(r, d, write=False).result
     shuffled = ingest.ingest_scans(r.repartition(7, F.rand(3)), d.repartition(5), write=False).result
     assert rows(base) == rows(shuffled)
+
+
+def test_shortlist_changes_are_the_set_differences(spark, sf001):
+    args = [jobs.table(spark, sf001, t) for t in ("listing_pages", "domains", "blocklist", "checks")]
+    out = upkeep.daily_cycle(*args)
+    before = {r.name for r in upkeep.list_valid_domains(args[1]).collect()}
+    after = {r.name for r in out.result.collect()}
+    got = {(r.name, r.change) for r in upkeep.shortlist_changes(args[1], out.sides["pulsed"]).collect()}
+    assert got == {(n, "entered") for n in after - before} | {(n, "left") for n in before - after}
