@@ -5,8 +5,8 @@ Pages are parsed once, up front, into the job's folder.
 Applying crawl n writes snapshot n and the names it set aside, then a commit
 record naming both, by an atomic rename: a crawl is committed exactly when
 its record exists. A restart reads the log, starts from the last committed
-snapshot, and redoes only uncommitted crawls, overwriting any half-written
-files they left.
+snapshot, and redoes only uncommitted crawls; their half-written files are
+left in place, never read and never deleted.
 """
 
 from __future__ import annotations
@@ -46,10 +46,7 @@ def ingest_resume(
     else:
         current = snapshot(domains)
     # All pages are parsed once, in parallel, and kept with the log; a restart reuses them.
-    parsed_path = f"{root}/parsed"
-    if not store.fs_exists(spark, f"{parsed_path}/_SUCCESS"):
-        parsed_pages(pages).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    parsed = store.write_once(parsed_pages(pages), f"{root}/parsed")
     applied = 0
     n = len(log)
     for crawl_id in order:
@@ -61,10 +58,10 @@ def ingest_resume(
         crawl_pages = parsed.where(F.col("crawl_id") == F.lit(crawl_id))
         load, quarantine, _ = split_crawls(crawl_pages, strict=False)
         nxt = upsert_domains(current, crawl_records(load))
-        snap_path = f"{root}/snapshots/{n:06d}"
-        q_path = f"{root}/quarantine/{n:06d}"
-        nxt.write.mode("overwrite").parquet(snap_path)
-        quarantine.write.mode("overwrite").parquet(q_path)
+        store.write_once(nxt, f"{root}/snapshots/{n:06d}")
+        store.write_once(quarantine, f"{root}/quarantine/{n:06d}")
+        snap_path = store.committed_path(spark, f"{root}/snapshots/{n:06d}")
+        q_path = store.committed_path(spark, f"{root}/quarantine/{n:06d}")
         record = {"n": n, "crawl_id": crawl_id, "snapshot": snap_path, "quarantine": q_path}
         store.write_text(spark, f"{root}/commits/{n:06d}.json", json.dumps(record))
         current = spark.read.parquet(snap_path)

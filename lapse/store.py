@@ -117,3 +117,30 @@ def write_outcome(outcome, *parts: str):
     outcome.result = write_version(outcome.result, f"{version}/snapshot")
     outcome.paths["snapshot"] = f"{version}/snapshot"
     return outcome
+
+
+COMMITTED = "_COMMITTED"
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the one committed result at ``path`` and return it read back.
+
+    Each attempt writes a fresh folder under ``path``; a marker file naming
+    it, created by an atomic rename, commits it. When a committed result
+    already exists (a replay of a deterministic step) it is returned as is.
+    Nothing is deleted: an interrupted attempt's folder stays, uncommitted.
+    """
+    spark = df.sparkSession
+    done = committed_path(spark, path)
+    if done is not None:
+        return spark.read.parquet(done)
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{attempt}")
+    write_text(spark, f"{path}/{COMMITTED}", attempt)
+    return spark.read.parquet(f"{path}/{attempt}")
+
+
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """The folder committed at ``path`` by :func:`write_once`, or None."""
+    name = read_text(spark, f"{path}/{COMMITTED}")
+    return None if name is None else f"{path}/{name.strip()}"

@@ -1,9 +1,10 @@
 """Shared pieces of the streaming jobs: sources, batch outputs and their replay safety.
 
 Every micro-batch folds its changes into a compacted state table and writes
-it, and the snapshot it implies, under paths named by its batch id, in
-overwrite mode. After a failure Spark replays the uncommitted batch with the
-same id and the same rows, which rewrites the same paths: a restart neither
+it, and the snapshot it implies, under paths named by its batch id, each
+committed once (:func:`lapse.store.write_once`). After a failure Spark replays
+the uncommitted batch with the same id and the same rows; steps already
+committed are reused and the others are done again, so a restart neither
 loses nor doubles a batch. Progress and operator state live in the query's
 checkpoint folder.
 """
@@ -36,37 +37,50 @@ def batch_path(root: str, part: str, batch_id: int) -> str:
     return f"{root}/{part}/batch={batch_id:012d}"
 
 
+def _committed_batches(spark: SparkSession, root: str, part: str) -> list[tuple[int, str]]:
+    out = []
+    for n in store.list_dir(spark, f"{root}/{part}"):
+        if n.startswith("batch="):
+            done = store.committed_path(spark, f"{root}/{part}/{n}")
+            if done is not None:
+                out.append((int(n.split("=")[1]), done))
+    return out
+
+
 def previous_state(spark: SparkSession, root: str, part: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    """The compacted state written by the latest batch before ``batch_id``, if any."""
-    names = [n for n in store.list_dir(spark, f"{root}/{part}") if n.startswith("batch=")]
-    earlier = [n for n in names if int(n.split("=")[1]) < batch_id]
+    """The compacted state committed by the latest batch before ``batch_id``, if any."""
+    earlier = [(b, p) for b, p in _committed_batches(spark, root, part) if b < batch_id]
     if not earlier:
         return None
-    return spark.read.schema(schema).parquet(f"{root}/{part}/{earlier[-1]}")
+    return spark.read.schema(schema).parquet(earlier[-1][1])
 
 
 def compact(
     spark: SparkSession, root: str, part: str, batch_id: int, changes: DataFrame, reduce
 ) -> DataFrame:
-    """Fold this batch's ``changes`` into the previous state and write state ``batch_id``.
+    """Fold this batch's ``changes`` into the previous state and commit state ``batch_id``.
 
     ``reduce`` turns the union of old state and changes into the new state
     (one row per key). Each batch costs the size of the state, not of the
-    whole history, and a replayed batch rewrites the same state path.
+    whole history.
     """
     prev = previous_state(spark, root, part, batch_id, changes.schema)
     merged = changes if prev is None else prev.unionByName(changes)
-    path = batch_path(root, part, batch_id)
-    reduce(merged).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store.write_once(reduce(merged), batch_path(root, part, batch_id))
 
 
 def last_state(spark: SparkSession, root: str, part: str = "state") -> tuple[int, DataFrame] | None:
-    """The newest compacted state and its batch id, if any batch has run."""
-    names = [n for n in store.list_dir(spark, f"{root}/{part}") if n.startswith("batch=")]
-    if not names:
+    """The newest committed state and its batch id, if any batch has run."""
+    done = _committed_batches(spark, root, part)
+    if not done:
         return None
-    return int(names[-1].split("=")[1]), spark.read.parquet(f"{root}/{part}/{names[-1]}")
+    return done[-1][0], spark.read.parquet(done[-1][1])
+
+
+def last_committed(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame | None:
+    """The newest committed output under ``part`` (for example the latest snapshot)."""
+    done = _committed_batches(spark, root, part)
+    return spark.read.schema(schema).parquet(done[-1][1]) if done else None
 
 
 def run_publishing(spark: SparkSession, stream_writer_for, root: str, publish, snapshot_every: int):
@@ -85,8 +99,7 @@ def run_publishing(spark: SparkSession, stream_writer_for, root: str, publish, s
     newest = last_state(spark, root)
     if newest is not None:
         batch_id, state = newest
-        if not store.fs_exists(spark, batch_path(root, "snapshots", batch_id) + "/_SUCCESS"):
-            publish(state, batch_id)
+        publish(state, batch_id)
     return q
 
 

@@ -15,7 +15,17 @@ from lapse.operators.listing import crawl_titles, latest_captures, page_names, p
 from lapse.operators.merge import trim_domains, update_domains, upsert_domains
 from lapse.operators.records import make_domains, snapshot
 from lapse.functions.pages import parse_page
-from lapse.streaming.common import batch_path, compact, dropped_by_watermark, previous_state, read_stream, run, run_publishing
+from lapse import store
+from lapse.streaming.common import (
+    batch_path,
+    compact,
+    dropped_by_watermark,
+    last_committed,
+    previous_state,
+    read_stream,
+    run,
+    run_publishing,
+)
 
 
 def checks_hourly(
@@ -75,12 +85,7 @@ def _latest_by_name(df: DataFrame) -> DataFrame:
 
 
 def last_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    from lapse import store
-
-    names = [n for n in store.list_dir(spark, f"{root}/snapshots") if n.startswith("batch=")]
-    if not names:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/snapshots/{names[-1]}")
+    return last_committed(spark, root, "snapshots", schema)
 
 
 def domain_pulse(
@@ -101,7 +106,7 @@ def domain_pulse(
     def publish(state: DataFrame, batch_id: int) -> None:
         cur = state.select("name", F.col("_l.available").alias("valid"))
         snap = trim_domains(update_domains(base, cur, ["valid"]))
-        snap.write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
+        store.write_once(snap, batch_path(root, "snapshots", batch_id))
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
@@ -129,15 +134,16 @@ def ingest_scans(
     latest = s.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        state.where(has_space("name")).select(
+        rejected = state.where(has_space("name")).select(
             F.col("_l.seq").alias("seq"), "name", F.lit("space").alias("reason")
-        ).write.mode("overwrite").parquet(batch_path(root, "quarantine", batch_id))
+        )
+        store.write_once(rejected, batch_path(root, "quarantine", batch_id))
         cur = state.where(~has_space("name"))
         recs = make_domains(
             cur.select("name", F.col("_l.available").alias("available"), round_rank("_l.page_rank").alias("page_rank")),
             "available", "page_rank",
         )
-        upsert_domains(base, recs).write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
+        store.write_once(upsert_domains(base, recs), batch_path(root, "snapshots", batch_id))
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
@@ -168,12 +174,13 @@ def ingest_listing(
         cur = state.select("crawl_id", "page_no", "captured_at", F.struct("title", "names").alias("p"))
         titles = crawl_titles(cur).where("title_ok")
         occ = page_names(cur).join(titles.select("crawl_id"), "crawl_id", "left_semi")
-        occ.where(has_space("name")).select(
+        rejected = occ.where(has_space("name")).select(
             "crawl_id", "page_no", "pos", "name", F.lit("space").alias("reason")
-        ).write.mode("overwrite").parquet(batch_path(root, "quarantine", batch_id))
+        )
+        store.write_once(rejected, batch_path(root, "quarantine", batch_id))
         load = occ.where(~has_space("name")).select("name").distinct()
         recs = make_domains(load, available=True, page_rank=None)
-        upsert_domains(base, recs).write.mode("overwrite").parquet(batch_path(root, "snapshots", batch_id))
+        store.write_once(upsert_domains(base, recs), batch_path(root, "snapshots", batch_id))
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
