@@ -229,18 +229,12 @@ def collapse_ws(s: str) -> str:
     return " ".join(_split_ascii_ws(s))
 
 
+_ASCII_WS_RUN = re.compile("[ \t\n\f\r]+")
+
+
 def _split_ascii_ws(s: str) -> list[str]:
-    out, cur = [], []
-    for ch in s:
-        if ch in ASCII_WS:
-            if cur:
-                out.append("".join(cur))
-                cur = []
-        else:
-            cur.append(ch)
-    if cur:
-        out.append("".join(cur))
-    return out
+    """Split on runs of ASCII white space only (not on other Unicode spaces)."""
+    return [t for t in _ASCII_WS_RUN.split(s) if t]
 
 
 def by_id(root: Node, ident: str) -> Node | None:
@@ -259,9 +253,12 @@ def first_tag(root: Node, tag: str) -> Node | None:
 
 def has_class(el: Node, cls_lower: str) -> bool:
     v = el.attr("class")
-    if v is None:
+    if not v:
+        return False
+    folded = v.translate(_ASCII_LOWER)
+    if cls_lower not in folded:
         return False
-    return any(tok.translate(_ASCII_LOWER) == cls_lower for tok in _split_ascii_ws(v))
+    return cls_lower in _split_ascii_ws(folded)
 
 
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
