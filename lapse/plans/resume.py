@@ -11,6 +11,7 @@ left in place, never read and never deleted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,40 +33,48 @@ def committed(spark: SparkSession, root: str) -> list[dict]:
 
 
 def ingest_resume(
-    spark: SparkSession, pages: DataFrame, domains: DataFrame, root: str, stop_after: int | None = None
+    spark: SparkSession,
+    pages: DataFrame,
+    domains: DataFrame,
+    root: str,
+    stop_after: int | None = None,
+    crawls_per_commit: int = 1,
 ) -> DataFrame:
-    """Apply uncommitted crawls one by one; return the latest committed snapshot.
+    """Apply uncommitted crawls in order; return the latest committed snapshot.
 
     ``stop_after`` ends the run after that many crawls, as a stop would.
+    ``crawls_per_commit`` applies that many consecutive crawls per commit: a
+    long backlog then rewrites the snapshot once per group instead of once per
+    crawl. Each commit record lists the crawls it holds.
     """
     log = committed(spark, root)
-    done = {r["crawl_id"] for r in log}
+    done = {c for r in log for c in r["crawl_ids"]}
     order = [r.crawl_id for r in crawl_order(pages).orderBy("first_captured", "crawl_id").collect()]
-    if log:
-        current = spark.read.parquet(log[-1]["snapshot"])
-    else:
-        current = snapshot(domains)
+    current = spark.read.parquet(log[-1]["snapshot"]) if log else snapshot(domains)
     # All pages are parsed once, in parallel, and kept with the log; a restart reuses them.
     parsed = store.write_once(parsed_pages(pages), f"{root}/parsed")
-    applied = 0
+    todo = [c for c in order if c not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
     n = len(log)
-    for crawl_id in order:
-        if crawl_id in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    for start in range(0, len(todo), max(1, crawls_per_commit)):
+        group = todo[start:start + max(1, crawls_per_commit)]
         n += 1
-        crawl_pages = parsed.where(F.col("crawl_id") == F.lit(crawl_id))
-        load, quarantine, _ = split_crawls(crawl_pages, strict=False)
+        # Outputs are named by commit number and by the crawls they hold, so a
+        # restart that groups crawls differently never reuses another group's files.
+        tag = f"{n:06d}-" + hashlib.sha1("\n".join(group).encode("utf-8")).hexdigest()[:12]
+        crawl_pages = parsed.where(F.col("crawl_id").isin(*group))
+        load, rejected, _ = split_crawls(crawl_pages, strict=False)
         nxt = upsert_domains(current, crawl_records(load))
-        store.write_once(nxt, f"{root}/snapshots/{n:06d}")
-        store.write_once(quarantine, f"{root}/quarantine/{n:06d}")
-        snap_path = store.committed_path(spark, f"{root}/snapshots/{n:06d}")
-        q_path = store.committed_path(spark, f"{root}/quarantine/{n:06d}")
-        record = {"n": n, "crawl_id": crawl_id, "snapshot": snap_path, "quarantine": q_path}
+        current = store.write_once(nxt, f"{root}/snapshots/{tag}")
+        store.write_once(rejected, f"{root}/quarantine/{tag}")
+        record = {
+            "n": n,
+            "crawl_ids": group,
+            "snapshot": store.committed_path(spark, f"{root}/snapshots/{tag}"),
+            "quarantine": store.committed_path(spark, f"{root}/quarantine/{tag}"),
+        }
         store.write_text(spark, f"{root}/commits/{n:06d}.json", json.dumps(record))
-        current = spark.read.parquet(snap_path)
-        applied += 1
     return current
 
 

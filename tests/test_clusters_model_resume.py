@@ -84,3 +84,13 @@ def test_resume_equals_one_pass(spark, sf01, scratch):
     assert compare.rows_of(final)[1] == compare.rows_of(one.result)[1]
     q = quarantine(spark, scratch)
     assert compare.rows_of(q)[1] == compare.rows_of(one.sides["quarantine"])[1]
+
+
+def test_resume_in_groups_equals_one_pass(spark, sf01, scratch):
+    pages = jobs.table(spark, sf01, "listing_pages")
+    domains = jobs.table(spark, sf01, "domains")
+    ingest_resume(spark, pages, domains, scratch, stop_after=2, crawls_per_commit=2)
+    final = ingest_resume(spark, pages, domains, scratch, crawls_per_commit=2)
+    one = ingest.ingest_listing(pages, domains, strict=False, write=False)
+    assert compare.rows_of(final)[1] == compare.rows_of(one.result)[1]
+    assert compare.rows_of(quarantine(spark, scratch))[1] == compare.rows_of(one.sides["quarantine"])[1]
