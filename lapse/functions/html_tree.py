@@ -23,6 +23,11 @@ CLOSES_P = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul li dd dt".split()
 )
 TABLE_SCOPE = frozenset(["table", "html", "template"])
+# Where content other than table parts is moved out ("foster parented") to just before the table.
+TABLE_BODY = frozenset(["table", "tbody", "thead", "tfoot", "tr"])
+TABLE_PARTS = frozenset(
+    "caption colgroup col tbody thead tfoot tr td th table script style template form input".split()
+)
 LIST_SCOPE = frozenset(["ol", "ul", "table", "html", "td", "th", "template"])
 ASCII_WS = " \t\n\f\r"
 
@@ -110,7 +115,10 @@ class _Builder(HTMLParser):
             if i is not None:
                 self._close_to(i)
         node = Node("element", tag, list(attrs))
-        self._append(node)
+        if self.stack[-1].tag in TABLE_BODY and tag not in TABLE_PARTS:
+            self._foster(node)
+        else:
+            self._append(node)
         if tag not in VOID:
             self.stack.append(node)
 
@@ -128,8 +136,22 @@ class _Builder(HTMLParser):
             if tag not in ("table",) and t == "table":
                 return
 
+    def _foster(self, node):
+        """Insert ``node`` before the innermost open table, as HTML5 does for misplaced content."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == "table":
+                table = self.stack[i]
+                parent = table.parent
+                node.parent = parent
+                parent.children.insert(parent.children.index(table), node)
+                return
+        self._append(node)
+
     def handle_data(self, data):
         parent = self.stack[-1]
+        if parent.tag in TABLE_BODY and data.strip(ASCII_WS):
+            self._foster(Node("text", text=data))
+            return
         if parent.children and parent.children[-1].kind == "text":
             parent.children[-1].text += data
         else:

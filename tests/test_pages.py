@@ -143,3 +143,9 @@ def test_rendered_table_names_come_back(spark, sf01):
     got = [r.name for r in lst.crawl_names(lst.parsed_pages(pages)).orderBy("ord").collect()]
     want = [r.want for r in rows.orderBy("pos").collect()]
     assert got == want
+
+
+def test_content_misplaced_in_a_table_is_moved_before_it():
+    html = ('<div id="tileTableTILE_NS11_wrapper"><table><a class="exp-domain-link">out.com</a>'
+            '<tr><td><a class="exp-domain-link">in.com</a></td></tr></table></div>')
+    assert read_page(html)["names"] == ["in.com"]
