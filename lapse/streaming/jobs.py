@@ -19,7 +19,6 @@ from lapse import store
 from lapse.streaming.common import (
     batch_path,
     compact,
-    dropped_by_watermark,
     last_committed,
     previous_state,
     read_stream,
@@ -30,26 +29,33 @@ from lapse.streaming.common import (
 
 def checks_hourly(
     spark: SparkSession, checks_path: str, schema: T.StructType, root: str,
-    lateness: str = "7 days", files_per_batch: int | None = 1,
+    copy_window: str | None = None, files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Hourly check counts per checker, late rows counted in their own hour.
 
-    Copies of a seq are dropped by a de-duplication state that forgets a seq
-    once the watermark (``lateness`` behind the latest check time seen) has
-    passed it; the hourly counts are a small state (hours x checkers). The run
-    fails if the watermark dropped any row, since a late row must still count.
+    The hourly counts are a small state (hours x checkers) without a
+    watermark, so no row is ever dropped for lateness. Copies of a seq are
+    removed by a de-duplication state keyed by seq. By default it remembers
+    every seq, which is exact whenever copies arrive; with ``copy_window``
+    (for example "7 days") it forgets a seq once the latest check time seen
+    has moved that far past it, which bounds the state but counts a copy
+    twice if it arrives later than that.
     """
     s = read_stream(spark, checks_path, schema, files_per_batch)
-    counted = (
-        s.withColumn("_ev", F.col("checked_at").cast("timestamp"))
-        .withWatermark("_ev", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.date_trunc("hour", "checked_at").cast("timestamp_ntz").alias("window_start"), "checker")
-        .agg(
-            F.count(F.lit(1)).alias("checks"),
-            F.count(F.when(F.col("available").isNull(), 1)).alias("failed"),
-            F.count(F.when(F.col("available"), 1)).alias("available_true"),
+    if copy_window is None:
+        deduped = s.dropDuplicates(["seq"])
+    else:
+        deduped = (
+            s.withColumn("_ev", F.col("checked_at").cast("timestamp"))
+            .withWatermark("_ev", copy_window)
+            .dropDuplicatesWithinWatermark(["seq"])
         )
+    counted = deduped.groupBy(
+        F.date_trunc("hour", "checked_at").cast("timestamp_ntz").alias("window_start"), "checker"
+    ).agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.count(F.when(F.col("available").isNull(), 1)).alias("failed"),
+        F.count(F.when(F.col("available"), 1)).alias("available_true"),
     )
 
     def newest(df: DataFrame) -> DataFrame:
@@ -61,9 +67,7 @@ def checks_hourly(
     def sink(df: DataFrame, batch_id: int) -> None:
         compact(spark, root, "state", batch_id, df.withColumn("_batch", F.lit(batch_id).cast("long")), newest)
 
-    q = run(counted.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    if dropped_by_watermark(q):
-        raise RuntimeError("rows arrived later than the allowed lateness; raise `lateness` and rerun")
+    run(counted.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     out_schema = T.StructType(
         [
             T.StructField("window_start", T.TimestampNTZType()),

@@ -70,3 +70,27 @@ def test_scans_and_pages_streams(spark, sf01, scratch):
     assert compare.rows_of(scans)[1] == compare.rows_of(ingest.ingest_scans(rows, domains, write=False).result)[1]
     lenient = ingest.ingest_listing(pages, domains, strict=False, write=False).result
     assert compare.rows_of(listed)[1] == compare.rows_of(lenient)[1]
+
+
+def test_hourly_stream_counts_far_apart_copies_once(spark, scratch):
+    import datetime as dt
+    import os
+    import time
+
+    # Made-up checks: a late check, then a month-later check, then a copy of the first.
+    schema = "seq long, name string, available boolean, checked_at timestamp_ntz, checker string, detail string"
+    rows = [(1, 10, 3), (2, 7, 3), (3, 10, 4), (1, 10, 3)]
+    flat = Path(scratch, "flat")
+    flat.mkdir()
+    for i, (seq, day, month) in enumerate(rows):
+        part = f"{scratch}/f{i}"
+        spark.createDataFrame(
+            [(seq, "a.com", True, dt.datetime(2026, month, day, 12), "dns", None)], schema
+        ).coalesce(1).write.parquet(part)
+        target = flat / f"part-{i}.parquet"
+        shutil.copy(next(Path(part).glob("part-*.parquet")), target)
+        stamp = time.time() + 10 * i
+        os.utime(target, (stamp, stamp))
+    t = spark.read.schema(schema).parquet(str(flat)).schema
+    got = sj.checks_hourly(spark, str(flat), t, f"{scratch}/h")
+    assert sorted((r.window_start.month, r.window_start.day, r.checks) for r in got.collect()) == [(3, 7, 1), (3, 10, 1), (4, 10, 1)]
