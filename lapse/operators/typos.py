@@ -5,8 +5,7 @@ two stems of equal length differ in exactly one place i iff deleting place i
 from both gives the same string, and a stem one longer than another contains
 it after one deletion. Every group sharing a key is a clique, so linking each
 member to the group's least name keeps the edge count linear in the total
-stem length. Components are found by min-label propagation over the edges,
-with the labels checkpointed each round; it runs until no label changes.
+stem length. The clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.names import name_stem, name_suffix
+from lapse.operators.components import components
 
 
 def _deletions(names: DataFrame) -> DataFrame:
@@ -55,29 +55,6 @@ def typo_edges(domains: DataFrame) -> DataFrame:
     return e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, label): the least node of each connected component, by label propagation."""
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed(
-        "u", "node"
-    ).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        prop = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
-            F.min("label").alias("cand")
-        )
-        nxt = labels.join(prop.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint()
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.drop("old")
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
-            return labels
-
-
 def typo_clusters(domains: DataFrame) -> DataFrame:
     """One row per clustered name: its cluster (least name) and the cluster's size."""
     labels = components(typo_edges(domains))
