@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Text handled at once inside a task; keeps temporaries small whatever the batch size.
@@ -20,7 +21,7 @@ LARGEST = np.uint64(2**64 - 1)
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about BLOCK_BYTES of text, at least one row each."""
     for batch in batches:
-        sizes = np.cumsum(np.array(pa.compute.binary_length(batch[text]).fill_null(0), np.int64))
+        sizes = np.cumsum(np.array(pc.binary_length(batch[text]).fill_null(0), np.int64))
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
