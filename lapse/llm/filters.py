@@ -2,8 +2,8 @@
 
 A key is the upper 44 bits of a 64-bit hash: 12 bits name its slice, 32 its
 place there. Tasks send each slice the keys they saw, counted; one task per
-slice adds the counts and sets its bits. Only the finished slices, whose total
-size is FILTER_BYTES whatever the corpus, come together and are broadcast.
+slice adds the counts and sets its bits. Only the finished slices come together
+and are broadcast: SLICES * slice_bits / 8 bytes, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame
 from lapse.llm.words import mix
 
 SLICES = 4096
-#: Bits of one slice; the whole filter takes 128 MB.
-SLICE_BITS = 1 << 18
-FILTER_BYTES = SLICES * SLICE_BITS // 8
 SENT = "slice int, keys binary, counts binary"
 
 
@@ -40,14 +37,17 @@ def counted_keys(keys: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _places(keys: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(keys: np.ndarray, level: int, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The two bits that stand for each key at a level, within its slice."""
-    h = mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.asarray(level, np.uint64))
-    return h & np.uint64(SLICE_BITS - 1), (h >> np.uint64(30)) & np.uint64(SLICE_BITS - 1)
+    h = mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level))
+    return h & np.uint64(slice_bits - 1), (h >> np.uint64(30)) & np.uint64(slice_bits - 1)
 
 
-def build(sent: DataFrame, levels: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The filter as bytes. ``levels`` maps the keys' total counts to how many levels each is entered at."""
+def build(sent: DataFrame, levels: Callable[[np.ndarray], np.ndarray], slice_bits: int) -> np.ndarray:
+    """The filter as bytes, ``slice_bits`` (a power of two) to a slice.
+
+    ``levels`` maps the keys' total counts to how many levels each is entered at.
+    """
 
     def fill(number: int, parts: list[tuple[bytes, bytes]]) -> bytes:
         keys = np.concatenate([np.frombuffer(k, np.uint32) for k, _ in parts])
@@ -57,9 +57,9 @@ def build(sent: DataFrame, levels: Callable[[np.ndarray], np.ndarray]) -> np.nda
         total = np.add.reduceat(counts[order].astype(np.int64), starts) if len(keys) else counts
         high = levels(total)
         keys = keys[order][starts].astype(np.uint64) | np.uint64(number << 32)
-        bits = np.zeros(SLICE_BITS, bool)
+        bits = np.zeros(slice_bits, bool)
         for level in range(1, int(high.max(initial=0)) + 1):
-            for place in _places(keys[high >= level], level):
+            for place in _places(keys[high >= level], level, slice_bits):
                 bits[place] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
@@ -76,7 +76,7 @@ def build(sent: DataFrame, levels: Callable[[np.ndarray], np.ndarray]) -> np.nda
             yield pa.RecordBatch.from_pydict({"slice": [number], "bits": [fill(number, parts)]}, out)
 
     out = pa.schema([("slice", pa.int32()), ("bits", pa.binary())])
-    found = np.zeros((SLICES, SLICE_BITS // 8), np.uint8)
+    found = np.zeros((SLICES, slice_bits // 8), np.uint8)
     slices = sent.where("length(keys) > 0").repartition("slice").sortWithinPartitions("slice").mapInArrow(run, "slice int, bits binary")
     for row in slices.toLocalIterator():
         found[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
@@ -85,9 +85,10 @@ def build(sent: DataFrame, levels: Callable[[np.ndarray], np.ndarray]) -> np.nda
 
 def holds(bits: np.ndarray, keys: np.ndarray, level: int = 1) -> np.ndarray:
     """Whether each key seems to be entered at a level: never wrongly denied, rarely wrongly affirmed."""
-    base = (keys >> np.uint64(32)) * np.uint64(SLICE_BITS)
+    slice_bits = len(bits) * 8 // SLICES
+    base = (keys >> np.uint64(32)) * np.uint64(slice_bits)
     hit = np.ones(len(keys), bool)
-    for place in _places(keys, level):
+    for place in _places(keys, level, slice_bits):
         at = base + place
         hit &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     return hit

@@ -11,7 +11,7 @@ count, smoothed with the word's own share:
 All words that were never seen share the probability that a training word was
 seen only once. The filter is broadcast and has a fixed size; a corpus with
 more n-grams than it has room for gets less exact counts, so choose
-``filters.SLICE_BITS`` for about ten bits an n-gram.
+``slice_bits`` for about eight bits an n-gram.
 
 Beside the model, each text gets a baseline from exact word counts with
 add-one smoothing. Counts of words that make up at least one in COMMON of all
@@ -38,6 +38,8 @@ PRIOR = 4.0
 COMMON = 2_000_000
 #: Tokens counted together in a task before they are sent.
 GATHER = 3_000_000
+#: Bits in each of the filter's slices; the filter takes 64 MB.
+SLICE_BITS = 1 << 17
 
 
 @dataclass
@@ -80,7 +82,7 @@ def _count(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0.0)
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
+def train(docs: DataFrame, text_col: str = "text", slice_bits: int = SLICE_BITS) -> Model:
     """Count all words and word pairs of all rows; null texts are empty."""
     texts = docs.select(F.col(text_col).alias("text"))
     spark = docs.sparkSession
@@ -112,7 +114,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     common = vocabulary.where(F.col("n") * COMMON >= (tokens or 0)).orderBy("word").toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    bits = filters.build(texts.mapInArrow(grams, filters.SENT), _level)
+    bits = filters.build(texts.mapInArrow(grams, filters.SENT), _level, slice_bits)
     share = spark.sparkContext.broadcast
     return Model(
         vocabulary, share((hashes[order], common["n"].to_numpy(np.int64)[order])), share(bits), tokens or 0, kinds, once, mass or 0.0

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from lapse.llm import filters
 from lapse.llm.words import blocks, text_bytes, window_anchors, windows, word_hashes
-from lapse.store import write_snapshot
 
 WINDOW = 13
 SEED = 5
 #: Anchors counted together in a task before they are sent.
 GATHER = 3_000_000
+#: Bits in each of the filter's slices; the filter takes 32 MB. Past its room it only lets more through.
+SLICE_BITS = 1 << 16
 
 
 def shared_anchors(docs: DataFrame, window: int, seed: int) -> np.ndarray:
@@ -51,7 +52,7 @@ def shared_anchors(docs: DataFrame, window: int, seed: int) -> np.ndarray:
         if held:
             yield filters.counted_keys(np.concatenate(held))
 
-    return filters.build(docs.select("text").mapInArrow(run, filters.SENT), lambda counts: (counts > 1).astype(np.int64))
+    return filters.build(docs.select("text").mapInArrow(run, filters.SENT), lambda counts: (counts > 1).astype(np.int64), SLICE_BITS)
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -72,7 +73,7 @@ def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = write_snapshot(rows.mapInArrow(run, f"hash long, id {kind}, start int"), "repeat-candidates")
+    found = rows.mapInArrow(run, f"hash long, id {kind}, start int")
     first = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("hash", "first")
     return found.join(first, "hash").where("id > first").groupBy("id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
 
