@@ -93,8 +93,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a text is of good quality, learned from two thirds of the labelled documents."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = F.coalesce(_part(3) == 1, F.lit(False))
-    labelled = docs.where(~held_out).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    found = quality.score(docs, quality.train(labelled))
+    known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = quality.score(docs, quality.train(docs, known))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

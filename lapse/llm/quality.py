@@ -104,26 +104,22 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 6, seed: int = 1)
     return Network(*p[:3], float(p[3][0]))
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label") -> Network:
-    """Fit the network on at most SAMPLE_ROWS whole texts and SAMPLE_BYTES of text, drawn by hash of id.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label") -> Network:
+    """Fit the network on a sample of the labelled documents, drawn by hash of id.
 
-    Rows with a null label are ignored and null texts are empty. Without rows
-    the network is untrained and its scores mean nothing.
+    The sample has at most SAMPLE_ROWS labels and SAMPLE_BYTES of whole texts;
+    a text that alone exceeds a hundredth of that is left out. Null labels are
+    ignored and null texts are empty. Without any label the network is
+    untrained and its scores mean nothing.
     """
-    rows = docs.where(F.col(label_col).isNotNull()).select(
-        F.xxhash64(F.col(id_col)).alias("draw"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
-    )
-    rows = rows.where(F.octet_length("text") <= SAMPLE_BYTES // 100)
-    drawn = rows.orderBy("draw", "text").limit(SAMPLE_ROWS).collect()
-    texts, labels, total = [], [], 0
-    for r in drawn:
-        text = r["text"].encode()
-        total += len(text)
-        if total > SAMPLE_BYTES:
-            break
-        texts.append(text)
-        labels.append(r["label"])
-    return fit(texts, np.array(labels, np.int64))
+    chosen = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("id"), "label").limit(SAMPLE_ROWS)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.where(F.octet_length("text") <= SAMPLE_BYTES // 100)
+    drawn = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "text").limit(SAMPLE_ROWS).collect()
+    sample = [(r["text"].encode(), r["label"]) for r in drawn]
+    last = int(np.searchsorted(np.cumsum([len(t) for t, _ in sample]), SAMPLE_BYTES, "right"))
+    return fit([t for t, _ in sample[:last]], np.array([y for _, y in sample[:last]], np.int64))
 
 
 def score(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
