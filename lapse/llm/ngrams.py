@@ -6,7 +6,10 @@ is read back by asking for the first power, the second and so on until the
 filter says no. A word's probability is the pair's share of its first word's
 count, smoothed with the word's own share:
 
-    p(w | v) = (c(v w) + PRIOR * p(w)) / (c(v) + PRIOR)
+    p(w | v) = (c(v w) + k(v) * p(w)) / (c(v) + k(v)),  k(v) = 2 c(v) ** 0.75
+
+The more different words follow v, the less the pairs say. Their number grows
+like a power of v's count (Heaps' law), which k(v) stands for.
 
 All words that were never seen share the probability that a training word was
 seen only once. The filter is broadcast and has a fixed size; a corpus with
@@ -34,7 +37,6 @@ from lapse.llm import filters
 from lapse.llm.words import blocks, text_bytes, windows, word_hashes
 from lapse.store import write_snapshot
 
-PRIOR = 4.0
 COMMON = 2_000_000
 #: Tokens counted together in a task before they are sent.
 GATHER = 3_000_000
@@ -143,7 +145,8 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             start = _count(bits, filters.keys_of(_END))
             before = np.concatenate([start, counts[back][:-1]])
             pair = np.minimum(_count(bits, filters.keys_of(_pairs(tokens))), before)
-            p = np.log10((pair + PRIOR * single[back]) / (before + PRIOR))
+            smooth = np.maximum(2 * before**0.75, 1.0)
+            p = np.log10((pair + smooth * single[back]) / (before + smooth))
             rare = ~is_hot[back]
             per = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=b.num_rows))])
             yield pa.RecordBatch.from_arrays(
