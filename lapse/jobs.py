@@ -300,7 +300,7 @@ def rank_histogram(spark, d):
 
 def top_shortlist(spark, d):
     """The 100 best shortlisted names by rank."""
-    return profile.top_shortlist(_snap(spark, d))
+    return profile.top_shortlist(table(spark, d, "domains"))
 
 
 def case_collisions(spark, d):

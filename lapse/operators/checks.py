@@ -217,8 +217,6 @@ def checker_agreement(checks: DataFrame) -> DataFrame:
     past the number of checker pairs and needs no self-join.
     """
     ok = _successful_with_checker(checks).withColumn("hour", F.date_trunc("hour", "checked_at"))
-    # One shuffle on (name, hour) serves both aggregates below.
-    ok = ok.repartition("name", "hour")
     verdict = ok.groupBy("name", "hour", "checker").agg(
         F.max(F.struct("checked_at", "seq", "available")).getField("available").alias("v")
     )

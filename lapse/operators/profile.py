@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.names import name_stem, name_suffix
-from lapse.operators.screen import shortlist_condition
+from lapse.operators.records import snapshot
+from lapse.operators.screen import list_valid_domains
 
 
 def suffix_counts(domains: DataFrame) -> DataFrame:
@@ -32,10 +33,13 @@ def rank_histogram(domains: DataFrame) -> DataFrame:
 
 
 def top_shortlist(domains: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` shortlisted names with the highest rank; ties by name in binary order."""
-    s = domains.where(shortlist_condition()).select("name", "page_rank")
-    top = s.orderBy(F.col("page_rank").desc(), F.col("name").asc()).limit(k)
-    w = Window.orderBy(F.col("page_rank").desc(), F.col("name").asc())
+    """The ``k`` shortlisted names with the highest rank; ties by name in binary order.
+
+    A name that several rows hold is ranked by the row with the greatest id.
+    """
+    s = snapshot(domains.join(list_valid_domains(domains), "name", "left_semi")).select("name", "page_rank")
+    top = s.orderBy(F.col("page_rank").desc_nulls_last(), F.col("name").asc()).limit(k)
+    w = Window.orderBy(F.col("page_rank").desc_nulls_last(), F.col("name").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank_no"), "name", "page_rank")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse import store
 from lapse.functions.names import domain_id, has_space, name_suffix
 from lapse.schema import DOMAIN_COLUMNS, LANGUAGES, TLDS, conform_domains
 
@@ -59,11 +60,11 @@ def check_names(df: DataFrame, name_col: str = "name") -> tuple[DataFrame, DataF
 
 
 def require_clean_names(df: DataFrame, name_col: str = "name") -> None:
-    """Strict mode: raise when some name holds a space or is NULL."""
+    """Strict mode: when some name holds a space or is NULL, write all such names and raise."""
     _, bad = check_names(df.select(name_col), name_col)
-    sample = bad.limit(5).collect()
-    if sample:
-        raise ValueError(f"names rejected: {[r[name_col] for r in sample]}")
+    path = store.new_path(df.sparkSession, "rejected-names")
+    if not store.write_version(bad, path).isEmpty():
+        raise ValueError(f"names rejected; all are listed in {path}")
 
 
 def check_enums(domains: DataFrame, allowed: list[str] = TLDS) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lapse.functions.names import name_stem
 from lapse.schema import TLDS
 
-# Largest blocklist compiled into one pattern; past it the caller must split it.
-MAX_PATTERN_WORDS = 200_000
+# Words compiled into one pattern; a longer list becomes several.
+PATTERN_WORDS = 50_000
 
 
 def shortlist_condition(literal: bool = False, suffixes: list[str] = TLDS) -> Column:
@@ -81,11 +81,8 @@ def clean_blocklist(words: DataFrame, col: str = "word") -> DataFrame:
 
 
 def collect_words(words: DataFrame, min_len: int = 1) -> list[str]:
-    """Bring a cleaned word list to the driver, refusing one past the size bound."""
-    rows = words.where(F.length("word") >= min_len).limit(MAX_PATTERN_WORDS + 1).collect()
-    if len(rows) > MAX_PATTERN_WORDS:
-        raise ValueError(f"blocklist over {MAX_PATTERN_WORDS} words; split it")
-    return sorted(r.word for r in rows)
+    """Bring a cleaned word list to the driver; it does not grow with the domain table."""
+    return sorted(r.word for r in words.where(F.length("word") >= min_len).collect())
 
 
 def _escape(ch: str) -> str:
@@ -135,14 +132,15 @@ def blocklist_flag(words: list[str], mode: str = "substring", name: str = "name"
     ``mode='token'`` requires the start or end of the stem, '-' or '.' on both
     sides of the word.
     """
-    pat = words_pattern(words)
-    if pat is None:
-        return F.lit(False)
-    if mode == "token":
-        pat = "(?<![^.\\-])(?:" + pat + ")(?![^.\\-])"
-    elif mode != "substring":
+    if mode not in ("substring", "token"):
         raise ValueError(f"unknown mode {mode!r}")
-    return stem_of(name).rlike(pat)
+    flag = F.lit(False)
+    for start in range(0, len(words), PATTERN_WORDS):
+        pat = words_pattern(words[start : start + PATTERN_WORDS])
+        if mode == "token":
+            pat = "(?<![^.\\-])(?:" + pat + ")(?![^.\\-])"
+        flag = flag | stem_of(name).rlike(pat)
+    return flag
 
 
 def censor_domains(
@@ -150,9 +148,8 @@ def censor_domains(
 ) -> DataFrame:
     """Set ``censored`` to whether a cleaned blocklist word occurs in the stem.
 
-    The list is cleaned once, collected under a size bound and compiled to one
-    pattern that every executor applies in the JVM; the domain table is never
-    shuffled.
+    The list is cleaned once, collected and compiled to patterns that every
+    executor applies in the JVM; the domain table is never shuffled.
     """
     wl = collect_words(clean_blocklist(words), min_len=min_len)
     flag = F.coalesce(blocklist_flag(wl, mode), F.lit(False))

@@ -86,9 +86,8 @@ def drop_window_counts(rows: DataFrame, days: int = 31) -> DataFrame:
 
 
 def approx_distinct_names(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct names per crawl (relative error ``rsd``)."""
-    r = rows.where(F.col("name").isNotNull())
-    return r.groupBy("crawl_id").agg(
+    """HyperLogLog++ estimate of distinct names per crawl (relative error ``rsd``); 0 if all are NULL."""
+    return rows.groupBy("crawl_id").agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("approx_names")
     )
 

@@ -1,7 +1,7 @@
 """Crawl-by-crawl ingest with a commit log, resumable after a stop.
 
 Crawls are applied in order of their earliest capture (ties by crawl_id).
-Pages are parsed once, up front, into the job's folder.
+Each run parses the pages of the crawls it is about to apply, all at once.
 Applying crawl n writes snapshot n and the names it set aside, then a commit
 record naming both, by an atomic rename: a crawl is committed exactly when
 its record exists. A restart reads the log, starts from the last committed
@@ -51,11 +51,14 @@ def ingest_resume(
     done = {c for r in log for c in r["crawl_ids"]}
     order = [r.crawl_id for r in crawl_order(pages).orderBy("first_captured", "crawl_id").collect()]
     current = spark.read.parquet(log[-1]["snapshot"]) if log else snapshot(domains)
-    # All pages are parsed once, in parallel, and kept with the log; a restart reuses them.
-    parsed = store.write_once(parsed_pages(pages), f"{root}/parsed")
     todo = [c for c in order if c not in done]
     if stop_after is not None:
         todo = todo[:stop_after]
+    if not todo:
+        return current
+    # Kept with the log under the crawls it holds: a restart of the same work reuses it.
+    tag = hashlib.sha1("\n".join(todo).encode("utf-8")).hexdigest()[:12]
+    parsed = store.write_once(parsed_pages(pages.where(F.col("crawl_id").isin(todo))), f"{root}/parsed/{tag}")
     n = len(log)
     for start in range(0, len(todo), max(1, crawls_per_commit)):
         group = todo[start:start + max(1, crawls_per_commit)]

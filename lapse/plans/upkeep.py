@@ -109,12 +109,13 @@ def daily_cycle(pages, domains, blocklist, checks) -> Outcome:
 
 
 def publish_prod(domains: DataFrame) -> Outcome:
-    """Write the prod shape, refusing (with a report) when a name repeats."""
+    """Write the prod shape; when a name repeats, write the report of all such names and refuse."""
     d = domains.where(F.col("name").isNotNull())
     repeats = d.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    found = repeats.limit(20).collect()
-    if found:
-        raise ValueError("names repeat; nothing published: " + ", ".join(f"{r.name!r}×{r.rows}" for r in found))
+    path = store.new_path(domains.sparkSession, "prod", "repeated-names")
+    repeats = store.write_version(repeats, path)
+    if not repeats.isEmpty():
+        raise ValueError(f"names repeat; nothing published; each is reported with its count in {path}")
     written = store.write_snapshot(to_prod(d), "prod", "domains")
     return Outcome(written, {"repeated_names": repeats})
 

@@ -56,6 +56,7 @@ def split_csv(body: str) -> list[dict]:
             pending.append(no)
             yield text + "\n"
 
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     reader = csv.reader(feed(), delimiter="|", quotechar='"', doublequote=True,
                         quoting=csv.QUOTE_NOTNULL, strict=True)
     while True:
@@ -106,16 +107,20 @@ def _json_value(c: str, v):
 def split_json(body: str) -> list[dict]:
     """Records of a JSON-lines file; an absent key and ``null`` are both NULL.
 
-    The file's columns are the keys that occur on any of its lines; a column
-    no line carries is absent from the file and takes its default.
+    The file's columns are the keys that occur on any of its lines. NaN and
+    Infinity are not JSON.
     """
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
     parsed: list[tuple[int, object]] = []
     keys: set[str] = set()
     for no, text in enumerate(_lines(body), start=1):
         if text.strip() == "":
             continue
         try:
-            obj = json.loads(text, parse_float=str, parse_int=str)
+            obj = json.loads(text, parse_float=str, parse_int=str, parse_constant=refuse)
         except ValueError:
             obj = None
         if isinstance(obj, dict):
@@ -162,6 +167,11 @@ def _bool(c: str) -> tuple[Column, Column]:
     return F.when(v == "true", True).when(v == "false", False), ok
 
 
+def _rank() -> Column:
+    """The rank's text as a number of 3 decimals, rounded once; NULL when it is none or too large."""
+    return F.col("page_rank").try_cast(T.DecimalType(18, 3))
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """Every record of every file: path, written_at, line, raw values, ``reason`` if refused.
 
@@ -170,14 +180,13 @@ def file_records(files: DataFrame) -> DataFrame:
     rank), 'null_name' and 'space'.
     """
     recs = files.select(
-        "path", "written_at", F.explode(_split_files("format", "body")).alias("r")
-    ).select("path", "written_at", "r.*")
+        "path", "format", "written_at", F.explode(_split_files("format", "body")).alias("r")
+    ).select("path", "format", "written_at", "r.*")
 
-    id_ok = F.col("id").rlike(r"^[0-9]+$") & (
-        F.col("id").try_cast(T.DecimalType(38, 0)) <= F.lit(str(MAX_UINT64)).cast("decimal(38,0)")
-    )
-    rank_num = F.col("page_rank").try_cast(T.DoubleType())
-    rank_ok = F.col("page_rank").isNull() | (rank_num.isNotNull() & ~F.isnan(rank_num))
+    # Up to 20 digits fit the cast, which is only made for those.
+    id_num = F.when(F.col("id").rlike(r"^0*[0-9]{1,20}$"), F.regexp_replace("id", "^0+(?=[0-9])", "")).cast("decimal(38,0)")
+    id_ok = F.coalesce(id_num <= F.lit(str(MAX_UINT64)).cast("decimal(38,0)"), F.lit(False))
+    rank_ok = F.col("page_rank").isNull() | _rank().isNotNull()
     bool_oks = [_bool(c)[1] for c in ("available", "valid", "censored")]
     bools_ok = bool_oks[0] & bool_oks[1] & bool_oks[2]
     reason = (
@@ -192,7 +201,11 @@ def file_records(files: DataFrame) -> DataFrame:
 
 
 def conform_records(recs: DataFrame) -> DataFrame:
-    """Accepted records typed as the domain table; absent columns take their defaults."""
+    """Accepted records typed as the domain table.
+
+    A column that a CSV file's header lacks takes its default; in JSON files an
+    absent key is NULL, whether or not other lines have it.
+    """
     ok = recs.where(F.col("reason").isNull())
     cols = []
     for f in DOMAINS.fields:
@@ -202,11 +215,11 @@ def conform_records(recs: DataFrame) -> DataFrame:
         elif c == "name":
             val = F.col("name")
         elif c == "page_rank":
-            val = F.col("page_rank").cast(T.DecimalType(38, 10)).cast(f.dataType)
+            val = _rank()
         else:
             val = _bool(c)[0]
         default = F.lit(DEFAULTS.get(c)).cast(f.dataType)
-        cols.append(F.when(_present(c), val).otherwise(default).cast(f.dataType).alias(c, metadata=f.metadata))
+        cols.append(F.when(_present(c) | (F.col("format") == "json"), val).otherwise(default).cast(f.dataType).alias(c, metadata=f.metadata))
     return ok.select("path", "line", *cols, "written_at", "present")
 
 

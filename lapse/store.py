@@ -8,7 +8,6 @@ Spark's ``_SUCCESS`` marker exists, so a failed write never reads as whole.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,6 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session may keep its outputs in a fresh local folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lapse-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach; "

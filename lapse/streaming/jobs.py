@@ -29,27 +29,17 @@ from lapse.streaming.common import (
 
 def checks_hourly(
     spark: SparkSession, checks_path: str, schema: T.StructType, root: str,
-    copy_window: str | None = None, files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Hourly check counts per checker, late rows counted in their own hour.
 
     The hourly counts are a small state (hours x checkers) without a
     watermark, so no row is ever dropped for lateness. Copies of a seq are
-    removed by a de-duplication state keyed by seq. By default it remembers
-    every seq, which is exact whenever copies arrive; with ``copy_window``
-    (for example "7 days") it forgets a seq once the latest check time seen
-    has moved that far past it, which bounds the state but counts a copy
-    twice if it arrives later than that.
+    removed by a de-duplication state keyed by seq, which remembers every seq
+    and so is exact whenever copies arrive.
     """
     s = read_stream(spark, checks_path, schema, files_per_batch)
-    if copy_window is None:
-        deduped = s.dropDuplicates(["seq"])
-    else:
-        deduped = (
-            s.withColumn("_ev", F.col("checked_at").cast("timestamp"))
-            .withWatermark("_ev", copy_window)
-            .dropDuplicatesWithinWatermark(["seq"])
-        )
+    deduped = s.dropDuplicates(["seq"])
     counted = deduped.groupBy(
         F.date_trunc("hour", "checked_at").cast("timestamp_ntz").alias("window_start"), "checker"
     ).agg(
