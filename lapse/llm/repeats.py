@@ -31,8 +31,11 @@ GATHER = 3_000_000
 SLICE_BITS = 1 << 16
 
 
-def shared_anchors(docs: DataFrame, window: int, seed: int) -> np.ndarray:
-    """Filter of the anchors that at least two of the rows (text) have."""
+def shared_anchors(docs: DataFrame, window: int, seed: int, common: int | None = None) -> np.ndarray:
+    """Filter of the anchors that at least two of the rows (text) have.
+
+    Those that ``common`` rows or more have are entered at level 2 as well.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -52,7 +55,11 @@ def shared_anchors(docs: DataFrame, window: int, seed: int) -> np.ndarray:
         if held:
             yield filters.counted_keys(np.concatenate(held))
 
-    return filters.build(docs.select("text").mapInArrow(run, filters.SENT), lambda counts: (counts > 1).astype(np.int64), SLICE_BITS)
+    def levels(counts: np.ndarray) -> np.ndarray:
+        high = (counts > 1).astype(np.int64)
+        return high if common is None else high + (counts >= max(common, 2))
+
+    return filters.build(docs.select("text").mapInArrow(run, filters.SENT), levels, SLICE_BITS)
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,13 +2,16 @@
 
 Only suffixes that start at content-selected positions are kept: where the
 hash of the next words is the least for some distance, so that equal passages
-are cut at equal places. Suffixes are sorted, and the longest match of a
-suffix with another document is with a neighbour in that order. Matches are
-extended to the left as well, and overlapping ones are joined.
+are cut at equal places. Suffixes are sorted and neighbours compared, which
+tells how far to the right each group of them agrees. Inside such a group the
+words before the starts are compared too, step by step to the left, until a
+match has the wanted length. What a document's matches cover is joined.
 
 A suffix is the 32-bit hashes of its next ``MIN_WORDS`` words, which sort and
 compare like the words themselves. Suffixes whose start no other document has
-are dropped before the sort, with a filter of fixed size.
+are dropped before the sort, with a filter of fixed size. The same filter names
+starts that very many documents have; their matches are found by aggregation,
+so that no task has to sort them all.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from pyspark.sql import functions as F
 
 from lapse.llm import filters
 from lapse.llm.repeats import shared_anchors
-from lapse.llm.words import LARGEST, blocks, sliding, text_bytes, window_anchors, windows, word_hashes
+from lapse.llm.words import LARGEST, blocks, mix, sliding, text_bytes, window_anchors, windows, word_hashes
+from lapse.store import write_snapshot
 
 MIN_WORDS = 50
 #: Words hashed at a position, and the longest way from one kept position to the next.
 SEED, STEP = 8, 16
-#: Suffixes with the same start that are sorted together; more are split.
+#: Starts that this many documents have are matched by aggregation, not sorted in one task.
 GROUP = 100_000
 
 
@@ -43,90 +47,127 @@ def _kept_positions(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return at, seeds[at]
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common start of each pair of rows; zeros stand for no word."""
-    differ = np.append((a != b) | (a == 0), np.ones((len(a), 1), bool), axis=1)
-    return differ.argmax(1)
+def _agreeing(suffix: np.ndarray) -> np.ndarray:
+    """How many words each of the sorted suffixes has in common with the one before it; zeros stand for no word."""
+    differ = np.ones((len(suffix), suffix.shape[1] + 1), bool)
+    differ[1:, :-1] = (suffix[1:] != suffix[:-1]) | (suffix[1:] == 0)
+    length = differ.argmax(1)
+    length[:1] = 0
+    return length
+
+
+def _matches(suffix: np.ndarray, before: np.ndarray, ids: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(longest, shortest, partner) for each sorted suffix: how many words before its start a match begins.
+
+    A match is ``min_words`` words that a suffix of another id has as well.
+    Without one, ``longest`` is -1. ``partner`` is the smallest id with a match
+    or, for the smallest itself, another one.
+    """
+    agree, n = _agreeing(suffix), len(suffix)
+    longest, shortest, partner = np.full(n, -1), np.full(n, STEP), np.full(n, np.iinfo(np.int64).max)
+    left, inside = np.zeros(n, np.uint64), np.ones(n, bool)
+    for lead in range(STEP):
+        if lead:
+            left = mix(left + before[:, lead - 1])
+            inside &= before[:, lead - 1] != 0
+        run = np.cumsum(agree < min_words - lead)
+        order = np.lexsort((ids, left, run))
+        new = np.ones(n, bool)
+        new[1:] = (np.diff(run[order]) != 0) | (left[order][1:] != left[order][:-1])
+        group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        least, most = ids[order][starts][group], ids[order][np.append(starts[1:], n) - 1][group]
+        hit = (least != most) & inside[order]
+        at, own = order[hit], ids[order][hit]
+        longest[at] = lead
+        shortest[at] = np.minimum(shortest[at], lead)
+        partner[at] = np.minimum(partner[at], np.where(own == least[hit], most[hit], least[hit]))
+    return longest, shortest, partner
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, end, n_words, partner): passages of at least ``min_words`` words that another document has.
 
-    ``start`` and ``end`` (exclusive) count words; overlapping and adjacent
-    matches of a document are one passage; ``partner`` is the smallest id it was
-    matched with. All documents of a passage are returned, those without one
-    are not. Every passage of ``min_words + STEP`` words is found; a shorter one
-    can be missed only if other documents share its end but not its start.
-    Null ids and texts have no passages; rows that share an id are one document.
+    ``start`` and ``end`` (exclusive) count words. A passage is a longest
+    stretch covered by runs of ``min_words`` words that other documents have
+    too; ``partner`` is one of those. All documents of a passage are returned,
+    those without one are not. Null ids and texts have no passages; rows that
+    share an id are one document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(rows, SEED + STEP - 1, SEED))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(rows, SEED + STEP - 1, SEED, GROUP))
     needed = min_words - STEP + 1
 
-    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kept(batches: Iterable[pa.RecordBatch], common: bool) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """(ids, starts, words from STEP - 1 before each start) of the kept suffixes."""
         for b in blocks(batches):
             tokens, owner = word_hashes(text_bytes(b["text"]))
             at, seed = _kept_positions(tokens, owner)
-            at = at[filters.holds(shared.value, filters.keys_of(seed))]
-            ends = np.searchsorted(owner, owner[at], "right")
-            at = at[ends - at >= needed]
+            keys = filters.keys_of(seed)
+            at = at[filters.holds(shared.value, keys) & (filters.holds(shared.value, keys, 2) == common)]
+            at = at[np.searchsorted(owner, owner[at], "right") - at >= needed]
+            if not len(at):
+                continue
             first, ends = np.searchsorted(owner, owner[at]), np.searchsorted(owner, owner[at], "right")
-            word = np.maximum(tokens >> np.uint64(32), np.uint64(1)).astype(">u4")
+            word = np.maximum(tokens >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+            place = at[:, None] + np.arange(1 - STEP, min_words)
+            inside = (place >= first[:, None]) & (place < ends[:, None])
+            yield b["id"].take(pa.array(owner[at])), at - first, np.where(inside, word[np.clip(place, 0, len(word) - 1)], np.uint32(0))
+
+    def packed(words: np.ndarray) -> pa.Array:
+        flat = pa.py_buffer(words.astype(">u4").tobytes())
+        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * words.shape[1]), len(words), [None, flat]).cast(pa.binary())
 
-            def around(steps: np.ndarray, at=at, first=first, ends=ends, word=word) -> pa.Array:
-                place = at[:, None] + steps
-                inside = (place >= first[:, None]) & (place < ends[:, None])
-                flat = np.where(inside, word[np.clip(place, 0, max(len(word) - 1, 0))], 0).astype(">u4") if len(at) else np.empty(0, ">u4")
-                return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(steps)), len(at), [None, pa.py_buffer(flat.tobytes())]).cast(pa.binary())
+    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, start, words in kept(batches, common=False):
+            yield pa.RecordBatch.from_arrays([packed(words[:, STEP - 1 :]), packed(words[:, STEP - 2 :: -1]), ids, pa.array(start)], ["suffix", "before", "id", "start"])
 
-            yield pa.RecordBatch.from_arrays(
-                [around(np.arange(min_words)), around(-np.arange(1, STEP)), b["id"].take(pa.array(owner[at])), pa.array(at - first)], ["suffix", "before", "id", "start"]
-            )
+    def common_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, start, words in kept(batches, common=True):
+            for lead in range(STEP):
+                run = words[:, STEP - 1 - lead :][:, :min_words].astype(np.uint64)
+                whole = np.flatnonzero((run != 0).all(1))
+                key = windows(run[whole].ravel(), np.repeat(whole, min_words), min_words)[0][::min_words]
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids.take(pa.array(whole)), pa.array(start[whole] - lead)], ["run", "id", "start"])
 
     def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # rows come sorted; the last group may go on in the next batch
+        held = []  # rows come sorted; the last group may go on in the next batch
         for b in batches:
-            t = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
-            group = t["part"].to_numpy()
-            ended = np.flatnonzero(group != group[-1:])
+            part = b["part"].to_numpy()
+            if held and part[0] != held[-1]["part"][-1].as_py():
+                yield from matches(pa.Table.from_batches(held))
+                held = []
+            ended = np.flatnonzero(part != part[-1])
             if len(ended):
-                yield from matches(t.slice(0, ended[-1] + 1))
-                t = t.slice(ended[-1] + 1)
-            held = t
-        if held is not None:
-            yield from matches(held)
+                yield from matches(pa.Table.from_batches([*held, b.slice(0, ended[-1] + 1)]))
+                held = []
+                b = b.slice(ended[-1] + 1)
+            held.append(b)
+        if held:
+            yield from matches(pa.Table.from_batches(held))
 
     def matches(t: pa.Table) -> Iterator[pa.RecordBatch]:
         if t.num_rows < 2:
             return
-        t = t.combine_chunks()
-        suffix, before = (np.frombuffer(b"".join(t[c].to_pylist()), ">u4").reshape(t.num_rows, -1) for c in ("suffix", "before"))
-        part, start = t["part"].to_numpy(), t["start"].to_numpy()
-        ids = t["id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        run = np.cumsum(np.append(False, ids[1:] != ids[:-1]))  # neighbours from one document are passed over
-        for other in (np.searchsorted(run, run) - 1, np.searchsorted(run, run, "right")):
-            i = np.flatnonzero((other >= 0) & (other < t.num_rows))
-            i = i[part[i] == part[other[i]]]
-            right, left = _common(suffix[i], suffix[other[i]]), _common(before[i], before[other[i]])
-            long = right + left >= min_words
-            i, right, left = i[long], right[long], left[long]
-            column = t["id"].combine_chunks()
-            yield pa.RecordBatch.from_arrays(
-                [column.take(pa.array(i)), pa.array(start[i] - left), pa.array(start[i] + right), column.take(pa.array(other[i]))], ["id", "start", "end", "partner"]
-            )
+        suffix, before = (np.frombuffer(b"".join(t[c].to_pylist()), ">u4").reshape(t.num_rows, -1).astype(np.uint32) for c in ("suffix", "before"))
+        values, ids = np.unique(t["id"].to_numpy(), return_inverse=True)
+        longest, shortest, partner = _matches(suffix, before, ids, min_words)
+        i = np.flatnonzero(longest >= 0)
+        start, (own, other) = t["start"].to_numpy()[i], (pa.array(values[x], t.schema.field("id").type) for x in (ids[i], partner[i]))
+        yield pa.RecordBatch.from_arrays([own, pa.array(start - longest[i]), pa.array(start - shortest[i] + min_words), other], ["id", "start", "end", "partner"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(suffixes, f"suffix binary, before binary, id {kind}, start long").withColumn("head", F.xxhash64(F.substring("suffix", 1, 4 * needed)))
-    full = found.groupBy("head").count().where(F.col("count") > 2 * GROUP)
-    pieces = F.coalesce(F.floor(F.col("count") / GROUP), F.lit(1))
-    parted = found.join(full, "head", "left").withColumn("part", F.xxhash64("head", F.pmod(F.xxhash64("id"), pieces)))
     near = (
-        parted.select("part", "suffix", "before", "id", "start")
+        rows.mapInArrow(suffixes, f"suffix binary, before binary, id {kind}, start long")
+        .withColumn("part", F.xxhash64(F.substring("suffix", 1, 4 * needed)))
         .repartition("part")
-        .sortWithinPartitions("part", "suffix", "before", "id")
+        .sortWithinPartitions("part", "suffix")
         .mapInArrow(neighbours, f"id {kind}, start long, end long, partner {kind}")
     )
-    return _joined(near).withColumnRenamed("id", id_col)
+    runs = write_snapshot(rows.mapInArrow(common_runs, f"run long, id {kind}, start long"), "common-runs")
+    owners = runs.groupBy("run").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    partner = F.when(F.col("id") == F.col("least"), F.col("most")).otherwise(F.col("least"))
+    common = runs.join(owners, "run").select("id", "start", (F.col("start") + min_words).alias("end"), partner.alias("partner"))
+    return _joined(near.unionByName(common)).withColumnRenamed("id", id_col)
 
 
 def _joined(spans: DataFrame) -> DataFrame:

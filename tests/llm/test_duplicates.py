@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -78,12 +79,39 @@ def test_repeated_passages_are_removed_once(docs, texts):
         assert (r.n_words, r.n_removed, r.kept) == (len(w), len(out), " ".join(x for j, x in enumerate(w) if j not in out))
 
 
-def test_long_shared_passages(docs, texts):
-    got = {(r.doc_id, r.start, r.end) for r in suffixes.shared_passages(docs).collect()}
-    size = len(_words(texts[40]))
-    assert {(i, 20, 90) for i in range(41, 46)} <= got and {(40, 0, size), (48, 0, size)} <= got
-    copies = {7, 46, 47} if len(_words(texts[7])) >= 50 else set()
-    assert {i for i, _, _ in got} == copies | set(range(40, 46)) | {48}
+def _covered(texts, size):
+    """Per id, the words inside runs of ``size`` words that another text has too."""
+    owners = {}
+    for i, t in texts.items():
+        w = _words(t)
+        for k in range(len(w) - size + 1):
+            owners.setdefault(tuple(w[k : k + size]), set()).add(i)
+    out = {}
+    for i, t in texts.items():
+        w = _words(t)
+        hit = {j for k in range(len(w) - size + 1) if len(owners[tuple(w[k : k + size])]) > 1 for j in range(k, k + size)}
+        if hit:
+            out[i] = hit
+    return out
+
+
+@pytest.mark.parametrize("group", [100_000, 3])
+def test_long_shared_passages(spark, texts, monkeypatch, group):
+    monkeypatch.setattr(suffixes, "GROUP", group)
+    # Made up: texts that share only the end, only the start, or a middle of 49 to 66 words.
+    passage = " ".join(f"p{k}" for k in range(66))
+    more = dict(texts)
+    for k in range(40):
+        w = passage.split()
+        piece = w[k % 17 :] if k % 2 else w[: 66 - k % 18]
+        more[100 + k] = " ".join([f"a{k}", f"b{k}", *piece, f"c{k}", f"d{k}"])
+    docs = spark.createDataFrame(list(more.items()), "doc_id long, text string").repartition(3)
+    got = {}
+    for r in suffixes.shared_passages(docs).collect():
+        assert r.n_words == r.end - r.start >= 50 and r.partner != r.doc_id
+        assert not got.setdefault(r.doc_id, set()) & set(range(r.start, r.end + 1))
+        got[r.doc_id] |= set(range(r.start, r.end))
+    assert got == _covered(more, 50)
 
 
 def test_empty_table(spark, nothing):
