@@ -11,6 +11,7 @@ written back with the HTML5 fragment serialization rules.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -28,6 +29,11 @@ TABLE_BODY = frozenset(["table", "tbody", "thead", "tfoot", "tr"])
 TABLE_PARTS = frozenset(
     "caption colgroup col tbody thead tfoot tr td th table script style template form input".split()
 )
+# Left open when something around them ends, these go on in what follows, up to the end of a table cell.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+CELLS = frozenset("table caption td th template object".split())
+# Elements whose content is text with character references, never markup.
+PLAIN_TEXT = frozenset(["textarea", "title"])
 LIST_SCOPE = frozenset(["ol", "ul", "table", "html", "td", "th", "template"])
 ASCII_WS = " \t\n\f\r"
 
@@ -60,10 +66,13 @@ class Node:
 
 
 class _Builder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", *PLAIN_TEXT)
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.doc = Node("document")
         self.stack = [self.doc]
+        self.reopen = []
 
     def _open_index(self, tags, scope):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -74,8 +83,23 @@ class _Builder(HTMLParser):
                 return None
         return None
 
-    def _close_to(self, i):
+    def _close_to(self, i, ended=None):
+        """Close the elements from ``i`` on; formatting ones other than ``ended`` go on afterwards."""
+        closed = self.stack[i:]
         del self.stack[i:]
+        if any(n.tag in CELLS for n in closed):
+            self.reopen = []
+        else:
+            self.reopen = [n for n in closed if n.tag in FORMATTING and n is not ended] + self.reopen
+
+    def _go_on(self):
+        """Open again the formatting elements that were closed before their end tag."""
+        if self.reopen and self.stack[-1].tag not in TABLE_BODY:
+            again, self.reopen = self.reopen, []
+            for n in again:
+                node = Node("element", n.tag, n.attrs)
+                self._append(node)
+                self.stack.append(node)
 
     def _append(self, node):
         parent = self.stack[-1]
@@ -109,12 +133,18 @@ class _Builder(HTMLParser):
         elif tag == "a":
             i = self._open_index({"a"}, frozenset(["table", "td", "th", "html"]))
             if i is not None:
-                self._close_to(i)
+                self._close_to(i, self.stack[i])
+            self.reopen = [n for n in self.reopen if n.tag != "a"]
         if tag in CLOSES_P:
             i = self._open_index({"p"}, frozenset(["button", "table", "td", "th", "html"]))
             if i is not None:
                 self._close_to(i)
-        node = Node("element", tag, list(attrs))
+        if tag not in CLOSES_P and tag not in TABLE_PARTS:
+            self._go_on()
+        first = {}
+        for name, value in attrs:
+            first.setdefault(name, value)
+        node = Node("element", tag, list(first.items()))
         if self.stack[-1].tag in TABLE_BODY and tag not in TABLE_PARTS:
             self._foster(node)
         else:
@@ -123,15 +153,28 @@ class _Builder(HTMLParser):
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        # Only drawings and formulas have elements that end with their own tag.
+        drawn = tag in ("svg", "math") or self._open_index({"svg", "math"}, CELLS) is not None
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
+        if drawn:
             self.stack.pop()
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
+        if tag == "br":
+            self.handle_starttag(tag, [])
+            return
+        if tag == "p" and self._open_index({"p"}, frozenset(["button", "table", "td", "th", "html"])) is None:
+            self.handle_starttag(tag, [])
+        waiting = [n for n in self.reopen if n.tag == tag]
+        if waiting:
+            self.reopen.remove(waiting[-1])
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
-                self._close_to(i)
+                self._close_to(i, self.stack[i])
                 return
             if tag not in ("table",) and t == "table":
                 return
@@ -148,6 +191,9 @@ class _Builder(HTMLParser):
         self._append(node)
 
     def handle_data(self, data):
+        if self.stack[-1].tag in PLAIN_TEXT:
+            data = unescape(data)
+        self._go_on()
         parent = self.stack[-1]
         if parent.tag in TABLE_BODY and data.strip(ASCII_WS):
             self._foster(Node("text", text=data))
@@ -210,14 +256,14 @@ def _escape_attr(s: str) -> str:
 
 def inner_html(node: Node) -> str:
     out: list[str] = []
-    _serialize_children(node, out)
-    return "".join(out)
-
-
-def _serialize_children(node: Node, out: list[str]) -> None:
-    raw = node.kind == "element" and node.tag in RAW_TEXT
-    for ch in node.children:
-        if ch.kind == "text":
+    todo: list[Node | str] = list(reversed(node.children))
+    raw = node.tag in RAW_TEXT
+    while todo:
+        ch = todo.pop()
+        if isinstance(ch, str):  # the end of an element whose content is written
+            out.append(ch)
+            raw = False
+        elif ch.kind == "text":
             out.append(ch.text if raw else _escape_text(ch.text))
         elif ch.kind == "comment":
             out.append("<!--" + ch.text + "-->")
@@ -230,8 +276,10 @@ def _serialize_children(node: Node, out: list[str]) -> None:
             out.append(">")
             if ch.tag in VOID:
                 continue
-            _serialize_children(ch, out)
-            out.append("</" + ch.tag + ">")
+            todo.append("</" + ch.tag + ">")
+            todo.extend(reversed(ch.children))
+            raw = ch.tag in RAW_TEXT
+    return "".join(out)
 
 
 def text_content(node: Node) -> str:

@@ -23,10 +23,12 @@ TITLE_ID = "exp-title-text-TILE_NS11"
 TABLE_WRAPPER_ID = "tileTableTILE_NS11_wrapper"
 PAGER_ID = "tileTableTILE_NS11_paginate"
 NAME_CLASS = "exp-domain-link"
+# Classes of the elements that state a name's facts, in the same table row.
+FACTS = {"page_ranks": "field_pr", "drop_dates": "field_dropped", "statuses": "field_status"}
 # The title a crawl of the wanted listing carries.
 EXPECTED_TITLE = "Dropped Domains (PageRank > 0)"
 
-_PAGE_NUMBER = re.compile(r"\+?[0-9]+")
+_PAGE_NUMBER = re.compile(r"\+?0*([0-9]{1,5})")
 
 PAGE_TYPE = T.StructType(
     [
@@ -35,6 +37,7 @@ PAGE_TYPE = T.StructType(
         T.StructField("has_wrapper", T.BooleanType()),
         T.StructField("has_table", T.BooleanType()),
         T.StructField("names", T.ArrayType(T.StringType())),
+        *(T.StructField(fact, T.ArrayType(T.StringType())) for fact in FACTS),
         T.StructField("last_page", T.IntegerType()),
         T.StructField("pager_error", T.StringType()),
     ]
@@ -43,10 +46,23 @@ PAGE_TYPE = T.StructType(
 
 def page_number(label: str) -> int | None:
     """An unsigned 16-bit page number: ASCII digits with at most one leading '+'."""
-    if not _PAGE_NUMBER.fullmatch(label):
-        return None
-    v = int(label)
-    return v if v <= 65535 else None
+    m = _PAGE_NUMBER.fullmatch(label)
+    return int(m[1]) if m and int(m[1]) <= 65535 else None
+
+
+def _row_facts(name: html_tree.Node, seen: dict) -> dict:
+    """The texts beside a name, from the nearest table row around it; None where there is none."""
+    row = name.parent
+    while row is not None and row.tag != "tr":
+        row = row.parent
+    if id(row) not in seen:
+        cells = {}
+        for el in row.iter() if row is not None else ():
+            for fact, cls in FACTS.items():
+                if fact not in cells and html_tree.has_class(el, cls):
+                    cells[fact] = html_tree.collapse_ws(html_tree.text_content(el))
+        seen[id(row)] = cells
+    return seen[id(row)]
 
 
 def read_page(
@@ -61,11 +77,12 @@ def read_page(
     ``names`` is the inner HTML of every element whose class holds
     ``name_class`` (ASCII case-insensitive) inside the first table of the
     wrapper, in document order; NULL when there is no such table. A container
-    id of None reads the whole document as that container.
+    id of None reads the whole document as that container. The lists named in
+    FACTS go with ``names``.
     """
     out = dict(
         has_title=False, title=None, has_wrapper=False, has_table=False,
-        names=None, last_page=None, pager_error=None,
+        names=None, **dict.fromkeys(FACTS), last_page=None, pager_error=None,
     )
     if html is None:
         out["pager_error"] = "no_pager"
@@ -84,9 +101,11 @@ def read_page(
         table = html_tree.first_tag(wrapper, "table")
         if table is not None:
             out["has_table"] = True
-            out["names"] = [
-                html_tree.inner_html(el) for el in table.iter() if html_tree.has_class(el, cls)
-            ]
+            found = [el for el in table.iter() if html_tree.has_class(el, cls)]
+            out["names"] = [html_tree.inner_html(el) for el in found]
+            rows: dict = {}
+            for fact in FACTS:
+                out[fact] = [_row_facts(el, rows).get(fact) for el in found]
 
     pager = doc if pager_id is None else html_tree.by_id(doc, pager_id)
     if pager is None:

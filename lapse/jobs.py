@@ -17,7 +17,7 @@ from lapse import store
 from lapse.operators import checks as chk
 from lapse.operators import listing as lst
 from lapse.operators import matches, profile, records, screen, sightings
-from lapse.plans import ingest, upkeep
+from lapse.plans import current, ingest, upkeep
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,6 +129,11 @@ def crawl_names(spark, d):
     return lst.crawl_names(_parsed(spark, d))
 
 
+def listing_table(spark, d):
+    """Every name occurrence of passing crawls with the rank, drop date and status its page shows."""
+    return lst.listing_table(_parsed(spark, d))
+
+
 def last_page(spark, d):
     """The pager's last page number for every captured page, or why there is none."""
     return lst.last_page(_parsed(spark, d))
@@ -237,6 +242,27 @@ def daily_cycle(spark, d):
     ).result
 
 
+def buy_list(spark, d):
+    """Crawled names worth registering now, from their pages, the blocklist and the checks."""
+    return upkeep.buy_list(table(spark, d, "listing_pages"), table(spark, d, "blocklist"), table(spark, d, "checks")).result
+
+
+def current_snapshot(spark, d):
+    """Import, crawl load, edits, screening and availability pass, each on the snapshot the one before left."""
+    root = store.new_path(spark, "current")
+    current.begin(root, table(spark, d, "domains"))
+    screen.valid_domains_view(spark, current.VIEW)
+    for step in (
+        lambda now: ingest.merge_dumps(table(spark, d, "dump_files"), now),
+        lambda now: ingest.ingest_listing(table(spark, d, "listing_pages"), now, strict=False),
+        lambda now: upkeep.apply_edits(table(spark, d, "edits"), now),
+        lambda now: upkeep.censor(now, table(spark, d, "blocklist")),
+        lambda now: upkeep.domain_pulse(now, table(spark, d, "checks")),
+    ):
+        current.extend(spark, root, step)
+    return current.current(spark, root)
+
+
 def publish_prod(spark, d):
     """Write the prod shape of the snapshot, refusing when a name repeats."""
     return upkeep.publish_prod(table(spark, d, "domains")).result

@@ -93,6 +93,26 @@ def crawl_names(parsed: DataFrame, expected: str = EXPECTED_TITLE) -> DataFrame:
     return number_in_crawl(occ).select("crawl_id", "ord", "page_no", "name")
 
 
+def listing_table(parsed: DataFrame, expected: str = EXPECTED_TITLE) -> DataFrame:
+    """The listing as a table: every name occurrence with the rank, drop date and status beside it.
+
+    A rank that is no plain number and a date that does not exist are NULL.
+    """
+    titles = crawl_titles(parsed, expected).where("title_ok")
+    facts = F.arrays_zip("p.names", "p.page_ranks", "p.drop_dates", "p.statuses")
+    occ = parsed.join(titles.select("crawl_id"), "crawl_id", "left_semi").select("crawl_id", "page_no", F.posexplode(facts).alias("pos", "f"))
+    rank, dropped = F.col("f.page_ranks"), F.col("f.drop_dates")
+    return number_in_crawl(occ.withColumn("pos", F.col("pos") + 1)).select(
+        "crawl_id",
+        "ord",
+        "page_no",
+        F.col("f.names").alias("name"),
+        F.when(rank.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), rank.try_cast("double")).alias("page_rank"),
+        F.when(dropped.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), dropped.try_cast("date")).alias("dropped_on"),
+        F.col("f.statuses").alias("status"),
+    )
+
+
 def passing_occurrences(parsed: DataFrame, expected: str = EXPECTED_TITLE) -> DataFrame:
     """Name occurrences (crawl_id, page_no, pos, name) of crawls that pass the title check."""
     titles = crawl_titles(parsed, expected).where("title_ok")

@@ -10,6 +10,7 @@ compare every pair.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -56,25 +57,21 @@ def _build(words: list[str]):
 
 def _matcher(shared):
     @pandas_udf(MATCH_TYPE)
-    def match(stems: pd.Series) -> pd.DataFrame:
-        words = shared.value
-        auto = _build(words) if words else None
-        out = []
-        for s in stems:
-            if s is None or auto is None:
-                out.append(([], []))
-            else:
-                out.append(find_words(s, auto))
-        return pd.DataFrame(out, columns=["words", "token_words"])
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        auto = _build(shared.value) if shared.value else None
+        for stems in batches:
+            found = [([], []) if s is None or auto is None else find_words(s, auto) for s in stems]
+            yield pd.DataFrame(found, columns=["words", "token_words"])
 
-    return match
+    # So marked, the plan runs it once for both of its fields and for tests on them.
+    return match.asNondeterministic()
 
 
 def blocklist_matches(domains: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per row with a name: id, name and the cleaned words in its stem (all and as tokens).
 
     The word list is bounded (see :func:`collect_words`) and reaches the
-    executors as a broadcast variable; each batch builds the automaton once.
+    executors as a broadcast variable; each task builds the automaton once.
     """
     words = collect_words(clean_blocklist(blocklist))
     m = _matcher(domains.sparkSession.sparkContext.broadcast(words))
@@ -92,14 +89,12 @@ def censor_matches(domains: DataFrame, blocklist: DataFrame) -> DataFrame:
 def blocklist_hits(domains: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per cleaned word: rows it flags as a substring and as a whole token."""
     words = clean_blocklist(blocklist)
-    m = blocklist_matches(domains, blocklist)
-    sub = m.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("substring_names")
+    found = blocklist_matches(domains, blocklist).select(F.explode("words").alias("word"), "token_words")
+    hits = found.groupBy("word").agg(
+        F.count(F.lit(1)).alias("substring_names"),
+        F.count_if(F.array_contains("token_words", F.col("word"))).alias("token_names"),
     )
-    tok = m.select(F.explode("token_words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("token_names")
-    )
-    return words.join(sub, "word", "left").join(tok, "word", "left").select(
+    return words.join(hits, "word", "left").select(
         "word",
         F.length("word").cast("int").alias("length"),
         F.coalesce("substring_names", F.lit(0)).cast("long").alias("substring_names"),

@@ -28,12 +28,17 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
 def upsert_domains(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert batch rows, or replace the whole target row with the same name.
 
-    ``batch`` must already hold one row per name (see :func:`latest_per_key`).
-    The anti join keeps target rows the batch does not touch; replaced rows
-    lose their earlier ``valid``, ``censored`` and rank.
+    ``batch`` must already hold one row per name (see :func:`latest_per_key`);
+    replaced rows lose their earlier ``valid``, ``censored`` and rank. Of target
+    rows with one name, the one with the greatest id counts, and those without a
+    name are dropped, so ``target`` needs no preparation. One aggregate decides
+    all of this, and both sides are shuffled once.
     """
-    keep = target.join(batch.select("name"), "name", "left_anti")
-    return conform_domains(keep.unionByName(conform_domains(batch)))
+    rest = [c for c in DOMAIN_COLUMNS if c not in ("id", "name")]
+    old = conform_domains(target.where(F.col("name").isNotNull())).withColumn("_new", F.lit(False))
+    rows = old.unionByName(conform_domains(batch).withColumn("_new", F.lit(True)))
+    best = rows.groupBy("name").agg(F.max(F.struct("_new", "id", *rest)).alias("r"))
+    return conform_domains(best.select("r.id", "name", *[f"r.{c}" for c in rest]))
 
 
 def update_domains(target: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:

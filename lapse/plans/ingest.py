@@ -58,7 +58,7 @@ def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, wr
     """
     parsed = parsed_pages_written(pages)
     load, quarantine, failed = split_crawls(parsed, strict=strict)
-    nxt = upsert_domains(snapshot(domains), crawl_records(load))
+    nxt = upsert_domains(domains, crawl_records(load))
     out = Outcome(nxt, {"quarantine": quarantine, "failed_crawls": failed})
     if write:
         store.write_outcome(out, "snapshots", "ingest_listing")
@@ -67,12 +67,11 @@ def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, wr
 
 def ingest_scans(rows: DataFrame, domains: DataFrame, write: bool = True) -> Outcome:
     """Load facet rows as records with their availability and rank; latest seq wins."""
-    r = dedup_seq(rows.where(F.col("name").isNotNull()))
-    ok, bad = check_names(r)
+    ok, bad = check_names(rows.where(F.col("name").isNotNull()))
     latest = latest_per_key(ok, "name", ["seq"], ["available", "page_rank"])
     recs = make_domains(latest.withColumn("page_rank", round_rank("page_rank")), "available", "page_rank")
-    nxt = upsert_domains(snapshot(domains), recs)
-    out = Outcome(nxt, {"quarantine": bad.select("seq", "name", "reason")})
+    nxt = upsert_domains(domains, recs)
+    out = Outcome(nxt, {"quarantine": dedup_seq(bad).select("seq", "name", "reason")})
     if write:
         store.write_outcome(out, "snapshots", "ingest_scans")
     return out
@@ -90,10 +89,11 @@ def name_rejects(parsed: DataFrame, rows: DataFrame, edits: DataFrame) -> DataFr
         F.concat_ws(":", "crawl_id", F.col("page_no").cast("string"), F.col("pos").cast("string")).alias("ref"),
         "name",
     )
-    lr = dedup_seq(rows).select(
+    # Copies are equal, so refused rows are picked first and only those are shuffled.
+    lr = dedup_seq(rows.where(reason.isNotNull())).select(
         F.lit("listing_rows").alias("source"), F.col("seq").cast("string").alias("ref"), "name"
     )
-    ed = dedup_seq(edits, "edit_seq").select(
+    ed = dedup_seq(edits.where(reason.isNotNull()), "edit_seq").select(
         F.lit("edits").alias("source"), F.col("edit_seq").cast("string").alias("ref"), "name"
     )
     allr = pages.unionByName(lr).unionByName(ed)
@@ -111,7 +111,7 @@ def merge_dumps(files: DataFrame, domains: DataFrame, write: bool = True) -> Out
     accepted, quarantine = import_files(files)
     cols = ["id", "available", "valid", "page_rank", "censored"]
     best = latest_per_key(accepted, "name", ["written_at", "path", "line"], cols)
-    nxt = upsert_domains(snapshot(domains), best.select("name", *cols))
+    nxt = upsert_domains(domains, best.select("name", *cols))
     out = Outcome(nxt, {"quarantine": quarantine})
     if write:
         store.write_outcome(out, "snapshots", "merge_dumps")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse import store
+from lapse.functions.names import has_space
 from lapse.operators.merge import (
+    latest_checks_by_name,
     latest_per_key,
     refresh_availability,
     trim_domains,
@@ -16,10 +18,11 @@ from lapse.operators.merge import (
     update_domains,
 )
 from lapse.operators.records import snapshot
-from lapse.operators.screen import censor_domains, list_valid_domains
+from lapse.operators.listing import crawl_order, listing_table, parsed_pages_written
+from lapse.operators.screen import blocklist_flag, censor_domains, clean_blocklist, collect_words, list_valid_domains
 from lapse.plans.ingest import ingest_listing
 from lapse.plans.outcome import Outcome
-from lapse.schema import DOMAIN_COLUMNS, to_prod
+from lapse.schema import DOMAIN_COLUMNS, TLDS, to_prod
 
 
 def latest_edits(edits: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -64,7 +67,7 @@ def domain_pulse(domains: DataFrame, checks: DataFrame, write: bool = True) -> O
     nxt = trim_domains(refresh_availability(snapshot(domains), checks))
     out = Outcome(nxt)
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", "domain_pulse")
+        store.write_outcome(out, "snapshots", "domain_pulse")
     return out
 
 
@@ -80,7 +83,7 @@ def censor(domains: DataFrame, blocklist: DataFrame, mode="substring", min_len=1
     nxt = censor_domains(snapshot(domains), blocklist, mode=mode, min_len=min_len)
     out = Outcome(nxt)
     if write:
-        out.result = store.write_snapshot(nxt, "snapshots", f"censor_{mode}")
+        store.write_outcome(out, "snapshots", f"censor_{mode}")
     return out
 
 
@@ -108,6 +111,23 @@ def daily_cycle(pages, domains, blocklist, checks) -> Outcome:
     )
 
 
+def buy_list(pages: DataFrame, blocklist: DataFrame, checks: DataFrame) -> Outcome:
+    """Crawled names to register now, with the rank and drop date of their newest occurrence.
+
+    A name qualifies by that occurrence's rank, its suffix, a stem without
+    blocked words, and a latest successful check that found it available.
+    """
+    seen = listing_table(parsed_pages_written(pages)).where(~has_space("name"))
+    newest = latest_per_key(seen.join(crawl_order(pages), "crawl_id"), "name", ["first_captured", "crawl_id", "ord"], ["page_rank", "dropped_on"])
+    suffix = F.lit(False)
+    for tld in TLDS:
+        suffix = suffix | F.col("name").endswith(tld)
+    blocked = F.coalesce(blocklist_flag(collect_words(clean_blocklist(blocklist))), F.lit(False))
+    free = latest_checks_by_name(checks).where("available").select("name", "checked_at")
+    listed = newest.where((F.col("page_rank") > 0) & suffix & ~blocked).join(free, "name")
+    return Outcome(store.write_snapshot(listed.select("name", "crawl_id", "page_rank", "dropped_on", "checked_at"), "lists", "buy_list"))
+
+
 def publish_prod(domains: DataFrame) -> Outcome:
     """Write the prod shape; when a name repeats, write the report of all such names and refuse."""
     d = domains.where(F.col("name").isNotNull())

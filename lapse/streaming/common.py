@@ -12,6 +12,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,22 +38,19 @@ def batch_path(root: str, part: str, batch_id: int) -> str:
     return f"{root}/{part}/batch={batch_id:012d}"
 
 
-def _committed_batches(spark: SparkSession, root: str, part: str) -> list[tuple[int, str]]:
-    out = []
-    for n in store.list_dir(spark, f"{root}/{part}"):
-        if n.startswith("batch="):
+def _committed(spark: SparkSession, root: str, part: str, before: int | None = None) -> Iterator[tuple[int, str]]:
+    """Committed batches and their folders, newest first; markers are read only as far as asked for."""
+    for n in reversed(store.list_dir(spark, f"{root}/{part}")):
+        if n.startswith("batch=") and (before is None or int(n.split("=")[1]) < before):
             done = store.committed_path(spark, f"{root}/{part}/{n}")
             if done is not None:
-                out.append((int(n.split("=")[1]), done))
-    return out
+                yield int(n.split("=")[1]), done
 
 
 def previous_state(spark: SparkSession, root: str, part: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
     """The compacted state committed by the latest batch before ``batch_id``, if any."""
-    earlier = [(b, p) for b, p in _committed_batches(spark, root, part) if b < batch_id]
-    if not earlier:
-        return None
-    return spark.read.schema(schema).parquet(earlier[-1][1])
+    earlier = next(_committed(spark, root, part, batch_id), None)
+    return None if earlier is None else spark.read.schema(schema).parquet(earlier[1])
 
 
 def compact(
@@ -71,16 +69,20 @@ def compact(
 
 def last_state(spark: SparkSession, root: str, part: str = "state") -> tuple[int, DataFrame] | None:
     """The newest committed state and its batch id, if any batch has run."""
-    done = _committed_batches(spark, root, part)
-    if not done:
-        return None
-    return done[-1][0], spark.read.parquet(done[-1][1])
+    done = next(_committed(spark, root, part), None)
+    return None if done is None else (done[0], spark.read.parquet(done[1]))
 
 
 def last_committed(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed output under ``part`` (for example the latest snapshot)."""
-    done = _committed_batches(spark, root, part)
-    return spark.read.schema(schema).parquet(done[-1][1]) if done else None
+    done = next(_committed(spark, root, part), None)
+    return None if done is None else spark.read.schema(schema).parquet(done[1])
+
+
+def all_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+    """What all batches wrote under ``part``, for outputs that hold only their own batch's rows."""
+    paths = [path for _, path in _committed(spark, root, part)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def run_publishing(spark: SparkSession, stream_writer_for, root: str, publish, snapshot_every: int):

@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 from lapse.functions.names import has_space, round_rank
 from lapse.operators.listing import crawl_titles, latest_captures, page_names, parse_partitions
 from lapse.operators.merge import trim_domains, update_domains, upsert_domains
-from lapse.operators.records import make_domains, snapshot
+from lapse.operators.records import check_names, make_domains, snapshot
 from lapse.functions.pages import parse_page
 from lapse import store
 from lapse.streaming.common import (
+    all_committed,
     batch_path,
     compact,
     last_committed,
@@ -95,7 +96,6 @@ def domain_pulse(
     """
     base = snapshot(domains)
     s = read_stream(spark, checks_path, schema, files_per_batch).where(F.col("available").isNotNull())
-    latest = s.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
 
     def publish(state: DataFrame, batch_id: int) -> None:
         cur = state.select("name", F.col("_l.available").alias("valid"))
@@ -104,9 +104,10 @@ def domain_pulse(
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
-            on_state(compact(spark, root, "state", batch_id, df, _latest_by_name), batch_id)
+            latest = df.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
+            on_state(compact(spark, root, "state", batch_id, latest, _latest_by_name), batch_id)
 
-        return latest.writeStream.outputMode("update").foreachBatch(sink)
+        return s.writeStream.foreachBatch(sink)
 
     run_publishing(spark, writer, root, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or trim_domains(base)
@@ -119,36 +120,39 @@ def ingest_scans(
     """Load streamed facet rows into the snapshot; per name the greatest seq wins.
 
     The per-name state keeps the row with the greatest seq, whatever its
-    arrival; names with a space go to a quarantine with their seq. Every
-    ``snapshot_every`` batches, and after the last one, a snapshot version and
-    the quarantine are written.
+    arrival. Each batch sets its rows with a space in the name aside (see
+    :func:`quarantined_scans`). Every ``snapshot_every`` batches, and after the
+    last one, a snapshot version is written.
     """
     base = snapshot(domains)
     s = read_stream(spark, rows_path, schema, files_per_batch).where(F.col("name").isNotNull())
-    latest = s.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        rejected = state.where(has_space("name")).select(
-            F.col("_l.seq").alias("seq"), "name", F.lit("space").alias("reason")
-        )
-        store.write_once(rejected, batch_path(root, "quarantine", batch_id))
-        cur = state.where(~has_space("name"))
         recs = make_domains(
-            cur.select("name", F.col("_l.available").alias("available"), round_rank("_l.page_rank").alias("page_rank")),
+            state.select("name", F.col("_l.available").alias("available"), round_rank("_l.page_rank").alias("page_rank")),
             "available", "page_rank",
         )
         store.write_once(upsert_domains(base, recs), batch_path(root, "snapshots", batch_id))
 
     def writer(on_state):
         def sink(df: DataFrame, batch_id: int) -> None:
-            on_state(compact(spark, root, "state", batch_id, df, _latest_by_name), batch_id)
+            ok, bad = check_names(df)
+            store.write_once(bad.select("seq", "name", "reason"), batch_path(root, "quarantine", batch_id))
+            latest = ok.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
+            on_state(compact(spark, root, "state", batch_id, latest, _latest_by_name), batch_id)
 
-        return latest.writeStream.outputMode("update").foreachBatch(sink)
+        return s.writeStream.foreachBatch(sink)
 
     run_publishing(spark, writer, root, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or base
 
 
+def quarantined_scans(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every facet row that :func:`ingest_scans` refused under ``root``, each seq once."""
+    found = all_committed(spark, root, "quarantine")
+    return None if found is None else found.dropDuplicates(["seq"])
+
+
 def ingest_listing(
     spark: SparkSession, pages_path: str, schema: T.StructType, domains: DataFrame, root: str,
     files_per_batch: int | None = 1, snapshot_every: int = 1,

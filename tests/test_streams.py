@@ -67,7 +67,9 @@ def test_scans_and_pages_streams(spark, sf01, scratch):
     feed(pfiles, psrc, 3)
     scans = sj.ingest_scans(spark, rsrc, rows.schema, domains, f"{scratch}/rs", snapshot_every=2)
     listed = sj.ingest_listing(spark, psrc, pages.schema, domains, f"{scratch}/ps", snapshot_every=2)
-    assert compare.rows_of(scans)[1] == compare.rows_of(ingest.ingest_scans(rows, domains, write=False).result)[1]
+    batch = ingest.ingest_scans(rows, domains, write=False)
+    assert compare.rows_of(scans)[1] == compare.rows_of(batch.result)[1]
+    assert compare.rows_of(sj.quarantined_scans(spark, f"{scratch}/rs"))[1] == compare.rows_of(batch.sides["quarantine"])[1]
     lenient = ingest.ingest_listing(pages, domains, strict=False, write=False).result
     assert compare.rows_of(listed)[1] == compare.rows_of(lenient)[1]
 
