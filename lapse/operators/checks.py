@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.operators.ordered import run_numbers, running_max_before, time_bucket_width
+from lapse.operators.ordered import run_numbers, running_max_before, with_time_buckets
 
 
 def dedup_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
@@ -53,14 +53,11 @@ def availability_flips(checks: DataFrame) -> DataFrame:
     buckets (its first check against the previous bucket's last), so the
     rows are never joined back.
     """
-    ok = _successful(checks)
-    width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
+    ok = with_time_buckets(_successful(checks), "name", "checked_at")
     order = ["checked_at", "seq"]
     w_in = Window.partitionBy("name", "_b").orderBy(*order)
     lag = F.lag("available").over(w_in)
-    rows = ok.withColumn("_b", F.floor(F.unix_micros(F.col("checked_at").cast("timestamp")) / F.lit(width))).withColumn(
-        "_flip", lag.isNotNull() & (lag != F.col("available"))
-    )
+    rows = ok.withColumn("_flip", lag.isNotNull() & (lag != F.col("available")))
     per_b = rows.groupBy("name", "_b").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("_flip"), 1)).alias("inner"),
@@ -80,10 +77,9 @@ def availability_flips(checks: DataFrame) -> DataFrame:
 
 def availability_spans(checks: DataFrame) -> DataFrame:
     """Per name, the maximal runs of consecutive successful checks with one result."""
-    ok = _successful(checks)
-    width = time_bucket_width(checks.where(F.col("available").isNotNull()), "name", "checked_at")
+    ok = with_time_buckets(_successful(checks), "name", "checked_at")
     order = ["checked_at", "seq"]
-    numbered = run_numbers(ok, "name", order, "available", width, "span_no")
+    numbered = run_numbers(ok, "name", order, "available", "span_no")
     return numbered.groupBy("name", "span_no").agg(
         F.first("available").alias("available"),
         F.min("checked_at").alias("first_at"),

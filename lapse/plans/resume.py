@@ -1,20 +1,25 @@
 """Crawl-by-crawl ingest with a commit log, resumable after a stop.
 
-Crawls are applied in order of their earliest capture (ties by crawl_id).
-Each run parses the pages of the crawls it is about to apply, all at once.
-Applying crawl n writes snapshot n and the names it set aside, then a commit
-record naming both, by an atomic rename: a crawl is committed exactly when
-its record exists. A restart reads the log, starts from the last committed
-snapshot, and redoes only uncommitted crawls; their half-written files are
-left in place, never read and never deleted.
+Crawls are applied in order of their earliest capture (ties by crawl_id). A run
+reads all crawls that are not committed yet together and writes, numbered by
+commit, the names that each adds and the ones it sets aside. A crawl counts from
+the moment its commit record exists, which an atomic rename creates; a restart
+does only crawls without one. The snapshot after a commit is the last whole one
+plus the names committed since, so a commit costs no more than its crawl, and a
+run writes the whole snapshot once, at its end.
+
+Under ``root``: ``runs/<run>`` holds what each run wrote, ``commits/<n>-<run>``
+are the records (empty files, so one listing reads the log), ``snapshots/<n>``
+the whole snapshots. Only one run may work on a ``root`` at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
+import re
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse import store
@@ -24,12 +29,40 @@ from lapse.operators.records import snapshot
 from lapse.plans.ingest import crawl_records, split_crawls
 
 
-def committed(spark: SparkSession, root: str) -> list[dict]:
-    recs = []
-    for name in store.list_dir(spark, f"{root}/commits"):
-        if name.endswith(".json"):
-            recs.append(json.loads(store.read_text(spark, f"{root}/commits/{name}")))
-    return sorted(recs, key=lambda r: r["n"])
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The run that wrote each commit, by commit number from 1."""
+    found = (re.fullmatch(r"([0-9]+)-(run-[0-9a-f]+)", name) for name in store.list_dir(spark, f"{root}/commits"))
+    return {int(m[1]): m[2] for m in found if m}
+
+
+def _committed_rows(spark: SparkSession, root: str, log: dict[int, str], part: str) -> DataFrame:
+    """What the commits in ``log``, at least one, hold of ``part``."""
+    runs: dict[str, list[int]] = {}
+    for n, run in log.items():
+        runs.setdefault(run, []).append(n)
+    rows = [
+        spark.read.parquet(f"{root}/runs/{run}/{part}").where(F.col("commit").between(min(ns), max(ns)))
+        for run, ns in runs.items()
+    ]
+    return reduce(DataFrame.unionByName, rows).drop("commit")
+
+
+def current_snapshot(spark: SparkSession, domains: DataFrame, root: str) -> DataFrame:
+    """The snapshot after the last commit, written whole; ``domains`` is what the first commit started from."""
+    log = committed(spark, root)
+    if not log:
+        return snapshot(domains)
+    whole, since = domains, 0
+    for name in reversed(store.list_dir(spark, f"{root}/snapshots")):
+        path = store.committed_path(spark, f"{root}/snapshots/{name}")
+        if path is not None:
+            whole, since = spark.read.parquet(path), int(name)
+            break
+    later = {n: run for n, run in log.items() if n > since}
+    if not later:
+        return whole
+    names = _committed_rows(spark, root, later, "names")
+    return store.write_once(upsert_domains(whole, crawl_records(names)), f"{root}/snapshots/{max(log):09d}")
 
 
 def ingest_resume(
@@ -40,47 +73,37 @@ def ingest_resume(
     stop_after: int | None = None,
     crawls_per_commit: int = 1,
 ) -> DataFrame:
-    """Apply uncommitted crawls in order; return the latest committed snapshot.
+    """Apply uncommitted crawls in order; return the snapshot after the last commit.
 
-    ``stop_after`` ends the run after that many crawls, as a stop would.
-    ``crawls_per_commit`` applies that many consecutive crawls per commit: a
-    long backlog then rewrites the snapshot once per group instead of once per
-    crawl. Each commit record lists the crawls it holds.
+    ``stop_after`` ends the run after that many crawls. ``crawls_per_commit``
+    commits that many consecutive crawls together, for long backlogs.
     """
     log = committed(spark, root)
-    done = {c for r in log for c in r["crawl_ids"]}
-    order = [r.crawl_id for r in crawl_order(pages).orderBy("first_captured", "crawl_id").collect()]
-    current = spark.read.parquet(log[-1]["snapshot"]) if log else snapshot(domains)
-    todo = [c for c in order if c not in done]
+    crawls = crawl_order(pages).where(F.col("crawl_id").isNotNull())
+    if log:
+        crawls = crawls.join(_committed_rows(spark, root, log, "crawls"), "crawl_id", "left_anti")
+    # One row per crawl, so one task can number them.
+    place = F.row_number().over(Window.orderBy("first_captured", "crawl_id")) - 1
+    todo = crawls.select("crawl_id", place.alias("place"))
     if stop_after is not None:
-        todo = todo[:stop_after]
-    if not todo:
-        return current
-    # Kept with the log under the crawls it holds: a restart of the same work reuses it.
-    tag = hashlib.sha1("\n".join(todo).encode("utf-8")).hexdigest()[:12]
-    parsed = store.write_once(parsed_pages(pages.where(F.col("crawl_id").isin(todo))), f"{root}/parsed/{tag}")
-    n = len(log)
-    for start in range(0, len(todo), max(1, crawls_per_commit)):
-        group = todo[start:start + max(1, crawls_per_commit)]
-        n += 1
-        # Outputs are named by commit number and by the crawls they hold, so a
-        # restart that groups crawls differently never reuses another group's files.
-        tag = f"{n:06d}-" + hashlib.sha1("\n".join(group).encode("utf-8")).hexdigest()[:12]
-        crawl_pages = parsed.where(F.col("crawl_id").isin(*group))
-        load, rejected, _ = split_crawls(crawl_pages, strict=False)
-        nxt = upsert_domains(current, crawl_records(load))
-        current = store.write_once(nxt, f"{root}/snapshots/{tag}")
-        store.write_once(rejected, f"{root}/quarantine/{tag}")
-        record = {
-            "n": n,
-            "crawl_ids": group,
-            "snapshot": store.committed_path(spark, f"{root}/snapshots/{tag}"),
-            "quarantine": store.committed_path(spark, f"{root}/quarantine/{tag}"),
-        }
-        store.write_text(spark, f"{root}/commits/{n:06d}.json", json.dumps(record))
-    return current
+        todo = todo.where(F.col("place") < stop_after)
+    commit = F.floor(F.col("place") / crawls_per_commit) + len(log) + 1
+
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    out = f"{root}/runs/{run}"
+    todo = store.write_version(todo.select("crawl_id", commit.cast("long").alias("commit")), f"{out}/crawls")
+    last = todo.agg(F.max("commit")).first()[0]
+    if last is not None:
+        parsed = store.write_version(parsed_pages(pages.join(todo, "crawl_id", "left_semi")), f"{out}/parsed")
+        load, rejected, _ = split_crawls(parsed, strict=False)
+        store.write_version(load.join(todo, "crawl_id").select("commit", "name").distinct(), f"{out}/names")
+        store.write_version(rejected.join(todo, "crawl_id"), f"{out}/quarantine")
+        for n in range(len(log) + 1, last + 1):
+            store.write_text(spark, f"{root}/commits/{n:09d}-{run}", "")
+    return current_snapshot(spark, domains, root)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = [r["quarantine"] for r in committed(spark, root)]
-    return spark.read.parquet(*paths) if paths else None
+    """Every name occurrence that the committed crawls set aside, or None before the first commit."""
+    log = committed(spark, root)
+    return _committed_rows(spark, root, log, "quarantine") if log else None

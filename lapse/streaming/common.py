@@ -1,24 +1,31 @@
 """Shared pieces of the streaming jobs: sources, batch outputs and their replay safety.
 
-Every micro-batch folds its changes into a compacted state table and writes
-it, and the snapshot it implies, under paths named by its batch id, each
-committed once (:func:`lapse.store.write_once`). After a failure Spark replays
-the uncommitted batch with the same id and the same rows; steps already
-committed are reused and the others are done again, so a restart neither
-loses nor doubles a batch. Progress and operator state live in the query's
+Every micro-batch writes only its own changes, reduced to one row per key. Every
+few batches, and after the last one, the changes since the last state are
+folded into it, and a snapshot is written from the new state. So a batch costs
+what it holds, and only a snapshot costs the size of the state. All of this goes
+to paths named by batch id, each committed once (:func:`lapse.store.write_once`).
+After a failure Spark replays the uncommitted batch with the same id and the
+same rows; steps already committed are reused and the others are done again, so
+a restart neither loses nor doubles a batch. Progress lives in the query's
 checkpoint folder.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from lapse import store
 
+#: Batches from one snapshot to the next.
+SNAPSHOT_EVERY = 10
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
@@ -47,30 +54,16 @@ def _committed(spark: SparkSession, root: str, part: str, before: int | None = N
                 yield int(n.split("=")[1]), done
 
 
-def previous_state(spark: SparkSession, root: str, part: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    """The compacted state committed by the latest batch before ``batch_id``, if any."""
-    earlier = next(_committed(spark, root, part, batch_id), None)
-    return None if earlier is None else spark.read.schema(schema).parquet(earlier[1])
-
+def fold(spark: SparkSession, root: str, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Commit the state after ``batch_id``: the last state before it with the changes since.
 
-def compact(
-    spark: SparkSession, root: str, part: str, batch_id: int, changes: DataFrame, reduce
-) -> DataFrame:
-    """Fold this batch's ``changes`` into the previous state and commit state ``batch_id``.
-
-    ``reduce`` turns the union of old state and changes into the new state
-    (one row per key). Each batch costs the size of the state, not of the
-    whole history.
+    ``reduce`` turns the union of state and changes into one row per key.
     """
-    prev = previous_state(spark, root, part, batch_id, changes.schema)
-    merged = changes if prev is None else prev.unionByName(changes)
-    return store.write_once(reduce(merged), batch_path(root, part, batch_id))
-
-
-def last_state(spark: SparkSession, root: str, part: str = "state") -> tuple[int, DataFrame] | None:
-    """The newest committed state and its batch id, if any batch has run."""
-    done = next(_committed(spark, root, part), None)
-    return None if done is None else (done[0], spark.read.parquet(done[1]))
+    before = next(_committed(spark, root, "state", batch_id), None)
+    since = -1 if before is None else before[0]
+    changes = takewhile(lambda batch: batch[0] > since, _committed(spark, root, "changes", batch_id + 1))
+    paths = [path for _, path in changes] + ([] if before is None else [before[1]])
+    return store.write_once(reduce(spark.read.parquet(*paths)), batch_path(root, "state", batch_id))
 
 
 def last_committed(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame | None:
@@ -85,28 +78,32 @@ def all_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None
     return spark.read.parquet(*paths) if paths else None
 
 
-def run_publishing(spark: SparkSession, stream_writer_for, root: str, publish, snapshot_every: int):
-    """Run a stateful stream whose sink compacts state; publish a version every ``snapshot_every`` batches.
+def run(
+    writer: DataStreamWriter,
+    root: str,
+    changes: Callable[[DataFrame, int], DataFrame],
+    reduce: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame, int], None] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> DataFrame | None:
+    """Consume the available input and return the state after it, or None if no batch ever ran.
 
-    ``stream_writer_for(on_state)`` returns the stream writer whose sink calls
-    ``on_state(state, batch_id)`` after compaction. After the run the newest
-    state is published too, so the final version always reflects all input.
+    ``changes(rows, batch_id)`` reduces a batch to its changes. ``publish(state,
+    batch_id)`` writes a snapshot every ``snapshot_every`` batches and after the last.
     """
+    spark = SparkSession.active()
 
-    def on_state(state: DataFrame, batch_id: int) -> None:
-        if (batch_id + 1) % snapshot_every == 0:
+    def settle(batch_id: int) -> DataFrame:
+        state = fold(spark, root, batch_id, reduce)
+        if publish is not None:
             publish(state, batch_id)
+        return state
 
-    q = run(stream_writer_for(on_state), f"{root}/checkpoint")
-    newest = last_state(spark, root)
-    if newest is not None:
-        batch_id, state = newest
-        publish(state, batch_id)
-    return q
-
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        store.write_once(changes(rows, batch_id), batch_path(root, "changes", batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            settle(batch_id)
 
-def run(query_writer, checkpoint: str):
-    """Start ``query_writer`` with its checkpoint, run what is available, return the query."""
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+    writer.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    newest = next(_committed(spark, root, "changes"), None)
+    return None if newest is None else settle(newest[0])

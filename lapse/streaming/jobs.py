@@ -16,16 +16,7 @@ from lapse.operators.merge import trim_domains, update_domains, upsert_domains
 from lapse.operators.records import check_names, make_domains, snapshot
 from lapse.functions.pages import parse_page
 from lapse import store
-from lapse.streaming.common import (
-    all_committed,
-    batch_path,
-    compact,
-    last_committed,
-    previous_state,
-    read_stream,
-    run,
-    run_publishing,
-)
+from lapse.streaming.common import SNAPSHOT_EVERY, all_committed, batch_path, last_committed, read_stream, run
 
 
 def checks_hourly(
@@ -55,24 +46,13 @@ def checks_hourly(
             F.max(F.struct("_batch", "checks", "failed", "available_true")).alias("_l")
         ).select("window_start", "checker", "_l.*")
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        compact(spark, root, "state", batch_id, df.withColumn("_batch", F.lit(batch_id).cast("long")), newest)
-
-    run(counted.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    out_schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampNTZType()),
-            T.StructField("checker", T.StringType()),
-            T.StructField("checks", T.LongType()),
-            T.StructField("failed", T.LongType()),
-            T.StructField("available_true", T.LongType()),
-        ]
-    )
-    state_schema = T.StructType(out_schema.fields + [T.StructField("_batch", T.LongType())])
-    state = previous_state(spark, root, "state", 1 << 62, state_schema)
+    def changes(df: DataFrame, batch_id: int) -> DataFrame:
+        return df.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+    state = run(counted.writeStream.outputMode("update"), root, changes, newest)
     if state is None:
-        return spark.createDataFrame([], out_schema)
-    return state.select(*out_schema.names)
+        return spark.createDataFrame([], counted.schema)
+    return state.select(*counted.columns)
 
 
 def _latest_by_name(df: DataFrame) -> DataFrame:
@@ -85,7 +65,7 @@ def last_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def domain_pulse(
     spark: SparkSession, checks_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1, snapshot_every: int = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep valid current from streamed checks and trimmed of taken names.
 
@@ -102,20 +82,16 @@ def domain_pulse(
         snap = trim_domains(update_domains(base, cur, ["valid"]))
         store.write_once(snap, batch_path(root, "snapshots", batch_id))
 
-    def writer(on_state):
-        def sink(df: DataFrame, batch_id: int) -> None:
-            latest = df.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
-            on_state(compact(spark, root, "state", batch_id, latest, _latest_by_name), batch_id)
-
-        return s.writeStream.foreachBatch(sink)
+    def changes(df: DataFrame, batch_id: int) -> DataFrame:
+        return df.groupBy("name").agg(F.max(F.struct("checked_at", "seq", "available")).alias("_l"))
 
-    run_publishing(spark, writer, root, publish, snapshot_every)
+    run(s.writeStream, root, changes, _latest_by_name, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or trim_domains(base)
 
 
 def ingest_scans(
     spark: SparkSession, rows_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1, snapshot_every: int = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Load streamed facet rows into the snapshot; per name the greatest seq wins.
 
@@ -134,16 +110,12 @@ def ingest_scans(
         )
         store.write_once(upsert_domains(base, recs), batch_path(root, "snapshots", batch_id))
 
-    def writer(on_state):
-        def sink(df: DataFrame, batch_id: int) -> None:
-            ok, bad = check_names(df)
-            store.write_once(bad.select("seq", "name", "reason"), batch_path(root, "quarantine", batch_id))
-            latest = ok.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
-            on_state(compact(spark, root, "state", batch_id, latest, _latest_by_name), batch_id)
+    def changes(df: DataFrame, batch_id: int) -> DataFrame:
+        ok, bad = check_names(df)
+        store.write_once(bad.select("seq", "name", "reason"), batch_path(root, "quarantine", batch_id))
+        return ok.groupBy("name").agg(F.max(F.struct("seq", "available", "page_rank")).alias("_l"))
 
-        return s.writeStream.foreachBatch(sink)
-
-    run_publishing(spark, writer, root, publish, snapshot_every)
+    run(s.writeStream, root, changes, _latest_by_name, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or base
 
 
@@ -155,12 +127,12 @@ def quarantined_scans(spark: SparkSession, root: str) -> DataFrame | None:
 
 def ingest_listing(
     spark: SparkSession, pages_path: str, schema: T.StructType, domains: DataFrame, root: str,
-    files_per_batch: int | None = 1, snapshot_every: int = 1,
+    files_per_batch: int | None = 1, snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep the snapshot current from streamed page captures (lenient load).
 
-    Each batch parses only its own pages and folds them into the state, the
-    latest capture per page. A snapshot version is derived from that state
+    Each batch parses only its own pages. The state is the latest capture per
+    page. A snapshot version is derived from that state
     every ``snapshot_every`` batches and after the last one: the title on each
     crawl's lowest page and the names of passing crawls, so a page arriving
     late or twice changes nothing it should not.
@@ -180,16 +152,10 @@ def ingest_listing(
         recs = make_domains(load, available=True, page_rank=None)
         store.write_once(upsert_domains(base, recs), batch_path(root, "snapshots", batch_id))
 
-    def writer(on_state):
-        def sink(df: DataFrame, batch_id: int) -> None:
-            # Spread the batch's pages over the cluster before the Python parse.
-            spread = df.repartition(parse_partitions(spark), "crawl_id", "page_no")
-            parsed = spread.select(
-                "crawl_id", "page_no", "captured_at", "html", parse_page("html").alias("p")
-            ).select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
-            on_state(compact(spark, root, "state", batch_id, parsed, latest_captures), batch_id)
-
-        return s.writeStream.foreachBatch(sink)
+    def changes(df: DataFrame, batch_id: int) -> DataFrame:
+        # Spread the batch's pages over the cluster before the Python parse.
+        pages = latest_captures(df, parse_partitions(spark)).withColumn("p", parse_page("html"))
+        return pages.select("crawl_id", "page_no", "captured_at", "html", "p.title", "p.names")
 
-    run_publishing(spark, writer, root, publish, snapshot_every)
+    run(s.writeStream, root, changes, latest_captures, publish, snapshot_every)
     return last_snapshot(spark, root, base.schema) or base

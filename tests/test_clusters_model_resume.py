@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
-from lapse import jobs
+from lapse import jobs, store
 from lapse.operators.model import availability_model, roc_auc
 from lapse.operators.typos import typo_clusters
 from lapse.plans import ingest
-from lapse.plans.resume import ingest_resume, quarantine
+from lapse.plans.resume import committed, ingest_resume, quarantine
 from lapse.schema import conform_domains
 
 
@@ -86,6 +87,30 @@ def test_resume_equals_one_pass(spark, sf01, scratch):
     assert compare.rows_of(q)[1] == compare.rows_of(one.sides["quarantine"])[1]
 
 
+def test_resume_after_a_stop_between_commits(spark, sf01, scratch, monkeypatch):
+    pages = jobs.table(spark, sf01, "listing_pages")
+    domains = jobs.table(spark, sf01, "domains")
+    write, written = store.write_text, []
+
+    def stops(spark, path, text):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        write(spark, path, text)
+        written.append(path)
+
+    monkeypatch.setattr(store, "write_text", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_resume(spark, pages, domains, scratch)
+    monkeypatch.undo()
+    final = ingest_resume(spark, pages, domains, scratch)
+    one = ingest.ingest_listing(pages, domains, strict=False, write=False)
+    assert compare.rows_of(final)[1] == compare.rows_of(one.result)[1]
+    assert compare.rows_of(quarantine(spark, scratch))[1] == compare.rows_of(one.sides["quarantine"])[1]
+    assert len(committed(spark, scratch)) == pages.select("crawl_id").distinct().count()
+    # One whole snapshot for all commits of the two runs.
+    assert len(store.list_dir(spark, f"{scratch}/snapshots")) == 1
+
+
 def test_resume_in_groups_equals_one_pass(spark, sf01, scratch):
     pages = jobs.table(spark, sf01, "listing_pages")
     domains = jobs.table(spark, sf01, "domains")

@@ -6,9 +6,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 import compare
-from lapse import jobs
+from lapse import jobs, store
 from lapse.operators import checks as chk
 from lapse.plans import ingest, upkeep
+from lapse.schema import conform_domains
 from lapse.streaming import jobs as sj
 
 
@@ -96,3 +97,22 @@ def test_hourly_stream_counts_far_apart_copies_once(spark, scratch):
     t = spark.read.schema(schema).parquet(str(flat)).schema
     got = sj.checks_hourly(spark, str(flat), t, f"{scratch}/h")
     assert sorted((r.window_start.month, r.window_start.day, r.checks) for r in got.collect()) == [(3, 7, 1), (3, 10, 1), (4, 10, 1)]
+
+
+def test_batch_writes_only_its_own_changes(spark, scratch):
+    import datetime as dt
+
+    checks = spark.createDataFrame(
+        [(i, f"n{i}.com", i % 2 == 0, dt.datetime(2026, 3, 1, i), "dns", None) for i in range(6)],
+        "seq long, name string, available boolean, checked_at timestamp_ntz, checker string, detail string",
+    )
+    domains = conform_domains(spark.createDataFrame([(i, f"n{i}.com") for i in range(7)], "id long, name string"))
+    src, root = f"{scratch}/in", f"{scratch}/out"
+    files = split_into_files(checks, "seq", src, 3)
+    feed(files, src, 3)
+    schema = spark.read.parquet(src).schema
+    got = sj.domain_pulse(spark, src, schema, domains, root)
+    changes = [spark.read.parquet(store.committed_path(spark, str(p))).count() for p in Path(root, "changes").iterdir() if p.is_dir()]
+    assert sorted(changes) == [2, 2, 2]
+    assert len(list(Path(root, "state").glob("batch=*"))) == len(list(Path(root, "snapshots").glob("batch=*"))) == 1
+    assert {r.name for r in got.collect()} == {"n0.com", "n2.com", "n4.com", "n6.com"}
