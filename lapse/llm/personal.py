@@ -124,24 +124,33 @@ def _learn(rows: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("t.end").alias("end"),
         F.expr("get(filter(base, s -> s.start < t.end AND s.end > t.start), 0).kind").alias("seed"),
     ).where("context is not null")
-    edges = seen.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
-    wide = edges.groupBy("context").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= SUPPORT)
+    edges = write_snapshot(seen.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-edges")
+    # A context that precedes only seeds teaches nothing. Of the others, those that fall short even if every
+    # occurrence led to an identifier are out before occurrences are counted in the texts.
+    wide = edges.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("values"), F.count("seed").alias("seeds"))
+    wide = wide.where((F.col("values") >= SUPPORT) & (F.col("seeds") < F.col("values"))).select("context", "total")
+    hopeful = _trusted_contexts(write_snapshot(edges.join(wide, "context"), "pattern-graph"), every_kind=True)
     # Written, so that the join with every word pair of the corpus knows how small this side is.
-    patterns = write_snapshot(wide.select("context"), "patterns")
+    patterns = write_snapshot(hopeful.select("context").distinct(), "patterns")
     words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
     pairs = texts.select(words.alias("w")).select(F.explode(F.expr("zip_with(w, slice(w, 2, size(w)), (a, b) -> concat(a, ' ', b))")).alias("context"))
     total = pairs.join(patterns, "context").groupBy("context").agg(F.count(F.lit(1)).alias("total"))
-    graph = write_snapshot(edges.join(total, "context"), "pattern-graph")
+    worth = _trusted_contexts(write_snapshot(edges.join(total, "context"), "pattern-graph"))
+    return seen.where("seed is null").join(worth, "context").select("row", "kind", "start", "end")
+
 
-    trusted = graph.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
+def _trusted_contexts(graph: DataFrame, every_kind: bool = False) -> DataFrame:
+    """(context, kind, share) of the patterns that are trusted after ROUNDS of scoring, each with its best kind or with every one."""
+    seeds = graph.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
+    trusted = seeds
     for _ in range(ROUNDS):
         share = F.sum(F.col("n") * F.col("trust")) / F.max("total")
         worth = (
             graph.join(trusted, "value").groupBy("context", "kind").agg(share.alias("share"), F.count(F.lit(1)).alias("support"))
             .where((F.col("share") >= TRUST) & (F.col("support") >= SUPPORT))
-            .groupBy("context").agg(F.max_by("kind", F.struct("share", -F.col("kind"))).alias("kind"), F.max("share").alias("share"))
         )
+        if not every_kind:
+            worth = worth.groupBy("context").agg(F.max_by("kind", F.struct("share", -F.col("kind"))).alias("kind"), F.max("share").alias("share"))
         found = graph.join(worth, "context").select("value", F.coalesce("seed", "kind").alias("kind"), F.when(F.col("seed").isNull(), F.col("share")).otherwise(1.0).alias("trust"))
-        seeds = graph.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust"))
         trusted = found.unionByName(seeds).groupBy("value", "kind").agg(F.max("trust").alias("trust"))
-    return seen.where("seed is null").join(worth, "context").select("row", "kind", "start", "end")
+    return worth
