@@ -12,9 +12,9 @@ The more different words follow v, the less the pairs say. Their number grows
 like a power of v's count (Heaps' law), which k(v) stands for.
 
 All words that were never seen share the probability that a training word was
-seen only once. The filter is broadcast and has a fixed size; a corpus with
-more n-grams than it has room for gets less exact counts, so choose
-``slice_bits`` for about eight bits an n-gram.
+seen only once. The filter grows with the number of different n-grams, so its
+counts are as exact for a large corpus as for a small one. It is broadcast in
+parts of bounded size.
 
 Beside the model, each text gets a baseline from exact word counts with
 add-one smoothing. Counts of words that make up at least one in COMMON of all
@@ -34,21 +34,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm import filters
-from lapse.llm.words import blocks, text_bytes, windows, word_hashes
+from lapse.llm.words import BLOCK_BYTES, blocks, text_bytes, windows, word_hashes
 from lapse.store import write_snapshot
 
 COMMON = 2_000_000
 #: Tokens counted together in a task before they are sent.
 GATHER = 3_000_000
-#: Bits in each of the filter's slices; the filter takes 64 MB.
-SLICE_BITS = 1 << 17
 
 
 @dataclass
 class Model:
     vocabulary: DataFrame  # (word, n): every training word's hash and exact count
     common: Broadcast  # (hashes, counts) of common words
-    bits: Broadcast  # the filter
+    parts: list[Broadcast]  # the filter
     tokens: int
     words: int
     once: int
@@ -73,18 +71,13 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(counts)).astype(np.int64) + 1
 
 
-def _count(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _count(parts: list[Broadcast], keys: np.ndarray) -> np.ndarray:
     """Mean of the counts that round to the highest power found for each key, 0 if none."""
-    level, left = np.zeros(len(keys)), np.arange(len(keys))
-    for power in range(1, 64):
-        left = left[filters.holds(bits, keys[left], power)]
-        if not len(left):
-            break
-        level[left] = power
+    level = filters.highest_levels(parts, keys).astype(np.float64)
     return np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0.0)
 
 
-def train(docs: DataFrame, text_col: str = "text", slice_bits: int = SLICE_BITS) -> Model:
+def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Count all words and word pairs of all rows; null texts are empty."""
     texts = docs.select(F.col(text_col).alias("text"))
     spark = docs.sparkSession
@@ -116,10 +109,10 @@ def train(docs: DataFrame, text_col: str = "text", slice_bits: int = SLICE_BITS)
     common = vocabulary.where(F.col("n") * COMMON >= (tokens or 0)).orderBy("word").toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    bits = filters.build(texts.mapInArrow(grams, filters.SENT), _level, slice_bits)
+    parts = filters.build_parts(texts.mapInArrow(grams, filters.SENT), _level)
     share = spark.sparkContext.broadcast
     return Model(
-        vocabulary, share((hashes[order], common["n"].to_numpy(np.int64)[order])), share(bits), tokens or 0, kinds, once, mass or 0.0
+        vocabulary, share((hashes[order], common["n"].to_numpy(np.int64)[order])), parts, tokens or 0, kinds, once, mass or 0.0
     )
 
 
@@ -128,23 +121,23 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     A null or empty text has one token, its end. Repeated rows are scored each.
     """
-    common, shared = model.common, model.bits
+    common, parts = model.common, model.parts
     total, unseen = model.tokens, (model.once + 1) / (model.tokens + 2)
     mass = max(model.mass, 1.0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, (hot, hot_n) = shared.value, common.value
-        for b in blocks(batches):
+        hot, hot_n = common.value
+        # Parts are loaded for every block; larger blocks need that less often.
+        for b in blocks(batches, size=BLOCK_BYTES * min(len(parts), 4)):
             tokens, owner = word_hashes(text_bytes(b["text"]), _tokens)
             kind, back = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(hot, kind), max(len(hot) - 1, 0))
             is_hot = hot[at] == kind if len(hot) else np.zeros(len(kind), bool)
             exact = np.where(is_hot, hot_n[at], 0) if len(hot) else np.zeros(len(kind))
-            counts = _count(bits, filters.keys_of(kind))
+            counts, start, pair = np.split(_count(parts, filters.keys_of(np.concatenate([kind, _END, _pairs(tokens)]))), [len(kind), len(kind) + 1])
             single = np.where(counts > 0, (1 - unseen) * counts / mass, unseen) if total else np.ones(len(kind))
-            start = _count(bits, filters.keys_of(_END))
             before = np.concatenate([start, counts[back][:-1]])
-            pair = np.minimum(_count(bits, filters.keys_of(_pairs(tokens))), before)
+            pair = np.minimum(pair, before)
             smooth = np.maximum(2 * before**0.75, 1.0)
             p = np.log10((pair + smooth * single[back]) / (before + smooth))
             rare = ~is_hot[back]

@@ -18,14 +18,14 @@ BLOCK_BYTES = 4_000_000
 LARGEST = np.uint64(2**64 - 1)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about BLOCK_BYTES of text, at least one row each."""
+def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes of text, at least one row each."""
     for batch in batches:
         sizes = np.cumsum(np.array(pc.binary_length(batch[text]).fill_null(0), np.int64))
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, done + BLOCK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, done + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
