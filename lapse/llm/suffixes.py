@@ -5,7 +5,8 @@ hash of the next words is the least for some distance, so that equal passages
 are cut at equal places. Suffixes are sorted and neighbours compared, which
 tells how far to the right each group of them agrees. Inside such a group the
 words before the starts are compared too, step by step to the left, until a
-match has the wanted length. What a document's matches cover is joined.
+match has the wanted length. What a document's matches with the same partner
+cover is joined.
 
 A suffix is the 32-bit hashes of its next ``MIN_WORDS`` words, which sort and
 compare like the words themselves. Suffixes whose start no other document has
@@ -35,16 +36,25 @@ SEED, STEP = 8, 16
 GROUP = 100_000
 
 
-def _kept_positions(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) where the seed's hash is the least in some window of STEP seeds."""
+def _kept_positions(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(position, hash, nearest, farthest) where the seed's hash is the least in some window of STEP seeds.
+
+    Those windows begin ``nearest`` to ``farthest`` words before the position.
+    A run of words is looked up only at the position that its own first STEP
+    seeds choose, so all documents with the run meet there.
+    """
     least, inside = window_anchors(tokens, owner, SEED + STEP - 1, SEED)
     seeds = windows(tokens, owner, SEED)[0]
     if not len(least):
-        return np.empty(0, np.int64), seeds[:0]
+        return np.empty(0, np.int64), seeds[:0], np.empty(0, np.int64), np.empty(0, np.int64)
     edge = np.zeros(STEP - 1, np.uint64)
     around = sliding(np.concatenate([edge, np.where(inside, least, np.uint64(0)), edge]), STEP, np.maximum)
     at = np.flatnonzero((around == seeds) & (seeds < LARGEST))
-    return at, seeds[at]
+    beside = np.clip(at[:, None] + np.arange(1, STEP), 0, len(seeds) - 1)
+    after = np.logical_and.accumulate(seeds[beside] >= seeds[at][:, None], 1).sum(1)
+    beside = np.clip(at[:, None] - np.arange(1, STEP), 0, len(seeds) - 1)
+    before = np.logical_and.accumulate(seeds[beside] > seeds[at][:, None], 1).sum(1)
+    return at, seeds[at], STEP - 1 - after, before
 
 
 def _agreeing(suffix: np.ndarray) -> np.ndarray:
@@ -56,15 +66,16 @@ def _agreeing(suffix: np.ndarray) -> np.ndarray:
     return length
 
 
-def _matches(suffix: np.ndarray, before: np.ndarray, ids: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(longest, shortest, partner) for each sorted suffix: how many words before its start a match begins.
+def _matches(suffix: np.ndarray, before: np.ndarray, nearest: np.ndarray, ids: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(suffix, longest, shortest, partner) of the matches: how many words before its suffix's start each begins.
 
     A match is ``min_words`` words that a suffix of another id has as well.
-    Without one, ``longest`` is -1. ``partner`` is the smallest id with a match
-    or, for the smallest itself, another one.
+    Its ``partner`` is the smallest id with those words or, for the smallest
+    itself, the largest. Matches that begin at each of the words from
+    ``longest`` to ``shortest`` and have the same partner are given as one.
     """
     agree, n = _agreeing(suffix), len(suffix)
-    longest, shortest, partner = np.full(n, -1), np.full(n, STEP), np.full(n, np.iinfo(np.int64).max)
+    partner = np.full((n, STEP), -1)
     left, inside = np.zeros(n, np.uint64), np.ones(n, bool)
     for lead in range(STEP):
         if lead:
@@ -76,56 +87,61 @@ def _matches(suffix: np.ndarray, before: np.ndarray, ids: np.ndarray, min_words:
         new[1:] = (np.diff(run[order]) != 0) | (left[order][1:] != left[order][:-1])
         group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
         least, most = ids[order][starts][group], ids[order][np.append(starts[1:], n) - 1][group]
-        hit = (least != most) & inside[order]
+        hit = (least != most) & (inside & (lead >= nearest))[order]
         at, own = order[hit], ids[order][hit]
-        longest[at] = lead
-        shortest[at] = np.minimum(shortest[at], lead)
-        partner[at] = np.minimum(partner[at], np.where(own == least[hit], most[hit], least[hit]))
-    return longest, shortest, partner
+        partner[at, lead] = np.where(own == least[hit], most[hit], least[hit])
+    edge = np.full((n, 1), -1)
+    change = np.diff(np.hstack([edge, partner, edge]), axis=1) != 0
+    at, shortest = np.nonzero(change[:, :-1] & (partner >= 0))
+    longest = np.nonzero(change[:, 1:] & (partner >= 0))[1]
+    return at, longest, shortest, partner[at, shortest]
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, end, n_words, partner): passages of at least ``min_words`` words that another document has.
 
-    ``start`` and ``end`` (exclusive) count words. A passage is a longest
-    stretch covered by runs of ``min_words`` words that other documents have
-    too; ``partner`` is one of those. All documents of a passage are returned,
-    those without one are not. Null ids and texts have no passages; rows that
-    share an id are one document.
+    ``start`` and ``end`` (exclusive) count words. Each run of ``min_words``
+    words that several documents have links them all to the one with the
+    smallest id, which is their ``partner``; its own partner is the one with
+    the largest. A passage is a longest stretch covered by runs with the same
+    partner, so passages of one document can overlap if their partners differ.
+    Null ids and texts have no passages; rows that share an id are one document.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(rows, SEED + STEP - 1, SEED, GROUP))
     needed = min_words - STEP + 1
 
-    def kept(batches: Iterable[pa.RecordBatch], common: bool) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """(ids, starts, words from STEP - 1 before each start) of the kept suffixes."""
+    def kept(batches: Iterable[pa.RecordBatch], common: bool) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """(ids, starts, nearest, words from STEP - 1 before each start) of the kept suffixes; words out of reach are zero."""
         for b in blocks(batches):
             tokens, owner = word_hashes(text_bytes(b["text"]))
-            at, seed = _kept_positions(tokens, owner)
+            at, seed, nearest, farthest = _kept_positions(tokens, owner)
             keys = filters.keys_of(seed)
-            at = at[filters.holds(shared.value, keys) & (filters.holds(shared.value, keys, 2) == common)]
-            at = at[np.searchsorted(owner, owner[at], "right") - at >= needed]
+            wanted = filters.holds(shared.value, keys) & (filters.holds(shared.value, keys, 2) == common)
+            wanted &= np.searchsorted(owner, owner[at], "right") - at >= needed
+            at, nearest, farthest = at[wanted], nearest[wanted], farthest[wanted]
             if not len(at):
                 continue
             first, ends = np.searchsorted(owner, owner[at]), np.searchsorted(owner, owner[at], "right")
             word = np.maximum(tokens >> np.uint64(32), np.uint64(1)).astype(np.uint32)
             place = at[:, None] + np.arange(1 - STEP, min_words)
-            inside = (place >= first[:, None]) & (place < ends[:, None])
-            yield b["id"].take(pa.array(owner[at])), at - first, np.where(inside, word[np.clip(place, 0, len(word) - 1)], np.uint32(0))
+            inside = (place >= np.maximum(first, at - farthest)[:, None]) & (place < ends[:, None])
+            yield b["id"].take(pa.array(owner[at])), at - first, nearest, np.where(inside, word[np.clip(place, 0, len(word) - 1)], np.uint32(0))
 
     def packed(words: np.ndarray) -> pa.Array:
         flat = pa.py_buffer(words.astype(">u4").tobytes())
         return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * words.shape[1]), len(words), [None, flat]).cast(pa.binary())
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, start, words in kept(batches, common=False):
-            yield pa.RecordBatch.from_arrays([packed(words[:, STEP - 1 :]), packed(words[:, STEP - 2 :: -1]), ids, pa.array(start)], ["suffix", "before", "id", "start"])
+        for ids, start, nearest, words in kept(batches, common=False):
+            columns = [packed(words[:, STEP - 1 :]), packed(words[:, STEP - 2 :: -1]), pa.array(nearest.astype(np.int8)), ids, pa.array(start)]
+            yield pa.RecordBatch.from_arrays(columns, ["suffix", "before", "nearest", "id", "start"])
 
     def common_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, start, words in kept(batches, common=True):
+        for ids, start, nearest, words in kept(batches, common=True):
             for lead in range(STEP):
                 run = words[:, STEP - 1 - lead :][:, :min_words].astype(np.uint64)
-                whole = np.flatnonzero((run != 0).all(1))
+                whole = np.flatnonzero((run != 0).all(1) & (lead >= nearest))
                 key = windows(run[whole].ravel(), np.repeat(whole, min_words), min_words)[0][::min_words]
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids.take(pa.array(whole)), pa.array(start[whole] - lead)], ["run", "id", "start"])
 
@@ -150,14 +166,13 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "
             return
         suffix, before = (np.frombuffer(b"".join(t[c].to_pylist()), ">u4").reshape(t.num_rows, -1).astype(np.uint32) for c in ("suffix", "before"))
         values, ids = np.unique(t["id"].to_numpy(), return_inverse=True)
-        longest, shortest, partner = _matches(suffix, before, ids, min_words)
-        i = np.flatnonzero(longest >= 0)
-        start, (own, other) = t["start"].to_numpy()[i], (pa.array(values[x], t.schema.field("id").type) for x in (ids[i], partner[i]))
-        yield pa.RecordBatch.from_arrays([own, pa.array(start - longest[i]), pa.array(start - shortest[i] + min_words), other], ["id", "start", "end", "partner"])
+        i, longest, shortest, partner = _matches(suffix, before, t["nearest"].to_numpy(), ids, min_words)
+        start, (own, other) = t["start"].to_numpy()[i], (pa.array(values[x], t.schema.field("id").type) for x in (ids[i], partner))
+        yield pa.RecordBatch.from_arrays([own, pa.array(start - longest), pa.array(start - shortest + min_words), other], ["id", "start", "end", "partner"])
 
     kind = rows.schema["id"].dataType.simpleString()
     near = (
-        rows.mapInArrow(suffixes, f"suffix binary, before binary, id {kind}, start long")
+        rows.mapInArrow(suffixes, f"suffix binary, before binary, nearest byte, id {kind}, start long")
         .withColumn("part", F.xxhash64(F.substring("suffix", 1, 4 * needed)))
         .repartition("part")
         .sortWithinPartitions("part", "suffix")
@@ -171,10 +186,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "
 
 
 def _joined(spans: DataFrame) -> DataFrame:
-    """Overlapping and adjacent spans of each document as one."""
-    spans = spans.groupBy("id", "start").agg(F.max("end").alias("end"), F.min("partner").alias("partner"))
-    order = Window.partitionBy("id").orderBy("start")
+    """Overlapping and adjacent spans of each document and partner as one."""
+    spans = spans.groupBy("id", "partner", "start").agg(F.max("end").alias("end"))
+    order = Window.partitionBy("id", "partner").orderBy("start")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.when(F.col("start") <= reach, 0).otherwise(1)).withColumn("passage", F.sum("new").over(order))
-    whole = spans.groupBy("id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("partner").alias("partner"))
+    whole = spans.groupBy("id", "partner", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return whole.select("id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "partner")

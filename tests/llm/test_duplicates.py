@@ -80,7 +80,7 @@ def test_repeated_passages_are_removed_once(docs, texts):
 
 
 def _covered(texts, size):
-    """Per id, the words inside runs of ``size`` words that another text has too."""
+    """Per id and partner, the words inside runs of ``size`` words that link the two."""
     owners = {}
     for i, t in texts.items():
         w = _words(t)
@@ -89,12 +89,24 @@ def _covered(texts, size):
     out = {}
     for i, t in texts.items():
         w = _words(t)
-        hit = {j for k in range(len(w) - size + 1) if len(owners[tuple(w[k : k + size])]) > 1 for j in range(k, k + size)}
-        if hit:
-            out[i] = hit
+        for k in range(len(w) - size + 1):
+            having = owners[tuple(w[k : k + size])]
+            if len(having) > 1:
+                partner = max(having) if i == min(having) else min(having)
+                out.setdefault((i, partner), set()).update(range(k, k + size))
     return out
 
 
+def _found(docs):
+    """The same from the operator; passages with one partner must neither overlap nor touch."""
+    got = {}
+    for r in suffixes.shared_passages(docs).collect():
+        assert r.n_words == r.end - r.start >= 50 and r.partner != r.doc_id
+        assert not got.setdefault((r.doc_id, r.partner), set()) & set(range(r.start, r.end + 1))
+        got[r.doc_id, r.partner] |= set(range(r.start, r.end))
+    return got
+
+
 @pytest.mark.parametrize("group", [100_000, 3])
 def test_long_shared_passages(spark, texts, monkeypatch, group):
     monkeypatch.setattr(suffixes, "GROUP", group)
@@ -106,12 +118,17 @@ def test_long_shared_passages(spark, texts, monkeypatch, group):
         piece = w[k % 17 :] if k % 2 else w[: 66 - k % 18]
         more[100 + k] = " ".join([f"a{k}", f"b{k}", *piece, f"c{k}", f"d{k}"])
     docs = spark.createDataFrame(list(more.items()), "doc_id long, text string").repartition(3)
-    got = {}
-    for r in suffixes.shared_passages(docs).collect():
-        assert r.n_words == r.end - r.start >= 50 and r.partner != r.doc_id
-        assert not got.setdefault(r.doc_id, set()) & set(range(r.start, r.end + 1))
-        got[r.doc_id] |= set(range(r.start, r.end))
-    assert got == _covered(more, 50)
+    assert _found(docs) == _covered(more, 50)
+
+
+@pytest.mark.parametrize("group", [100_000, 2])
+def test_passages_side_by_side_keep_their_own_partners(spark, monkeypatch, group):
+    monkeypatch.setattr(suffixes, "GROUP", group)
+    p, q, r = (" ".join(f"{name}{k}" for k in range(60)) for name in "pqr")
+    texts = {0: r, 1: p, 2: f"{p} {q}", 3: f"{r} {q}", 4: "again and " * 60, 5: "and again " * 70}
+    found = _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert found == _covered(texts, 50)
+    assert found[2, 3] == found[3, 2] == set(range(60, 120))
 
 
 def test_empty_table(spark, nothing):
