@@ -1,14 +1,14 @@
-"""Removal of passages that an earlier document already has, by seed and extend.
+"""Removal of passages that an earlier document already has.
 
-Seeds are winnowed anchors: the least hash among the short word runs inside
+Windows are first sifted by winnowed anchors: the least hash among the short word runs inside
 each window of ``window`` words. Equal windows have equal anchors, so only
 windows whose anchor occurs in several documents can repeat. Those anchors go
 into a bit filter of fixed size; it never misses one, and what it lets through
 by mistake is rejected by the next step.
 
-Each seed is then extended over all windows around it: the windows are joined
-with the first document that has the same one. What they cover together is the
-maximal repeat, and its words are removed.
+Every window that is left is joined with the first document that has the same
+one. What these windows cover together is the maximal repeat, and its words are
+removed.
 """
 
 from __future__ import annotations
