@@ -8,6 +8,7 @@ so a lost executor costs a stage's tasks, not the run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapse.llm import contamination, exact, language, packing, simhash
 from lapse.llm.jobs import is_contaminated
@@ -22,7 +23,10 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
-    found = language.identify(docs, language.train(docs))
+    model = language.train(docs)
+    if not model:  # no document names its language, so none can be told apart
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return _keep(docs, found.where(found["lang_pred"] != language.UNDETERMINED))
 
 
