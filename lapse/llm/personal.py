@@ -27,8 +27,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-#: Any run of other than white space with a digit or an at sign can be an identifier, without closing punctuation.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]*[^\x20\x09-\x0D.,;:!?]"
+_DIGITS = r"[0-9]++(?:[()./-]++[0-9]++)*+"
+#: Groups of digits with single spaces between them are one number, if no letter stands before or after them.
+_SPACED = rf"[^\x20\x09-\x0D0-9@]*+(?<![\p{{L}}-]){_DIGITS}(?:\)?\x20\(?{_DIGITS}(?=[^\x20\x09-\x0D0-9@\p{{L}}]*+(?:[\x20\x09-\x0D]|\z)))++"
+#: Any other run without white space that has a digit or an at sign can be an identifier, without closing punctuation.
+_RUN = r"(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]*[^\x20\x09-\x0D.,;:!?]"
+CANDIDATE = rf"(?<![^\x20\x09-\x0D])(?:{_SPACED}|{_RUN})"
 ROUNDS = 3
 #: A trusted pattern leads to identifiers at least this often, and to this many different seeds.
 TRUST, SUPPORT = 0.5, 5
@@ -75,9 +79,9 @@ def _finds(text: Column, pattern: str) -> Column:
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """Valid matches of one kind as (kind rank, start, end)."""
+    """Valid matches of one kind as (kind rank, start, end, found)."""
     found = F.filter(_finds(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
-    return F.transform(found, lambda m: F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    return F.transform(found, lambda m: F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found")))
 
 
 def _context(before: Column) -> Column:
@@ -97,11 +101,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _MARK, "\x02")
     marked = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
         "id",
-        F.concat(*(F.when(F.col("text").rlike("@" if k == "email" else "[0-9]"), _spans(F.col("text"), k)).otherwise(_spans(F.lit(""), k)) for k in KINDS)).alias("base"),
+        F.concat(*(F.when(F.col("text").rlike("@" if k == "email" else "[0-9]"), _spans(F.col("text"), k)).otherwise(_spans(F.lit(""), k)) for k in KINDS)).alias("seeds"),
         F.when(F.col("text").rlike("[0-9@]"), _finds(F.col("text"), CANDIDATE)).otherwise(_finds(F.lit(""), CANDIDATE)).alias("tokens"),
         F.monotonically_increasing_id().alias("row"),
     )
-    rows = write_snapshot(marked, "personal-data")
+    places = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    rows = write_snapshot(marked, "personal-data").withColumn("base", places)
     learned = _learn(rows, docs.select(text.alias("text")))
     more = learned.groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))
@@ -116,13 +121,14 @@ def _named(spans: Column) -> Column:
 
 def _learn(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """(row, kind, start, end) of identifiers that follow a trusted pattern and no fixed pattern covers."""
-    seen = rows.select("row", "base", F.explode("tokens").alias("t")).select(
+    seed = F.expr("get(filter(seeds, s -> s.start < t.end AND s.end > t.start), 0)")
+    seen = rows.select("row", "seeds", F.explode("tokens").alias("t")).select("row", "t", seed.alias("s")).select(
         "row",
         _context(F.col("t.before")).alias("context"),
-        F.lower("t.found").alias("value"),
+        F.lower(F.coalesce("s.found", "t.found")).alias("value"),
         F.col("t.start").alias("start"),
         F.col("t.end").alias("end"),
-        F.expr("get(filter(base, s -> s.start < t.end AND s.end > t.start), 0).kind").alias("seed"),
+        F.col("s.kind").alias("seed"),
     ).where("context is not null")
     edges = write_snapshot(seen.groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-edges")
     # A context that precedes only seeds teaches nothing. Of the others, those that fall short even if every
