@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 LENGTHS = (1024, 2048, 4096, 8192)
 #: Documents packed together.
 BLOCK_ROWS = 100_000
+#: What a sequence costs whatever its length, in tokens. It makes a longer one worth opening while shorter pieces can fill it.
+FIXED_COST = 512
 
 
 def sequence_cost(length: int) -> float:
-    """Relative cost of training on one sequence: linear layers plus attention, which grows with the square."""
-    return length + length**2 / 32_768
+    """Relative cost of training on one sequence: a fixed part, linear layers, and attention, which grows with the square."""
+    return FIXED_COST + length + length**2 / 32_768
 
 
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callable[[int], float] = sequence_cost) -> list[tuple[int, list[tuple[int, int, int]]]]:
