@@ -2,11 +2,13 @@
 
 Every version is named by a small numbered file, written by an atomic rename
 after the version is complete. The newest file tells the current snapshot, so a
-job that fails leaves the one before it current.
+job that fails leaves the one before it current. A record that was interrupted
+leaves a file of another name, which is never read.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,21 @@ from lapse.plans.outcome import Outcome
 VIEW = "domains_current"
 
 
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete version records, oldest first."""
+    return [n for n in store.list_dir(spark, f"{root}/versions") if re.fullmatch("[0-9]{9}", n)]
+
+
 def _record(spark: SparkSession, root: str, path: str) -> DataFrame:
-    number = len(store.list_dir(spark, f"{root}/versions"))
+    found = _versions(spark, root)
+    number = int(found[-1]) + 1 if found else 0
     store.write_text(spark, f"{root}/versions/{number:09d}", path)
     return current(spark, root)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current snapshot under ``root``, also shown by the view VIEW; None before the first."""
-    versions = store.list_dir(spark, f"{root}/versions")
+    versions = _versions(spark, root)
     if not versions:
         return None
     found = spark.read.parquet(store.read_text(spark, f"{root}/versions/{versions[-1]}"))

@@ -142,12 +142,12 @@ def publish_prod(domains: DataFrame) -> Outcome:
 
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Names added, removed or changed between two snapshots (NULL equals NULL)."""
-    b = snapshot(before)
-    a = snapshot(after)
+    b = snapshot(before).withColumn("there", F.lit(True))
+    a = snapshot(after).withColumn("there", F.lit(True))
     j = b.alias("b").join(a.alias("a"), "name", "full_outer")
     cols = [c for c in DOMAIN_COLUMNS if c != "name"]
-    in_b = F.col("b.id").isNotNull()
-    in_a = F.col("a.id").isNotNull()
+    in_b = F.col("b.there").isNotNull()
+    in_a = F.col("a.there").isNotNull()
     diffs = F.filter(
         F.array(*[F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")), F.lit(c)) for c in cols]),
         lambda x: x.isNotNull(),

@@ -1,6 +1,8 @@
 """Approximate answers stay within their stated bounds of the exact ones."""
 
 import math
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,7 @@ from lapse.operators.checks import dedup_seq
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def data_dir(request):
-    from conftest import DATA
-
-    return str(DATA / request.param)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 def test_distinct_names_within_five_percent(spark, data_dir):

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from lapse import store
 from lapse.functions.pages import EXPECTED_TITLE, PAGER_ID, TABLE_WRAPPER_ID, TITLE_ID
 from lapse.operators import listing, screen
 from lapse.plans import current, ingest, upkeep
@@ -120,3 +121,18 @@ def test_current_snapshot_moves_with_whole_jobs_only(spark, scratch):
     with pytest.raises(RuntimeError, match="stopped"):
         current.extend(spark, scratch, stopped)
     assert found(current.current(spark, scratch).select("name")) == [("a.com",), ("b.com",)]
+
+
+def test_an_interrupted_version_record_is_never_read(spark, scratch):
+    current.begin(scratch, domains(spark, (1, "a.com", None, 1.0, False)))
+    store.write_text(spark, f"{scratch}/versions/000000001.tmp-0a1b2c3d", "half a pa")
+    assert found(current.current(spark, scratch).select("name")) == [("a.com",)]
+    edits = spark.createDataFrame([(1, "a.com", True, None)], "edit_seq long, name string, valid boolean, page_rank decimal(18,3)")
+    current.extend(spark, scratch, lambda now: upkeep.apply_edits(edits, now))
+    assert found(current.current(spark, scratch).select("name", "valid")) == [("a.com", True)]
+
+
+def test_names_without_an_id_are_in_a_snapshot_too(spark):
+    before = domains(spark, (None, "a.com", None, 1.0, False), (None, "b.com", None, 1.0, False))
+    after = domains(spark, (None, "a.com", None, 1.0, False), (None, "c.com", None, 1.0, False))
+    assert found(upkeep.snapshot_diff(before, after).select("name", "change")) == [("b.com", "removed"), ("c.com", "added")]
