@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import contamination, exact, language, ngrams, packing, personal, quality, repeats, simhash, suffixes
+from lapse.llm import bpe, contamination, exact, language, ngrams, packing, personal, quality, repeats, simhash, suffixes, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +103,23 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another."""
     return suffixes.shared_passages(_table(spark, data_dir, "documents")).withColumnRenamed("partner", "partner_id")
+
+
+def encode_texts(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number and digest of each text's byte-level BPE tokens, and the digest of what they decode to.
+
+    ``ranks_path`` names a .tiktoken file; by default, the one for many
+    languages in the folder that TOKENIZER_DIR names.
+    """
+    tokens = bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), tokens), tokens)
+    return found.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), _joined_hash(F.col("tokens")).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 codebook entries, with its error and that of all rows with its label."""
+    coded, books = vectors.encode_vectors(_table(spark, data_dir, "embeddings"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return vectors.label_errors(coded).select("vec_id", code.alias("code"), "error", "label_error", F.lit(vectors.books_digest(books)).alias("codebooks_sha256"))
