@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse import store
 from lapse.operators import checks as chk
 from lapse.operators import listing as lst
-from lapse.operators import matches, profile, records, screen, sightings
+from lapse.operators import matches, periods, profile, records, screen, sightings, survival
 from lapse.plans import current, ingest, upkeep
 
 
@@ -108,6 +108,11 @@ def drop_window_counts(spark, d):
     return sightings.drop_window_counts(table(spark, d, "listing_rows"))
 
 
+def drop_survival(spark, d):
+    """Per suffix, how long dropped names stay free: the share still free after each day."""
+    return survival.drop_survival(table(spark, d, "listing_rows"), table(spark, d, "checks"))
+
+
 def approx_distinct_names(spark, d):
     """Estimated distinct names per crawl (HyperLogLog++), for sizing crawls."""
     return sightings.approx_distinct_names(table(spark, d, "listing_rows"))
@@ -214,6 +219,11 @@ def domain_pulse(spark, d):
     return upkeep.domain_pulse(table(spark, d, "domains"), table(spark, d, "checks")).result
 
 
+def merge_spellings(spark, d):
+    """Fold all spellings of a domain into one row, refreshed by checks under any of them."""
+    return upkeep.respell(table(spark, d, "domains"), table(spark, d, "checks")).result
+
+
 def daily_trim(spark, d):
     """Remove names known to be taken; keep those not checked yet."""
     return upkeep.daily_trim(table(spark, d, "domains")).result
@@ -275,6 +285,11 @@ def shortlist(spark, d):
     return screen.list_valid_domains(table(spark, d, "domains"))
 
 
+def shortlist_periods(spark, d):
+    """When each name was on the shortlist, from its first state through all edits and checks."""
+    return periods.shortlist_periods(table(spark, d, "domains"), table(spark, d, "edits"), table(spark, d, "checks"))
+
+
 def shortlist_literal(spark, d):
     """The shortlist with its three suffix tests joined by AND, which no name satisfies."""
     return screen.list_valid_domains(table(spark, d, "domains"), literal=True)

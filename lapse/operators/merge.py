@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse.functions.names import domain_id
+from lapse.functions.spelling import plain_name
 from lapse.schema import DOMAIN_COLUMNS, conform_domains
 
 
@@ -84,3 +86,20 @@ def refresh_availability(target: DataFrame, checks: DataFrame) -> DataFrame:
 def trim_domains(target: DataFrame) -> DataFrame:
     """Remove names known to be taken (``valid`` false); keep true and unchecked."""
     return target.where(~F.col("valid").eqNullSafe(F.lit(False)))
+
+
+def merge_spellings(domains: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per domain, however its name is spelled, with ``valid`` from its latest successful check under any spelling.
+
+    Other columns, and ``valid`` without such a check, take the value that the
+    domain's row with the greatest id has, of the rows where it is not NULL.
+    Names without a row in ``domains`` are not added. Checks are reduced to one
+    row per exact name before they are respelled.
+    """
+    rows = domains.where(F.col("name").isNotNull()).withColumn("plain", plain_name())
+    columns = [c for c in DOMAIN_COLUMNS if c not in ("id", "name")]
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("id", c))).getField(c).alias(c) for c in columns]
+    merged = rows.groupBy("plain").agg(*latest).withColumnRenamed("plain", "name").withColumn("id", domain_id())
+    checked = latest_checks_by_name(checks).withColumn("plain", plain_name())
+    checked = latest_per_key(checked, "plain", ["checked_at", "seq"], ["available"]).select(F.col("plain").alias("name"), F.col("available").alias("valid"))
+    return update_domains(merged, checked, ["valid"])

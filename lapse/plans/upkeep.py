@@ -12,6 +12,7 @@ from lapse.functions.names import has_space
 from lapse.operators.merge import (
     latest_checks_by_name,
     latest_per_key,
+    merge_spellings,
     refresh_availability,
     trim_domains,
     unmatched_changes,
@@ -71,6 +72,11 @@ def domain_pulse(domains: DataFrame, checks: DataFrame, write: bool = True) -> O
     return out
 
 
+def respell(domains: DataFrame, checks: DataFrame) -> Outcome:
+    """Fold all spellings of each domain into one row and write the next snapshot."""
+    return store.write_outcome(Outcome(merge_spellings(domains, checks)), "snapshots", "merge_spellings")
+
+
 def daily_trim(domains: DataFrame, write: bool = True) -> Outcome:
     nxt = trim_domains(snapshot(domains))
     out = Outcome(nxt)

@@ -47,6 +47,8 @@ SQL_BACKED = {
     "blocklist_hits": "blocklist_hits",
     "checker_agreement": "checker_agreement",
     "rank_trend": "rank_trend",
+    "shortlist_periods": "shortlist_periods",
+    "drop_survival": "drop_survival",
 }
 
 
