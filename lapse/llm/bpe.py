@@ -32,7 +32,7 @@ from lapse.llm.words import blocks, text_bytes
 #: How the .tiktoken vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pairs and short matches remembered by a task before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Longer matches are rarely repeated, so they are not remembered.
 SHORT = 64
 #: Bytes of text encoded together.

@@ -5,7 +5,8 @@ is replaced by one space. The index is a table with one row per distinct
 digest, bucketed and sorted by digest. A new batch is reduced to one row per
 digest, anti-joined with the index bucket by bucket, and what is new is
 appended, so later batches are compared with all earlier ones without reading
-any earlier text.
+any earlier text. The index remembers which document stays for a digest, so a
+batch that runs again, as after a failure, gets the same result as before.
 """
 
 from __future__ import annotations
@@ -27,10 +28,18 @@ def text_digest(text: Column) -> Column:
 
 def create_index(spark: SparkSession, id_type: str = "bigint", buckets: int = BUCKETS) -> str:
     """Create an empty digest index under the session's shared folder and return its table name."""
+    return attach_index(spark, new_path(spark, "text-digests"), id_type, buckets)
+
+
+def attach_index(spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = BUCKETS) -> str:
+    """Make the digest index in the folder ``path`` known to this session and return its table name.
+
+    ``id_type`` and ``buckets`` are those it was created with.
+    """
     name = f"text_digests_{uuid.uuid4().hex[:12]}"
     spark.sql(
         f"CREATE TABLE {name} (digest STRING, keep_id {id_type}) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{new_path(spark, 'text-digests')}'"
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
     )
     return name
 
@@ -41,8 +50,8 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     ``keep_id`` is the id of the row that stays: the one already in the index,
     else the smallest id among the batch's equal texts. ``group_size`` counts
     the batch's rows with that text. Rows with a null text are equal to empty
-    ones. Rows that repeat both text and smallest id are all kept; a row with a
-    null id is kept only if no row of its group has one.
+    ones. Rows that repeat both text and smallest id are all kept. A row with a
+    null id is kept only if its text is new and no row of its group has an id.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")).checkpoint()
@@ -57,6 +66,6 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
-        (F.col("old").isNull() & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("old").isNull() | F.col("id").isNotNull())).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )

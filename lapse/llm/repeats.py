@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,25 +63,35 @@ def shared_anchors(docs: DataFrame, window: int, seed: int, common: int | None =
     return filters.build(docs.select("text").mapInArrow(run, filters.SENT), levels, SLICE_BITS)
 
 
+def _mark(text: bytes) -> int:
+    """Upper half of a position: tells the texts of rows that share an id apart."""
+    return xxhash.xxh32_intdigest(text) >> 1 << 32
+
+
 def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, starts): per row id, the sorted starts of windows that a document with a smaller id has too."""
+    """(id, starts): per row id, the sorted starts of windows that a document with a smaller id has too.
+
+    A start counts words and has the mark of its text in its upper half.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(rows, window, SEED))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches):
-            tokens, owner = word_hashes(text_bytes(b["text"]))
+            texts = text_bytes(b["text"])
+            tokens, owner = word_hashes(texts)
             anchor, inside = window_anchors(tokens, owner, window, SEED)
             at = np.flatnonzero(inside)
             at = at[filters.holds(shared.value, filters.keys_of(anchor[at]))]
             first = np.searchsorted(owner, owner[at])
             whole = windows(tokens, owner, window)[0][at]
+            marks = np.array([_mark(t) for t in texts], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(whole.view(np.int64)), b["id"].take(pa.array(owner[at])), pa.array((at - first).astype(np.int32))], ["hash", "id", "start"]
+                [pa.array(whole.view(np.int64)), b["id"].take(pa.array(owner[at])), pa.array(at - first + marks[owner[at]])], ["hash", "id", "start"]
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(run, f"hash long, id {kind}, start int")
+    found = rows.mapInArrow(run, f"hash long, id {kind}, start long")
     first = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("hash", "first")
     return found.join(first, "hash").where("id > first").groupBy("id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
 
@@ -89,8 +100,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     """(id, n_words, n_removed, kept) of every row; ``kept`` is the remaining words joined by one space.
 
     A repeat inside one document stays. Null and empty texts have no words.
-    Rows that share an id count as one document; rows with a null id lose
-    nothing.
+    Rows that share an id count as one document, each of which loses only what
+    its own text repeats; rows with a null id lose nothing.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +113,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                 removed.append(0)
                 if starts.is_valid:
                     change = np.zeros(len(words) + window + 1, np.int32)
-                    at = np.array(starts.values)
-                    at = at[at + window <= len(words)]
+                    at = np.array(starts.values) - _mark(text)
+                    at = at[(at >= 0) & (at < 1 << 32)]
                     change[at] += 1
                     change[at + window] -= 1
                     covered = np.cumsum(change)[: len(words)] > 0
