@@ -15,10 +15,17 @@ from lapse.llm.jobs import is_contaminated
 from lapse.store import write_snapshot
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``ids``, a null one included."""
-    ids = ids.select(ids["doc_id"].alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text, for operators that return what they are given as id.
+
+    A verdict on a document then comes with it, and nothing has to be joined.
+    """
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The stored documents with a number for each row, which tells rows apart that share a doc_id."""
+    return docs.withColumn("stored_row", F.monotonically_increasing_id())
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,25 +33,30 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language.train(docs)
     if not model:  # no document names its language, so none can be told apart
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return _keep(docs, found.where(found["lang_pred"] != language.UNDETERMINED))
+    found = language.identify(_whole(docs), model, "document")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of those with equal texts."""
-    return _keep(docs, exact.deduplicate(docs, exact.create_index(spark)).where("kept"))
+    """Keep one of the documents with equal texts: that with the smallest doc_id, the first of them if rows repeat."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "stored_row").alias("place")
+    ranked = rows.select(order, "text")
+    found = exact.deduplicate(ranked, exact.create_index(spark, ranked.schema["place"].dataType.simpleString()), "place")
+    return rows.join(found.where("kept").select("place.stored_row"), "stored_row", "left_semi").drop("stored_row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs)
-    return _keep(docs, found.where(found["doc_id"].eqNullSafe(found["component"])))
+    """Keep the first stored document of each group of near-duplicates."""
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(rows, id_col="stored_row")
+    return rows.join(found.where("stored_row = component"), "stored_row", "left_semi").drop("stored_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark passages."""
-    found = contamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _keep(docs, found.where(~is_contaminated()))
+    found = contamination.find_passages(_whole(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="document")
+    return found.where(~is_contaminated()).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
