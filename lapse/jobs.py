@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse import store
 from lapse.operators import checks as chk
 from lapse.operators import listing as lst
-from lapse.operators import matches, periods, profile, records, screen, sightings, survival
+from lapse.operators import disguises, matches, periods, profile, readings, records, reliability, screen, sightings, survival
 from lapse.plans import current, ingest, upkeep
 
 
@@ -263,11 +263,11 @@ def current_snapshot(spark, d):
     current.begin(root, table(spark, d, "domains"))
     screen.valid_domains_view(spark, current.VIEW)
     for step in (
-        lambda now: ingest.merge_dumps(table(spark, d, "dump_files"), now),
-        lambda now: ingest.ingest_listing(table(spark, d, "listing_pages"), now, strict=False),
-        lambda now: upkeep.apply_edits(table(spark, d, "edits"), now),
-        lambda now: upkeep.censor(now, table(spark, d, "blocklist")),
-        lambda now: upkeep.domain_pulse(now, table(spark, d, "checks")),
+        lambda now: ingest.merge_dumps(table(spark, d, "dump_files"), now, write=False, keyed=True),
+        lambda now: ingest.ingest_listing(table(spark, d, "listing_pages"), now, strict=False, write=False, keyed=True),
+        lambda now: upkeep.apply_edits(table(spark, d, "edits"), now, write=False, keyed=True),
+        lambda now: upkeep.censor(now, table(spark, d, "blocklist"), write=False, keyed=True),
+        lambda now: upkeep.domain_pulse(now, table(spark, d, "checks"), write=False, keyed=True),
     ):
         current.extend(spark, root, step)
     return current.current(spark, root)
@@ -317,6 +317,16 @@ def blocklist_hits(spark, d):
     return matches.blocklist_hits(table(spark, d, "domains"), table(spark, d, "blocklist"))
 
 
+def name_words(spark, d):
+    """For each blocklist hit, how likely the name reads with and without the blocked word as a word."""
+    return readings.name_words(table(spark, d, "domains"), table(spark, d, "blocklist"), table(spark, d, "documents"))
+
+
+def disguised_words(spark, d):
+    """Blocklist words that names hide behind look-alike characters, hyphens or one typo."""
+    return disguises.disguised_words(table(spark, d, "domains"), table(spark, d, "blocklist"))
+
+
 # ----------------------------------------------------------------- profile
 
 def check_enums(spark, d):
@@ -485,6 +495,12 @@ def checker_agreement(spark, d):
     return chk.checker_agreement(table(spark, d, "checks"))
 
 
+def checker_reliability(spark, d):
+    """How often each checker calls taken names free, and free ones taken, judged by the others."""
+    cases = store.write_snapshot(reliability.cases(table(spark, d, "checks")), "checker-cases")
+    return store.write_outcome(reliability.checker_reliability(cases), "reports", "checker_reliability").result
+
+
 def rank_trend(spark, d):
     """How each name's reported rank moves across the crawls that rank it."""
     return sightings.rank_trend(table(spark, d, "listing_rows"))

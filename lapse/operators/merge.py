@@ -27,7 +27,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
     return agg.select(key, *[F.col(f"_w.{c}").alias(c) for c in order + payload])
 
 
-def upsert_domains(target: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_domains(target: DataFrame, batch: DataFrame, keyed: bool = False) -> DataFrame:
     """Insert batch rows, or replace the whole target row with the same name.
 
     ``batch`` must already hold one row per name (see :func:`latest_per_key`);
@@ -35,8 +35,16 @@ def upsert_domains(target: DataFrame, batch: DataFrame) -> DataFrame:
     rows with one name, the one with the greatest id counts, and those without a
     name are dropped, so ``target`` needs no preparation. One aggregate decides
     all of this, and both sides are shuffled once.
+
+    ``keyed`` says that ``target`` is a snapshot already, with one row per name.
+    It is then joined with the batch, and not shuffled at all if it is stored
+    in buckets by name.
     """
     rest = [c for c in DOMAIN_COLUMNS if c not in ("id", "name")]
+    if keyed:
+        new = conform_domains(batch).select("name", F.struct("id", *rest).alias("_new"))
+        both = target.join(new, "name", "full_outer")
+        return conform_domains(both.select("name", *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ("id", *rest)]))
     old = conform_domains(target.where(F.col("name").isNotNull())).withColumn("_new", F.lit(False))
     rows = old.unionByName(conform_domains(batch).withColumn("_new", F.lit(True)))
     best = rows.groupBy("name").agg(F.max(F.struct("_new", "id", *rest)).alias("r"))

@@ -50,15 +50,16 @@ def split_crawls(parsed: DataFrame, strict: bool = True):
     return load, quarantine, failed
 
 
-def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, write: bool = True) -> Outcome:
+def ingest_listing(pages: DataFrame, domains: DataFrame, strict: bool = True, write: bool = True, keyed: bool = False) -> Outcome:
     """Load captured crawls into the snapshot, as available names with no rank.
 
     Strict (the default) loads a crawl all or nothing; lenient quarantines the
-    names with a space and loads the rest. The previous snapshot is only read.
+    names with a space and loads the rest. The previous snapshot is only read;
+    ``keyed`` says that it has one row per name.
     """
     parsed = parsed_pages_written(pages)
     load, quarantine, failed = split_crawls(parsed, strict=strict)
-    nxt = upsert_domains(domains, crawl_records(load))
+    nxt = upsert_domains(domains, crawl_records(load), keyed)
     out = Outcome(nxt, {"quarantine": quarantine, "failed_crawls": failed})
     if write:
         store.write_outcome(out, "snapshots", "ingest_listing")
@@ -100,18 +101,19 @@ def name_rejects(parsed: DataFrame, rows: DataFrame, edits: DataFrame) -> DataFr
     return allr.select("source", "ref", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def merge_dumps(files: DataFrame, domains: DataFrame, write: bool = True) -> Outcome:
+def merge_dumps(files: DataFrame, domains: DataFrame, write: bool = True, keyed: bool = False) -> Outcome:
     """Merge accepted records of foreign export files; the newest file wins per name.
 
     Ties go to the greatest path, then the greatest line. The winner, with its
-    own id, replaces the whole row of that name or is added.
+    own id, replaces the whole row of that name or is added. ``keyed`` says that
+    ``domains`` has one row per name.
     """
     from lapse.sources.dumps import import_files
 
     accepted, quarantine = import_files(files)
     cols = ["id", "available", "valid", "page_rank", "censored"]
     best = latest_per_key(accepted, "name", ["written_at", "path", "line"], cols)
-    nxt = upsert_domains(domains, best.select("name", *cols))
+    nxt = upsert_domains(domains, best.select("name", *cols), keyed)
     out = Outcome(nxt, {"quarantine": quarantine})
     if write:
         store.write_outcome(out, "snapshots", "merge_dumps")

@@ -1,4 +1,8 @@
-"""Edits, availability refresh, trimming, screening, publishing and the daily cycle."""
+"""Edits, availability refresh, trimming, screening, publishing and the daily cycle.
+
+Where a job takes ``keyed``, it says that ``domains`` is a snapshot already, with
+one row per name, so that the rows are not grouped by name again.
+"""
 
 from __future__ import annotations
 
@@ -34,9 +38,9 @@ def latest_edits(edits: DataFrame, as_of: dt.datetime | None = None) -> DataFram
     return latest_per_key(e, "name", ["edit_seq"], ["valid", "page_rank"])
 
 
-def apply_edits(edits: DataFrame, domains: DataFrame, as_of=None, write: bool = True) -> Outcome:
+def apply_edits(edits: DataFrame, domains: DataFrame, as_of=None, write: bool = True, keyed: bool = False) -> Outcome:
     """Overwrite valid and page_rank of existing rows from the latest edit per name."""
-    snap = snapshot(domains)
+    snap = domains if keyed else snapshot(domains)
     latest = latest_edits(edits, as_of)
     nxt = update_domains(snap, latest, ["valid", "page_rank"])
     out = Outcome(nxt, {"unmatched_edits": unmatched_changes(snap, latest)})
@@ -63,9 +67,9 @@ def edit_timeline(edits: DataFrame) -> DataFrame:
     )
 
 
-def domain_pulse(domains: DataFrame, checks: DataFrame, write: bool = True) -> Outcome:
+def domain_pulse(domains: DataFrame, checks: DataFrame, write: bool = True, keyed: bool = False) -> Outcome:
     """Set valid from each name's latest successful check, then trim taken names."""
-    nxt = trim_domains(refresh_availability(snapshot(domains), checks))
+    nxt = trim_domains(refresh_availability(domains if keyed else snapshot(domains), checks))
     out = Outcome(nxt)
     if write:
         store.write_outcome(out, "snapshots", "domain_pulse")
@@ -85,8 +89,8 @@ def daily_trim(domains: DataFrame, write: bool = True) -> Outcome:
     return out
 
 
-def censor(domains: DataFrame, blocklist: DataFrame, mode="substring", min_len=1, write=True) -> Outcome:
-    nxt = censor_domains(snapshot(domains), blocklist, mode=mode, min_len=min_len)
+def censor(domains: DataFrame, blocklist: DataFrame, mode="substring", min_len=1, write=True, keyed=False) -> Outcome:
+    nxt = censor_domains(domains if keyed else snapshot(domains), blocklist, mode=mode, min_len=min_len)
     out = Outcome(nxt)
     if write:
         store.write_outcome(out, "snapshots", f"censor_{mode}")
@@ -103,8 +107,8 @@ def domain_filter(domains: DataFrame, blocklist: DataFrame) -> Outcome:
 def daily_cycle(pages, domains, blocklist, checks) -> Outcome:
     """Ingest crawls (lenient), screen, refresh and trim, then shortlist; each stage written."""
     ingested = ingest_listing(pages, domains, strict=False)  # writes its quarantine beside the snapshot
-    screened = censor(ingested.result, blocklist)
-    pulsed = domain_pulse(screened.result, checks)
+    screened = censor(ingested.result, blocklist, keyed=True)
+    pulsed = domain_pulse(screened.result, checks, keyed=True)
     short = store.write_snapshot(list_valid_domains(pulsed.result), "shortlists", "daily_cycle")
     return Outcome(
         short,

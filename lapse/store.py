@@ -96,10 +96,28 @@ def write_snapshot(df: DataFrame, *parts: str) -> DataFrame:
     return write_version(df, new_path(df.sparkSession, *parts))
 
 
-def write_outcome(outcome, *parts: str):
+def read_buckets(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
+    """The table that :func:`write_buckets` wrote at ``path``; ``columns`` are its names and types.
+
+    Spark keeps the knowledge about buckets with a table's name, so the folder
+    gets one in this session.
+    """
+    name = f"buckets_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` in buckets by ``key`` and return it read back: joins and groupings by that key need not shuffle it."""
+    name = f"buckets_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def write_outcome(outcome, *parts: str, buckets: int | None = None):
     """Write a job's snapshot and its side tables (quarantine, reports) as one version.
 
-    The snapshot goes to ``<version>/snapshot`` and each side table to
+    With ``buckets`` the snapshot is stored in so many buckets by name. It goes to ``<version>/snapshot`` and each side table to
     ``<version>/<name>``; the returned outcome holds the written tables and
     their paths.
     """
@@ -109,8 +127,8 @@ def write_outcome(outcome, *parts: str):
         path = f"{version}/{name}"
         outcome.sides[name] = write_version(df, path)
         outcome.paths[name] = path
-    outcome.result = write_version(outcome.result, f"{version}/snapshot")
-    outcome.paths["snapshot"] = f"{version}/snapshot"
+    path = outcome.paths["snapshot"] = f"{version}/snapshot"
+    outcome.result = write_version(outcome.result, path) if buckets is None else write_buckets(outcome.result, path, "name", buckets)
     return outcome
 
 

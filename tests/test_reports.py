@@ -4,12 +4,14 @@ import datetime as dt
 
 import pytest
 
-from lapse import store
+import compare
+from lapse import jobs, store
 from lapse.functions.pages import EXPECTED_TITLE, PAGER_ID, TABLE_WRAPPER_ID, TITLE_ID
 from lapse.operators import listing, screen
+from lapse.operators.merge import upsert_domains
 from lapse.plans import current, ingest, upkeep
 from lapse.plans.outcome import Outcome
-from lapse.schema import DOMAINS
+from lapse.schema import DOMAINS, empty_domains
 
 
 def page(names, title=EXPECTED_TITLE):
@@ -112,7 +114,7 @@ def test_current_snapshot_moves_with_whole_jobs_only(spark, scratch):
     screen.valid_domains_view(spark, current.VIEW, "valid_names")
     assert found(spark.table("valid_names")) == [("b.com",)]
     edits = spark.createDataFrame([(1, "a.com", True, 2.0, at(1))], "edit_seq long, name string, valid boolean, page_rank double, edited_at timestamp_ntz")
-    current.extend(spark, scratch, lambda now: upkeep.apply_edits(edits, now))
+    current.extend(spark, scratch, lambda now: upkeep.apply_edits(edits, now, write=False, keyed=True))
     assert found(spark.table("valid_names")) == [("a.com",), ("b.com",)]
 
     def stopped(now) -> Outcome:
@@ -128,7 +130,7 @@ def test_an_interrupted_version_record_is_never_read(spark, scratch):
     store.write_text(spark, f"{scratch}/versions/000000001.tmp-0a1b2c3d", "half a pa")
     assert found(current.current(spark, scratch).select("name")) == [("a.com",)]
     edits = spark.createDataFrame([(1, "a.com", True, None)], "edit_seq long, name string, valid boolean, page_rank decimal(18,3)")
-    current.extend(spark, scratch, lambda now: upkeep.apply_edits(edits, now))
+    current.extend(spark, scratch, lambda now: upkeep.apply_edits(edits, now, write=False, keyed=True))
     assert found(current.current(spark, scratch).select("name", "valid")) == [("a.com", True)]
 
 
@@ -136,3 +138,23 @@ def test_names_without_an_id_are_in_a_snapshot_too(spark):
     before = domains(spark, (None, "a.com", None, 1.0, False), (None, "b.com", None, 1.0, False))
     after = domains(spark, (None, "a.com", None, 1.0, False), (None, "c.com", None, 1.0, False))
     assert found(upkeep.snapshot_diff(before, after).select("name", "change")) == [("b.com", "removed"), ("c.com", "added")]
+
+
+def test_keyed_writes_do_not_shuffle_a_snapshot_in_buckets(spark, sf001, scratch):
+    table = lambda name: jobs.table(spark, sf001, name)
+    now = current.begin(scratch, table("domains"))
+    batch = ingest.ingest_scans(table("listing_rows"), empty_domains(spark), write=False).result
+    loaded = upsert_domains(now, batch, keyed=True)
+    assert compare.rows_of(loaded) == compare.rows_of(upsert_domains(table("domains"), batch))
+    edited = upkeep.apply_edits(table("edits"), now, write=False, keyed=True).result
+    for result in (loaded, edited):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("buckets_")], plan
+
+
+def test_current_snapshot_equals_its_jobs_one_by_one(spark, sf001):
+    table = lambda name: jobs.table(spark, sf001, name)
+    now = ingest.merge_dumps(table("dump_files"), table("domains")).result
+    now = ingest.ingest_listing(table("listing_pages"), now, strict=False).result
+    now = upkeep.censor(upkeep.apply_edits(table("edits"), now).result, table("blocklist")).result
+    assert compare.rows_of(jobs.current_snapshot(spark, sf001)) == compare.rows_of(upkeep.domain_pulse(now, table("checks")).result)
