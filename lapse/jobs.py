@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse import store
 from lapse.operators import checks as chk
 from lapse.operators import listing as lst
-from lapse.operators import disguises, matches, periods, profile, readings, records, reliability, screen, sightings, survival
+from lapse.operators import disguises, matches, periods, profile, readings, recheck, records, reliability, screen, sightings, survival
 from lapse.plans import current, ingest, upkeep
 
 
@@ -501,6 +501,11 @@ def checker_reliability(spark, d):
     return store.write_outcome(reliability.checker_reliability(cases), "reports", "checker_reliability").result
 
 
+def recheck_times(spark, d):
+    """How fast each name's availability changes, and when to check it next."""
+    return recheck.recheck_times(table(spark, d, "domains"), table(spark, d, "checks"))
+
+
 def rank_trend(spark, d):
     """How each name's reported rank moves across the crawls that rank it."""
     return sightings.rank_trend(table(spark, d, "listing_rows"))
