@@ -331,4 +331,9 @@ def has_class(el: Node, cls_lower: str) -> bool:
     return cls_lower in _split_ascii_ws(folded)
 
 
+def class_tokens(el: Node) -> set[str]:
+    """The element's class tokens, ASCII letters in lower case."""
+    return set(_split_ascii_ws((el.attr("class") or "").translate(_ASCII_LOWER)))
+
+
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
