@@ -14,6 +14,8 @@ expression and split at the marks, so positions are sums of lengths.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ _SPACED = rf"[^\x20\x09-\x0D0-9@]*+(?<![\p{{L}}-]){_DIGITS}(?:\)?\x20\(?{_DIGITS
 _RUN = r"(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]*[^\x20\x09-\x0D.,;:!?]"
 CANDIDATE = rf"(?<![^\x20\x09-\x0D])(?:{_SPACED}|{_RUN})"
 ROUNDS = 3
+#: Pieces of a text whose positions are added up together (an even number).
+GROUP = 64
 #: A trusted pattern leads to identifiers at least this often, and to this many different seeds.
 TRUST, SUPPORT = 0.5, 5
 
@@ -63,10 +67,21 @@ def _valid(kind: str, found: Column) -> Column:
 
 
 def _finds(text: Column, pattern: str) -> Column:
-    """Array of (start, end, found, before): each match, and the text since the match before it."""
-    pieces = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    """Groups of (start, end, found, before): each match, and the text since the match before it.
+
+    Positions are sums of lengths. They are added up group by group, so that
+    the arrays that grow while adding stay short, however many matches there are.
+    """
+
+    def groups(pieces: Column) -> Column:
+        count = F.ceil(F.size(pieces) / GROUP).cast("int")
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.slice(pieces, k * GROUP + 1, GROUP))
+
+    def starts(groups: Column) -> Column:
+        sums = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda a, piece: a + F.length(piece)))
+        return F.aggregate(sums, F.array(F.lit(0)), lambda a, n: F.array_append(a, F.element_at(a, -1) + n))
+
     none = F.expr("cast(array() as array<struct<start: int, end: int, found: string, before: string>>)")
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("inside"), none.alias("all"))
 
     def step(a: Column, piece: Column) -> Column:
         end = a["at"] + F.length(piece)
@@ -75,12 +90,22 @@ def _finds(text: Column, pattern: str) -> Column:
             end.alias("at"), piece.alias("before"), (~a["inside"]).alias("inside"), F.when(a["inside"], F.array_append(a["all"], one)).otherwise(a["all"]).alias("all")
         )
 
-    return F.aggregate(pieces, begin, step, lambda a: a["all"])
+    def matches(group: Column, start: Column) -> Column:  # a group has whole pairs of a text between matches and a match
+        begin = F.struct(start.alias("at"), F.lit("").alias("before"), F.lit(False).alias("inside"), none.alias("all"))
+        return F.aggregate(group, begin, step, lambda a: a["all"])
+
+    marked = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    return _bound(_bound(marked, groups), lambda g: F.zip_with(g, F.slice(starts(g), 1, F.size(g)), matches))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, though it may occur in functions called for each element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, kind: str) -> Column:
     """Valid matches of one kind as (kind rank, start, end, found)."""
-    found = F.filter(_finds(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
+    found = F.filter(F.flatten(_finds(text, PATTERNS[kind])), lambda m: _valid(kind, m["found"]))
     return F.transform(found, lambda m: F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found")))
 
 
@@ -95,7 +120,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``base`` holds the finds of the fixed patterns, ``spans`` those and the
     learned ones, both by kind in the order of KINDS, then by start. Null texts
-    are empty. Repeated rows get equal results.
+    are empty. Repeated rows get equal results. The time for a text grows with
+    its length, however many identifiers it has.
     """
     spark = docs.sparkSession
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _MARK, "\x02")
@@ -121,8 +147,11 @@ def _named(spans: Column) -> Column:
 
 def _learn(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """(row, kind, start, end) of identifiers that follow a trusted pattern and no fixed pattern covers."""
+    # Each group of candidates takes only the seeds around it along.
+    near = F.expr("filter(seeds, s -> s.start < g[size(g) - 1].end AND s.end > g[0].start)")
+    groups = rows.select("row", "seeds", F.explode("tokens").alias("g")).where("size(g) > 0").select("row", "g", near.alias("seeds"))
     seed = F.expr("get(filter(seeds, s -> s.start < t.end AND s.end > t.start), 0)")
-    seen = rows.select("row", "seeds", F.explode("tokens").alias("t")).select("row", "t", seed.alias("s")).select(
+    seen = groups.select("row", "seeds", F.explode("g").alias("t")).select("row", "t", seed.alias("s")).select(
         "row",
         _context(F.col("t.before")).alias("context"),
         F.lower(F.coalesce("s.found", "t.found")).alias("value"),
