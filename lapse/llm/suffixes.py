@@ -11,8 +11,8 @@ cover is joined.
 A suffix is the 32-bit hashes of its next ``MIN_WORDS`` words, which sort and
 compare like the words themselves. Suffixes whose start no other document has
 are dropped before the sort, with a filter of fixed size. The same filter names
-starts that very many documents have; their matches are found by aggregation,
-so that no task has to sort them all.
+starts that occur very often; their matches are found by aggregation, so that no
+task has to sort them all.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ from lapse.store import write_snapshot
 MIN_WORDS = 50
 #: Words hashed at a position, and the longest way from one kept position to the next.
 SEED, STEP = 8, 16
-#: Starts that this many documents have are matched by aggregation, not sorted in one task.
-GROUP = 100_000
+#: Starts that occur this often are matched by aggregation, not sorted in one task.
+GROUP = 50_000
+#: Suffixes of a text whose words are laid out together.
+SLICE = 20_000
 
 
 def _kept_positions(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,11 +52,14 @@ def _kept_positions(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     edge = np.zeros(STEP - 1, np.uint64)
     around = sliding(np.concatenate([edge, np.where(inside, least, np.uint64(0)), edge]), STEP, np.maximum)
     at = np.flatnonzero((around == seeds) & (seeds < LARGEST))
-    beside = np.clip(at[:, None] + np.arange(1, STEP), 0, len(seeds) - 1)
-    after = np.logical_and.accumulate(seeds[beside] >= seeds[at][:, None], 1).sum(1)
-    beside = np.clip(at[:, None] - np.arange(1, STEP), 0, len(seeds) - 1)
-    before = np.logical_and.accumulate(seeds[beside] > seeds[at][:, None], 1).sum(1)
-    return at, seeds[at], STEP - 1 - after, before
+    after, before = np.ones(len(at), bool), np.ones(len(at), bool)
+    nearest, farthest = np.full(len(at), STEP - 1), np.zeros(len(at), np.int64)
+    for k in range(1, STEP):
+        after &= seeds[np.minimum(at + k, len(seeds) - 1)] >= seeds[at]
+        before &= seeds[np.maximum(at - k, 0)] > seeds[at]
+        nearest -= after
+        farthest += before
+    return at, seeds[at], nearest, farthest
 
 
 def _agreeing(suffix: np.ndarray) -> np.ndarray:
@@ -119,14 +124,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "
             keys = filters.keys_of(seed)
             wanted = filters.holds(shared.value, keys) & (filters.holds(shared.value, keys, 2) == common)
             wanted &= np.searchsorted(owner, owner[at], "right") - at >= needed
-            at, nearest, farthest = at[wanted], nearest[wanted], farthest[wanted]
-            if not len(at):
-                continue
-            first, ends = np.searchsorted(owner, owner[at]), np.searchsorted(owner, owner[at], "right")
             word = np.maximum(tokens >> np.uint64(32), np.uint64(1)).astype(np.uint32)
-            place = at[:, None] + np.arange(1 - STEP, min_words)
-            inside = (place >= np.maximum(first, at - farthest)[:, None]) & (place < ends[:, None])
-            yield b["id"].take(pa.array(owner[at])), at - first, nearest, np.where(inside, word[np.clip(place, 0, len(word) - 1)], np.uint32(0))
+            wanted = np.flatnonzero(wanted)
+            for own in (wanted[i : i + SLICE] for i in range(0, len(wanted), SLICE)):
+                start, reach = at[own], farthest[own]
+                first, ends = np.searchsorted(owner, owner[start]), np.searchsorted(owner, owner[start], "right")
+                place = start[:, None] + np.arange(1 - STEP, min_words)
+                inside = (place >= np.maximum(first, start - reach)[:, None]) & (place < ends[:, None])
+                yield b["id"].take(pa.array(owner[start])), start - first, nearest[own], np.where(inside, word[np.clip(place, 0, len(word) - 1)], np.uint32(0))
 
     def packed(words: np.ndarray) -> pa.Array:
         flat = pa.py_buffer(words.astype(">u4").tobytes())

@@ -135,3 +135,9 @@ def test_empty_table(spark, nothing):
     assert exact.deduplicate(nothing, exact.create_index(spark)).count() == 0
     for found in (simhash.near_duplicates(nothing), repeats.remove_repeats(nothing), suffixes.shared_passages(nothing)):
         assert found.count() == 0
+
+
+def test_very_common_anchors_are_matched_alike(docs, monkeypatch):
+    want = sorted(map(tuple, repeats.remove_repeats(docs).collect()))
+    monkeypatch.setattr(repeats, "COMMON", 3)
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == want
