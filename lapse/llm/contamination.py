@@ -4,12 +4,13 @@ Texts are normalised byte by byte: ASCII letters to lower case, every other
 ASCII character except digits to a space. An item's windows of ``window``
 consecutive words (an item with fewer words is one window) go into one
 Aho-Corasick automaton, which reads each document once and reports all
-windows in it. Byte offsets survive normalisation, so hits are mapped back to
-the original text.
+windows in it. Its symbols are the numbers of the items' words, which takes far
+fewer steps and nodes than their letters. Byte offsets survive normalisation, so
+hits are mapped back to the original text.
 
-The automaton is broadcast. Its size is bounded by ``block_chars``: a larger
-set of test items is cut into blocks, each with an automaton and a pass of its
-own over the documents, and their hits are merged.
+The items are broadcast. ``block_chars`` bounds how many at once, and with them
+the automaton: a larger set of test items is cut into blocks, each with a pass of
+its own over the documents, and their hits are merged.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.words import blocks, text_bytes
+from lapse.store import write_snapshot
 
 WINDOW = 13
-#: Characters of test items in one automaton.
-BLOCK_CHARS = 20_000_000
+#: Characters of test items in one automaton, which takes up to 150 bytes of memory for each.
+BLOCK_CHARS = 2_000_000
 
 _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -38,19 +39,31 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def build_automaton(items: list[tuple[object, str]], window: int) -> ahocorasick.Automaton | None:
-    """Automaton over the items' windows; each carries its word count and the positions of its items."""
-    found: dict[bytes, tuple[int, set[int]]] = {}
+def build_automaton(items: list[tuple[object, str]], window: int) -> tuple[ahocorasick.Automaton | None, dict[bytes, int]]:
+    """(automaton over the items' windows, number of each word); a window carries its word count and the positions of its items."""
+    found: dict[tuple[int, ...], set[int]] = {}
+    number: dict[bytes, int] = {}
     for k, (_, text) in enumerate(items):
-        words = normal_words((text or "").encode())
+        words = [number.setdefault(w, len(number) + 1) for w in normal_words((text or "").encode())]
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i : i + window]
-            found.setdefault(b" " + b" ".join(part) + b" ", (len(part), set()))[1].add(k)
-    automaton = ahocorasick.Automaton()
-    for key, (n, owners) in found.items():
-        automaton.add_word(key.decode("latin-1"), (n, tuple(owners)))
+            found.setdefault(tuple(words[i : i + window]), set()).add(k)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for key, owners in found.items():
+        automaton.add_word(key, (len(key), tuple(owners)))
     automaton.make_automaton()
-    return automaton if found else None
+    return automaton if found else None, number
+
+
+_built: dict[tuple[int, int], tuple[ahocorasick.Automaton | None, dict[bytes, int]]] = {}
+
+
+def _automaton_of(items: list[tuple[str, str]], window: int) -> tuple[ahocorasick.Automaton | None, dict[bytes, int]]:
+    """The items' automaton, built once in a worker and kept until another one is asked for."""
+    key = hash(tuple(items)), window
+    if key not in _built:
+        _built.clear()
+        _built[key] = build_automaton(items, window)
+    return _built[key]
 
 
 def _merge(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,18 +82,16 @@ def _scan(rows: DataFrame, items: list[tuple[str, str]], window: int) -> DataFra
     shared = rows.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(shared.value, window)
+        automaton, number = _automaton_of(shared.value, window)
         names = [name for name, _ in shared.value]
         for b in blocks(batches):
             counts, found, runs = [], b["items"].to_pylist(), b["runs"].to_pylist()
             for row, text in enumerate(text_bytes(b["text"])):
                 words = normal_words(text)
                 counts.append(len(words))
-                hits = list(automaton.iter(f" {b' '.join(words).decode('latin-1')} ")) if automaton and words else []
+                hits = list(automaton.iter(tuple([number.get(w, 0) for w in words]))) if automaton and words else []
                 if hits:
-                    gaps = np.cumsum([len(w) + 1 for w in words])  # the space after each word
-                    ends = (np.searchsorted(gaps, [e for e, _ in hits]) + 1).tolist()
-                    new = [(e - n, e) for e, (_, (n, _)) in zip(ends, hits, strict=True)]
+                    new = [(e + 1 - n, e + 1) for e, (n, _) in hits]
                     runs[row] = [{"first": s, "stop": e} for s, e in _merge(new + [(r["first"], r["stop"]) for r in runs[row]])]
                     found[row] = sorted({*found[row], *(names[k] for _, (_, owners) in hits for k in owners)})
             columns = [b["id"], b["text"], pa.array(counts, pa.int64()), pa.array(found, b["items"].type), pa.array(runs, b["runs"].type)]
@@ -122,6 +133,7 @@ def find_passages(
     ``items`` are the sorted ids (as text) of items with such windows, and
     ``spans`` the hit passages as character offsets, end exclusive. A null
     text has no words; a null item text is no item; equal items all count.
+    Repeated rows get equal results.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"), F.col(item_text_col).alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -136,4 +148,6 @@ def find_passages(
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k)
         rows = _scan(rows, [tuple(r) for r in block.collect()], window)
+        if k + 1 < passes:  # else the automata of all passes would be in memory together
+            rows = write_snapshot(rows, "contamination")
     return _spans(rows, id_col)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from lapse.llm.words import blocks, text_bytes
 
 WIDTH, FILTERS, CHUNK = 6, 8, 512
+#: Chunks whose responses are held at once.
+SLICE = 2048
 #: Labelled texts the network is fitted on, and the bytes of them.
 SAMPLE_ROWS, SAMPLE_BYTES = 3000, 16_000_000
 
@@ -50,12 +52,17 @@ def _layout(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _pooled(data: np.ndarray, starts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Greatest response of each filter in each chunk; ``pairs`` holds the filters by pairs of bytes."""
-    two = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
-    size = len(data) - WIDTH + 1
-    out = pairs[0][two[:size]]
-    for k in range(1, WIDTH // 2):
-        out += pairs[k][two[2 * k : 2 * k + size]]
-    return np.maximum.reduceat(out, starts, axis=0)
+    top, edges = [], np.append(starts, len(data) - WIDTH + 1)
+    for first in range(0, len(starts), SLICE):
+        own = starts[first : first + SLICE]
+        size = edges[first + len(own)] - own[0]
+        part = data[own[0] : own[0] + size + WIDTH - 1]
+        two = part[:-1].astype(np.uint16) << np.uint16(8) | part[1:]
+        out = pairs[0][two[:size]]
+        for k in range(1, WIDTH // 2):
+            out += pairs[k][two[2 * k : 2 * k + size]]
+        top.append(np.maximum.reduceat(out, own - own[0], axis=0))
+    return np.concatenate(top)
 
 
 def _by_pairs(filters: np.ndarray) -> np.ndarray:
