@@ -32,7 +32,7 @@ from lapse.llm.words import blocks, text_bytes
 #: How the .tiktoken vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pairs and short matches remembered by a task before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Longer matches are rarely repeated, so they are not remembered.
 SHORT = 64
 #: Bytes of text encoded together.
@@ -61,7 +61,7 @@ class Coder(dict):
         self.sizes = [len(t) for t in tokens]
         #: By token, the longest one that it begins with; -1 for a single byte.
         self.shorter = [next((self.ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ranks), -1) for t in tokens]
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}  # by left token * number of tokens + right token
 
     def merged(self, data: bytes) -> list[bytes]:
         """Merge neighbours whose joined bytes have the lowest rank, the first of equals, until none is a token."""
@@ -83,7 +83,7 @@ class Coder(dict):
         if len(self.fitting) >= REMEMBERED:
             self.fitting.clear()
         a, b = self.tokens[left], self.tokens[right]
-        found = self.fitting[left, right] = self.merged(a + b) == [a, b]
+        found = self.fitting[left * len(self.tokens) + right] = self.merged(a + b) == [a, b]
         return found
 
     def encode_match(self, data: bytes) -> array:
@@ -92,13 +92,13 @@ class Coder(dict):
         longest = array("i", [-1]) * (len(data) + 1)
         for end, (token, size) in self.automaton.iter(data.decode("latin-1")):
             longest[end - size + 1] = token  # longer ones end later
-        sizes, shorter, fitting = self.sizes, self.shorter, self.fitting
+        sizes, shorter, fitting, count = self.sizes, self.shorter, self.fitting, len(self.tokens)
         out, at, open_at = array("i"), 0, bytearray(b"\1") * (len(data) + 1)
         token, before = longest[0], -1
         while at < len(data):
             while token >= 0:
                 if open_at[at + sizes[token]]:
-                    fits = before < 0 or fitting.get((before, token))
+                    fits = before < 0 or fitting.get(before * count + token)
                     if fits or fits is None and self.fits(before, token):
                         break
                 token = shorter[token]

@@ -34,12 +34,15 @@ RATIO = 5
 #: Different words counted together in a task before they are sent.
 GATHER = 500_000
 #: Words of the sample that the upper splits come from, and how many words a cell should hold.
-SAMPLE, CELL = 200_000, 4000
+SAMPLE, CELL = 50_000, 4000
 #: Words that a leaf holds in the end, and words looked up together.
-LEAF, BLOCK_ROWS = 16, 1000
+LEAF, BLOCK_ROWS = 8, 1000
 #: Coordinates: one for each letter from a to z, and a few that all other letters share.
 PLACES = 32
 
+#: Letters counted at a coordinate; further ones bring words closer together, never apart.
+MANY = 60
+
 _PLACE = np.array([c - 97 if 97 <= c <= 122 else 26 + c % 6 for c in range(256)])
 
 
@@ -73,7 +76,7 @@ def points(codes: np.ndarray) -> np.ndarray:
     """Letter counts of the words in ``codes``."""
     row, place = np.nonzero(codes)
     flat = np.bincount(row * PLACES + _PLACE[codes[row, place]], minlength=len(codes) * PLACES)
-    return np.minimum(flat, 30_000).astype(np.int16).reshape(-1, PLACES)
+    return np.minimum(flat, MANY).astype(np.int8).reshape(-1, PLACES)
 
 
 @dataclass
@@ -94,7 +97,7 @@ class Tree:
 
     def within(self, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) for every leaf whose box is at most ``reach`` from the point, all coordinates' distances added."""
-        row, node, off = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(at.shape, np.int16)
+        row, node, off = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(at.shape, np.int8)
         rows, leaves = [], []
         while len(row):
             inner = self.place[node] >= 0
@@ -106,7 +109,7 @@ class Tree:
             for side, apart in ((0, value - cut), (1, cut + 1 - value)):
                 there = off.copy()
                 there[every, place] = np.maximum(off[every, place], apart)
-                near = there.sum(1) <= reach
+                near = there.sum(1, dtype=np.int16) <= reach
                 parts.append((row[near], self.child[node[near]] + side, there[near]))
             row, node, off = map(np.concatenate, zip(*parts, strict=True))
         return np.concatenate([*rows, row]), np.concatenate([*leaves, node])
@@ -156,7 +159,7 @@ def near_pairs(members: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.n
         many = begin[there + 1] - begin[there]
         row = np.repeat(row + first, many)
         member = order[np.arange(len(row)) + np.repeat(begin[there] - np.cumsum(many) + many, many)]
-        near = np.abs(looked[row] - at[member]).sum(1) <= reach
+        near = np.abs(looked[row] - at[member]).sum(1, dtype=np.int16) <= reach
         row, member = row[near], member[near]
         near = _one_edit(asked[row], members[member])
         found.append(np.stack([row[near], member[near]], 1))
@@ -171,7 +174,7 @@ def near_words(words: DataFrame) -> DataFrame:
     sample = [r["word"] for r in words.orderBy(F.xxhash64("word")).select("word").limit(SAMPLE).collect()]
     most = max(1, CELL * len(sample) // max(total, 1))
     trees = {n: grow(points(letters([w for w in sample if len(w) == n])), most) for n in {len(w) for w in sample}}
-    whole = grow(np.zeros((0, PLACES), np.int16), 1)  # one leaf, for lengths that the sample lacks
+    whole = grow(np.zeros((0, PLACES), np.int8), 1)  # one leaf, for lengths that the sample lacks
     shared = spark.sparkContext.broadcast(trees)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
