@@ -124,7 +124,7 @@ def import_reconcile(files: DataFrame, domains: DataFrame) -> DataFrame:
     """Per file: accepted and refused records, and how accepted ones compare with the snapshot."""
     from lapse.sources.dumps import file_records, conform_records
 
-    recs = file_records(files).cache()
+    recs = store.write_snapshot(file_records(files), "dump-records")
     accepted = conform_records(recs)
     snap = snapshot(domains)
     s = snap.select("name", *[F.col(c).alias(f"_s_{c}") for c in ["available", "valid", "page_rank", "censored"]], F.lit(True).alias("_in"))
