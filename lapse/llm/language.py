@@ -1,26 +1,26 @@
 """Language identification by prediction by partial matching over bytes.
 
-Each language has a context tree of order 2: how often each byte followed each
-pair of bytes, each single byte, and no context. A byte that was never seen in
-its longest context escapes to the next shorter one, at the price of the
-escape probability (method C: as likely as a new byte was in that context).
-The statistics are frozen after training, so a text's code length in bits
-under a language is a plain sum over its bytes, and the language with the
-shortest code wins.
+Each language has a tree of contexts: how often each byte followed the two bytes
+before it, the last byte alone, and any. A byte that was never seen in its
+longest known context escapes to the next shorter one, at the price of the escape
+probability (method C: as likely as a new byte was in that context). The
+statistics are frozen after training, so a text's code length in bits under a
+language is a plain sum over its bytes, and the language with the shortest code
+wins.
 
 Bytes are folded first: ASCII letters to lower case, digits to one symbol, all
-other ASCII to one symbol; bytes of non-ASCII letters stay as they are. That
-leaves 156 symbols, so the costs of all contexts of one language are a table
-of 15 MB whatever the size of the corpus.
+other ASCII to one symbol; bytes of non-ASCII letters stay as they are. Of the
+longest contexts a tree holds only what was seen, well under a megabyte for a
+language, so that very many languages fit into a worker.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from lapse.llm.words import blocks, text_bytes
 
 SYMBOLS = 156
 UNDETERMINED = "und"
+#: Distinct byte triples held for a language before they are added up.
+GATHER = 1_000_000
 
 _FOLD = np.zeros(256, np.uint8)
 _FOLD[ord("0") : ord("9") + 1] = 1
@@ -54,58 +56,96 @@ def has_letter(text: bytes) -> bool:
     return bool(_ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
-    """Cost in bits of every byte in every context, per language.
+@dataclass
+class Tree:
+    """What bytes cost in bits: known triples, and for all others the way through shorter contexts."""
 
-    Counts come from all rows with a text and a language. Only the counts are
-    gathered: at most SYMBOLS ** 3 numbers for each language.
+    triples: np.ndarray  # codes of the triples seen, ascending
+    cost: np.ndarray  # of the last byte of each
+    escape: np.ndarray  # by the two bytes before: cost of a byte not seen there
+    shorter: np.ndarray  # by the byte before and the byte itself: its cost there
+
+    def costs(self, codes: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each triple."""
+        at = np.minimum(np.searchsorted(self.triples, codes), len(self.triples) - 1)
+        unseen = self.escape[codes // SYMBOLS] + self.shorter[codes % SYMBOLS**2]
+        return np.where(self.triples[at] == codes, self.cost[at], unseen)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The (codes, counts) parts as one, each code once."""
+    codes, back = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    return [(codes, np.bincount(back, np.concatenate([n for _, n in parts])).astype(np.int64))]
+
+
+def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, Tree]:
+    """A context tree for each language.
+
+    Counts come from all rows with a text and a language, repeated ones as
+    often as they occur. Only the counts of distinct byte triples are gathered:
+    at most SYMBOLS ** 3 for a language.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for b in blocks(batches):
             langs, texts = np.array(b["lang"].to_pylist()), text_bytes(b["text"])
             for lang in np.unique(langs):
                 codes, parts = _grams([texts[i] for i in np.flatnonzero(langs == lang)])
                 codes[np.concatenate([parts[:, 1], parts[:, 1] + 1])] = SYMBOLS**3  # the padding between texts
-                counts[lang] = counts.get(lang, 0) + np.bincount(codes, minlength=SYMBOLS**3 + 1)[:-1]
-        for lang, n in counts.items():
-            seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen)), pa.array(seen), pa.array(n[seen])], ["lang", "gram", "n"])
+                n = np.bincount(codes, minlength=SYMBOLS**3 + 1)[:-1]
+                seen = np.flatnonzero(n)
+                held = counts.setdefault(lang, [])
+                held.append((seen, n[seen]))
+                if sum(len(c) for c, _ in held) > GATHER:
+                    counts[lang] = _added(held)
+        for lang, held in counts.items():
+            [(seen, n)] = _added(held)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen)), pa.array(seen), pa.array(n)], ["lang", "gram", "n"])
 
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     found = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    return {lang: _costs(part) for lang, part in sorted(found.groupby("lang"))}
+    return {lang: _tree(part["gram"].to_numpy(), part["n"].to_numpy()) for lang, part in sorted(found.groupby("lang"))}
 
 
-def _costs(found: pd.DataFrame) -> np.ndarray:
-    n2 = np.zeros(SYMBOLS**3)
-    n2[found["gram"]] = found["n"]
-    n2 = n2.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+def _tree(codes: np.ndarray, n: np.ndarray) -> Tree:
+    order = codes.argsort()
+    codes, n = codes[order], n[order].astype(float)
+    pairs = np.bincount(codes % SYMBOLS**2, n, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS)
     p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for n in (n2.sum((0, 1)), n2.sum(0), n2):
-        kinds, total = (n > 0).sum(-1, keepdims=True), n.sum(-1, keepdims=True)
-        p = np.where(n > 0, n, np.maximum(kinds, total == 0) * p) / np.maximum(total + kinds, 1)
-    return -np.log2(p).astype(np.float32).ravel()
+    for seen in (pairs.sum(0), pairs):
+        kinds, total = (seen > 0).sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
+        p = np.where(seen > 0, seen, np.maximum(kinds, total == 0) * p) / np.maximum(total + kinds, 1)
+    before = codes // SYMBOLS
+    kinds, total = np.bincount(before, minlength=SYMBOLS**2), np.bincount(before, n, SYMBOLS**2)
+    escape = np.where(kinds > 0, kinds / np.maximum(total + kinds, 1), 1)
+    return Tree(codes, *(-np.log2(x).astype(np.float32) for x in (n / (total + kinds)[before], escape, p.ravel())))
 
 
-def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: dict[str, Tree], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang_pred, score, bits) of every row.
 
     ``score`` is the probability of the predicted language, all being equally
     likely beforehand; ``bits`` the code length per byte. A text that is null
     or has no letter is ``und`` with score 0, as is every text when the model
     has no language. Of languages with equal codes the first by name wins.
+    Repeated rows get equal results.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(model)
+    trees = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs = list(tables.value)
+        langs, place = list(trees.value), np.zeros(SYMBOLS**3, np.int32)
         for b in blocks(batches):
             texts = text_bytes(b["text"])
             codes, parts = _grams(texts)
-            bits = np.stack([np.add.reduceat(tables.value[x][codes], parts.ravel(), dtype=np.float64)[::2] for x in langs] or [np.zeros(len(texts))])
+            # Each language is asked once for every triple of the block.
+            place[codes] = 1
+            seen = np.flatnonzero(place)
+            place[seen] = np.arange(len(seen))
+            at = place[codes]
+            place[seen] = 0
+            bits = np.stack([np.add.reduceat(trees.value[x].costs(seen)[at], parts.ravel(), dtype=np.float64)[::2] for x in langs] or [np.zeros(len(texts))])
             best = bits.argmin(0)
             least = bits.min(0)
             score = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(0)
