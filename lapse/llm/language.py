@@ -31,6 +31,8 @@ SYMBOLS = 156
 UNDETERMINED = "und"
 #: Distinct byte triples held for a language before they are added up.
 GATHER = 1_000_000
+#: Bytes of text looked at together.
+BLOCK_BYTES = 1_000_000
 
 _FOLD = np.zeros(256, np.uint8)
 _FOLD[ord("0") : ord("9") + 1] = 1
@@ -88,7 +90,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> di
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for b in blocks(batches):
+        for b in blocks(batches, size=BLOCK_BYTES):
             langs, texts = np.array(b["lang"].to_pylist()), text_bytes(b["text"])
             for lang in np.unique(langs):
                 codes, parts = _grams([texts[i] for i in np.flatnonzero(langs == lang)])
@@ -136,7 +138,7 @@ def identify(docs: DataFrame, model: dict[str, Tree], id_col: str = "doc_id", te
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, place = list(trees.value), np.zeros(SYMBOLS**3, np.int32)
-        for b in blocks(batches):
+        for b in blocks(batches, size=BLOCK_BYTES):
             texts = text_bytes(b["text"])
             codes, parts = _grams(texts)
             # Each language is asked once for every triple of the block.
