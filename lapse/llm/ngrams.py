@@ -9,7 +9,9 @@ count, smoothed with the word's own share:
     p(w | v) = (c(v w) + k(v) * p(w)) / (c(v) + k(v)),  k(v) = 2 c(v) ** 0.75
 
 The more different words follow v, the less the pairs say. Their number grows
-like a power of v's count (Heaps' law), which k(v) stands for.
+like a power of v's count (Heaps' law), which k(v) stands for. A pair counts with
+the least number that rounds to its power, its first word with the greatest, so
+that the chances of all words that can follow never add up to more than one.
 
 All words that were never seen share the probability that a training word was
 seen only once. The filter grows with the number of different n-grams, so its
@@ -71,10 +73,11 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(counts)).astype(np.int64) + 1
 
 
-def _count(parts: list[Broadcast], keys: np.ndarray) -> np.ndarray:
-    """Mean of the counts that round to the highest power found for each key, 0 if none."""
-    level = filters.highest_levels(parts, keys).astype(np.float64)
-    return np.where(level > 0, 1.5 * 2 ** (level - 1) - 0.5, 0.0)
+def following(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Chance of words after others, from the levels of the pair and of the word before, and the words' own chances."""
+    seen = 2**before - 1
+    smooth = np.maximum(2 * seen**0.75, 1.0)
+    return (np.minimum(np.where(pair > 0, 2 ** (pair - 1), 0.0), seen) + smooth * single) / (seen + smooth)
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Model:
@@ -134,12 +137,11 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             at = np.minimum(np.searchsorted(hot, kind), max(len(hot) - 1, 0))
             is_hot = hot[at] == kind if len(hot) else np.zeros(len(kind), bool)
             exact = np.where(is_hot, hot_n[at], 0) if len(hot) else np.zeros(len(kind))
-            counts, start, pair = np.split(_count(parts, filters.keys_of(np.concatenate([kind, _END, _pairs(tokens)]))), [len(kind), len(kind) + 1])
-            single = np.where(counts > 0, (1 - unseen) * counts / mass, unseen) if total else np.ones(len(kind))
-            before = np.concatenate([start, counts[back][:-1]])
-            pair = np.minimum(pair, before)
-            smooth = np.maximum(2 * before**0.75, 1.0)
-            p = np.log10((pair + smooth * single[back]) / (before + smooth))
+            level = filters.highest_levels(parts, filters.keys_of(np.concatenate([kind, _END, _pairs(tokens)]))).astype(np.float64)
+            own, start, pair = np.split(level, [len(kind), len(kind) + 1])
+            # A word's own count is the mean of those that round to its power.
+            single = np.where(own > 0, (1 - unseen) * (1.5 * 2 ** (own - 1) - 0.5) / mass, unseen) if total else np.ones(len(kind))
+            p = np.log10(following(pair, np.concatenate([start, own[back][:-1]]), single[back]))
             rare = ~is_hot[back]
             per = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=b.num_rows))])
             yield pa.RecordBatch.from_arrays(

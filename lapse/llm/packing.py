@@ -3,9 +3,9 @@
 A document longer than the longest sequence fills whole sequences of that
 length; what remains is packed. Pieces go from long to short into the open
 sequence with the least sufficient room. If none has room, a new one is
-opened at the length with the least cost: its own cost, less the worth of the
-room it leaves, which counts only as far as shorter pieces are left to fill
-it. At the end every sequence shrinks to the shortest length that holds it.
+opened at the length that costs least for each token it will hold: the piece
+itself, and those of the pieces left that fill the rest of it. At the end every
+sequence shrinks to the shortest length that holds it.
 
 Rows are packed where they lie, in blocks of bounded size, so nothing is
 shuffled; each block leaves at most a few sequences partly empty.
@@ -13,9 +13,10 @@ shuffled; each block leaves at most a few sequences partly empty.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,23 @@ def sequence_cost(length: int) -> float:
     return FIXED_COST + length + length**2 / 32_768
 
 
+def filling(smaller: list[int], before: list[int], at: int, room: int) -> int:
+    """How much of ``room`` the pieces from ``at`` on fill if each that fits is put in, long ones first.
+
+    ``smaller`` has the pieces' sizes, negated and ascending, ``before`` the sum of all sizes before each.
+    """
+    filled = 0
+    while (at := bisect_left(smaller, filled - room, at)) < len(smaller):
+        end = bisect_right(before, before[at] + room - filled) - 1
+        filled += before[end] - before[at]
+        at = end
+    return filled
+
+
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callable[[int], float] = sequence_cost) -> list[tuple[int, list[tuple[int, int, int]]]]:
     """Sequences as (length, [(item, start, end), ...]), covering every item from 0 to its size."""
     lengths = tuple(sorted(lengths))
-    longest, worth = lengths[-1], min(cost(n) / n for n in lengths)
+    longest = lengths[-1]
     done, rest = [], []
     for item, size in enumerate(sizes):
         cut = size // longest * longest
@@ -45,12 +59,11 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callable[[i
         if size > cut:
             rest.append((size - cut, item, cut))
     rest.sort(key=lambda x: (-x[0], x[1]))
-    unpacked = sum(x[0] for x in rest)
+    smaller, before = [-x[0] for x in rest], [0, *accumulate(x[0] for x in rest)]
     bins: list[list[tuple[int, int, int]]] = []
     rooms: list[int] = []  # rooms of open sequences, ascending and distinct
     by_room = defaultdict(list)
-    for size, item, start in rest:
-        unpacked -= size
+    for number, (size, item, start) in enumerate(rest, 1):
         at = bisect_left(rooms, size)
         if at < len(rooms):
             room = rooms[at]
@@ -58,7 +71,7 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callable[[i
             if not by_room[room]:
                 del rooms[at]
         else:
-            room = min((n for n in lengths if n >= size), key=lambda n: cost(n) - worth * min(n - size, unpacked))
+            room = min((n for n in lengths if n >= size), key=lambda n: cost(n) / (size + filling(smaller, before, number, n - size)))
             k = len(bins)
             bins.append([])
         bins[k].append((item, start, start + size))
