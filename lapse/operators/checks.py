@@ -53,7 +53,7 @@ def availability_flips(checks: DataFrame) -> DataFrame:
     buckets (its first check against the previous bucket's last), so the
     rows are never joined back.
     """
-    ok = with_time_buckets(_successful(checks), "name", "checked_at")
+    ok = with_time_buckets(_successful(checks), "name", "checked_at", raw=checks)
     order = ["checked_at", "seq"]
     w_in = Window.partitionBy("name", "_b").orderBy(*order)
     lag = F.lag("available").over(w_in)
@@ -77,7 +77,7 @@ def availability_flips(checks: DataFrame) -> DataFrame:
 
 def availability_spans(checks: DataFrame) -> DataFrame:
     """Per name, the maximal runs of consecutive successful checks with one result."""
-    ok = with_time_buckets(_successful(checks), "name", "checked_at")
+    ok = with_time_buckets(_successful(checks), "name", "checked_at", raw=checks)
     order = ["checked_at", "seq"]
     numbered = run_numbers(ok, "name", order, "available", "span_no")
     return numbered.groupBy("name", "span_no").agg(
