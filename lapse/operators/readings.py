@@ -2,8 +2,10 @@
 
 ``whosexpert`` holds a blocked word only across the border of two harmless ones.
 How likely a reading is comes from how often its words occur in a corpus of
-texts. The corpus' vocabulary is never gathered: the parts of the few names in
-question are looked up in it with a join.
+texts. The corpus' vocabulary is never gathered: the parts of the names in
+question are looked up in it with a join. A name has very many parts, which Spark's
+size estimates leave out, so the joins ask for a sort-merge join; else Spark would
+gather all parts in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def name_words(domains: DataFrame, blocklist: DataFrame, texts: DataFrame) -> Da
     stems = found.groupBy("stem").agg(F.first("words").alias("words"))
     parts = F.expr("flatten(transform(sequence(1, length(stem)), i -> transform(sequence(1, length(stem) - i + 1), n -> substring(stem, i, n))))")
     parts = stems.select("stem", F.explode(F.array_distinct(parts)).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
-    known = parts.join(vocabulary, "word").groupBy("stem").agg(F.collect_list(F.struct("word", "f")).alias("known"))
+    known = parts.join(vocabulary.hint("merge"), "word").groupBy("stem").agg(F.collect_list(F.struct("word", "f")).alias("known"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = math.log(total)
@@ -87,8 +89,8 @@ def name_words(domains: DataFrame, blocklist: DataFrame, texts: DataFrame) -> Da
                         rows[c].append(v)
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("stem", pa.string()), ("word", pa.string()), ("cost", pa.float64()), ("hit_cost", pa.float64())]))
 
-    costs = stems.join(known, "stem", "left").mapInArrow(read, "stem string, word string, cost double, hit_cost double")
-    return found.select("id", "name", "stem").join(costs, "stem").select("id", "name", "word", "cost", "hit_cost")
+    costs = stems.join(known.hint("merge"), "stem", "left").mapInArrow(read, "stem string, word string, cost double, hit_cost double")
+    return found.select("id", "name", "stem").join(costs.hint("merge"), "stem").select("id", "name", "word", "cost", "hit_cost")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
