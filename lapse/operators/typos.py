@@ -6,6 +6,10 @@ from both gives the same string, and a stem one longer than another contains
 it after one deletion. Every group sharing a key is a clique, so linking each
 member to the group's least name keeps the edge count linear in the total
 stem length. The clusters are the connected components of these links.
+
+A name has as many keys as letters, which Spark's size estimates leave out. The
+joins therefore ask for a sort-merge join: by its own estimate Spark would
+gather the keys of all names in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -43,12 +47,12 @@ def typo_edges(domains: DataFrame) -> DataFrame:
     dels = _deletions(names)
     # Replacements: same key at the same place; star each group on its least name.
     heads = dels.groupBy("suffix", "key", "pos").agg(F.min("name").alias("head"))
-    subs = dels.join(heads, ["suffix", "key", "pos"]).where(F.col("name") != F.col("head")).select(
+    subs = dels.join(heads.hint("merge"), ["suffix", "key", "pos"]).where(F.col("name") != F.col("head")).select(
         F.col("head").alias("a"), F.col("name").alias("b")
     )
     # Insertions and deletions: the longer stem minus one place equals the shorter stem.
     shorter = names.select("suffix", F.col("stem").alias("key"), F.col("name").alias("short"))
-    indels = dels.select("suffix", "key", "name").distinct().join(shorter, ["suffix", "key"]).select(
+    indels = dels.select("suffix", "key", "name").distinct().join(shorter.hint("merge"), ["suffix", "key"]).select(
         F.col("short").alias("a"), F.col("name").alias("b")
     )
     e = subs.unionByName(indels)
