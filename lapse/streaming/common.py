@@ -13,6 +13,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Callable, Iterator
 from itertools import takewhile
@@ -25,6 +26,18 @@ from lapse import store
 
 #: Batches from one snapshot to the next.
 SNAPSHOT_EVERY = 10
+#: Batches at most for the files that wait when a job starts.
+BACKLOG_BATCHES = 20
+
+
+def backlog_share(table: DataFrame) -> int:
+    """Files per batch with which all files of ``table`` take BACKLOG_BATCHES batches at most.
+
+    Every batch and every snapshot has costs of its own. With a fixed number of
+    files per batch a long backlog would pay them again and again, and rewrite a
+    growing state each time.
+    """
+    return max(1, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES))
 
 
 def read_stream(

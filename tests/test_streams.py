@@ -5,11 +5,14 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+import pytest
+
 import compare
 from lapse import jobs, store
 from lapse.operators import checks as chk
 from lapse.plans import ingest, upkeep
 from lapse.schema import conform_domains
+from lapse.streaming import common
 from lapse.streaming import jobs as sj
 
 
@@ -116,3 +119,19 @@ def test_batch_writes_only_its_own_changes(spark, scratch):
     assert sorted(changes) == [2, 2, 2]
     assert len(list(Path(root, "state").glob("batch=*"))) == len(list(Path(root, "snapshots").glob("batch=*"))) == 1
     assert {r.name for r in got.collect()} == {"n0.com", "n2.com", "n4.com", "n6.com"}
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "order"),
+    [("checks_hourly", "checks", "seq")],
+)
+def test_backlog_of_many_files_takes_few_batches(spark, sf001, scratch, monkeypatch, job, source, order):
+    monkeypatch.setattr(common, "BACKLOG_BATCHES", 2, raising=False)
+    root, stream = f"{scratch}/out", getattr(jobs, f"{job}_stream")
+    monkeypatch.setattr(jobs, "_stream_root", lambda spark, name: root)
+    jobs.table(spark, sf001, source).repartitionByRange(5, order).write.parquet(f"{scratch}/{source}.parquet")
+    jobs.table(spark, sf001, "domains").write.parquet(f"{scratch}/domains.parquet")
+    many = compare.rows_of(stream(spark, scratch))[1]
+    assert len(list(Path(root, "changes").glob("batch=*"))) == 2
+    root = f"{scratch}/one"
+    assert many == compare.rows_of(stream(spark, sf001))[1]
