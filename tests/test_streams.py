@@ -123,7 +123,7 @@ def test_batch_writes_only_its_own_changes(spark, scratch):
 
 @pytest.mark.parametrize(
     ("job", "source", "order"),
-    [("checks_hourly", "checks", "seq"), ("domain_pulse", "checks", "seq"), ("ingest_listing", "listing_pages", "captured_at")],
+    [("checks_hourly", "checks", "seq"), ("domain_pulse", "checks", "seq"), ("ingest_scans", "listing_rows", "seq"), ("ingest_listing", "listing_pages", "captured_at")],
 )
 def test_backlog_of_many_files_takes_few_batches(spark, sf001, scratch, monkeypatch, job, source, order):
     monkeypatch.setattr(common, "BACKLOG_BATCHES", 2, raising=False)
