@@ -8,17 +8,16 @@ Every element with a class stands at several such places.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame
 
 from lapse.functions import html_tree
 
-PLACES_TYPE = T.ArrayType(
-    T.StructType([T.StructField("text", T.StringType()), T.StructField("places", T.ArrayType(T.StringType()))])
-)
+#: Pages whose texts and places a task holds at once; they take many times the room of the pages.
+PAGES = 50
 
 
 def _texts(doc: html_tree.Node) -> dict[html_tree.Node, str]:
@@ -57,10 +56,21 @@ def page_places(html: str | None) -> list[dict]:
     return found
 
 
-@pandas_udf(PLACES_TYPE)
-def read_places(html: pd.Series) -> pd.Series:
-    """The texts of each page with their places."""
-    return html.map(page_places)
+def read_places(pages: DataFrame) -> DataFrame:
+    """``crawl_id, page_no, text, places``: the texts of each page with their places."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES):
+                b = batch.slice(start, PAGES)
+                found = [(row, t) for row, html in enumerate(b["html"]) for t in page_places(html.as_py())]
+                rows = pa.array([row for row, _ in found], pa.int64())
+                texts = [pa.array([t[c] for _, t in found], kind) for c, kind in (("text", pa.string()), ("places", pa.list_(pa.string())))]
+                yield pa.RecordBatch.from_arrays([b["crawl_id"].take(rows), b["page_no"].take(rows), *texts], ["crawl_id", "page_no", "text", "places"])
+
+    pages = pages.select("crawl_id", "page_no", "html")
+    kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("crawl_id", "page_no"))
+    return pages.mapInArrow(run, f"{kinds}, text string, places array<string>")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

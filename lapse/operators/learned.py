@@ -29,8 +29,7 @@ def learned_extraction(pages: DataFrame, names: DataFrame) -> DataFrame:
     known name on any page nothing is found.
     """
     latest = latest_captures(pages, parse_partitions(pages.sparkSession))
-    texts = latest.select("crawl_id", "page_no", F.explode(read_places("html")).alias("t")).select("crawl_id", "page_no", "t.text", "t.places")
-    texts = store.write_snapshot(texts, "page-texts")
+    texts = store.write_snapshot(read_places(latest), "page-texts")
     best = score_places(texts, names).orderBy(F.col("score").desc(), "texts", "place").first()
     at_best = F.array_contains("places", best["place"]) if best else F.lit(False)
     return texts.where(at_best).select("crawl_id", "page_no", F.col("text").alias("name")).distinct()
